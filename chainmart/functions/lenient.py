@@ -85,7 +85,7 @@ def lenient_int(value: Column, type_name: str = "bigint") -> Column:
 
 def decimal_from_text(text: Column, scale: int, precision: int = 38) -> Column:
     """Exact cast of number text to ``decimal(precision, scale)``, rounding half away from zero."""
-    return F.try_cast(text, f"decimal({precision},{scale})")
+    return (text).try_cast(f"decimal({precision},{scale})")
 
 
 def lenient_decimal(value: Column, scale: int) -> Column:
@@ -99,8 +99,8 @@ def shift_decimal_text(text: Column, exponent: int, scale: int) -> Column:
     The decimal point moves textually (``digits || 'E-8'``), so 21-digit ETH base units
     divide exactly where decimal multiplication would drop places.
     """
-    whole = F.try_cast(text, "decimal(38,0)")
-    return F.try_cast(F.concat(whole.cast("string"), F.lit(f"E-{exponent}")), f"decimal(38,{scale})")
+    whole = (text).try_cast("decimal(38,0)")
+    return (F.concat(whole.cast("string"), F.lit(f"E-{exponent}"))).try_cast(f"decimal(38,{scale})")
 
 
 def base_units_to_coins(text: Column, exponent: int = BASE_UNIT_EXPONENT) -> Column:
@@ -113,14 +113,14 @@ def base_units_to_coins(text: Column, exponent: int = BASE_UNIT_EXPONENT) -> Col
 def bytes_to_kib(text: Column) -> Column:
     """Number text of a byte count to KiB, 3 places, 0 where unreadable."""
     exact = F.coalesce(decimal_from_text(text, 10), F.lit(0).cast("decimal(38,10)"))
-    return F.try_cast(exact / F.lit(1024), "decimal(38,3)")
+    return (exact / F.lit(1024)).try_cast("decimal(38,3)")
 
 
 def text_int_rule(text: Column, type_name: str = "bigint") -> Column:
     """Int rule over dump text: an optionally signed run of digits, else 0."""
     stripped = trim_space(text)
     return F.coalesce(
-        F.when(stripped.rlike(INTEGER_TEXT_PATTERN), F.try_cast(stripped, type_name)),
+        F.when(stripped.rlike(INTEGER_TEXT_PATTERN), (stripped).try_cast(type_name)),
         F.lit(0).cast(type_name),
     )
 

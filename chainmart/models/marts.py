@@ -93,8 +93,11 @@ FCT_TRANSACTIONS_COLUMNS = (
 )
 
 
-def fct_transactions(staged_transactions: DataFrame, spine: DataFrame) -> DataFrame:
-    """Every staged transaction with calendar year, month and day; NULL parts off-calendar."""
+def fct_transactions(staged_transactions: DataFrame, spine: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Every staged transaction with calendar year, month and day; NULL parts off-calendar.
+
+    ``carry`` names extra staged columns kept after the fact's own columns.
+    """
     parts = F.broadcast(
         spine.select(
             F.col("full_date").alias("tx_date"),
@@ -103,7 +106,7 @@ def fct_transactions(staged_transactions: DataFrame, spine: DataFrame) -> DataFr
             F.dayofmonth("full_date").cast("int").alias("tx_day_of_month"),
         )
     )
-    return staged_transactions.join(parts, "tx_date", "left").select(*FCT_TRANSACTIONS_COLUMNS)
+    return staged_transactions.join(parts, "tx_date", "left").select(*FCT_TRANSACTIONS_COLUMNS, *carry)
 
 
 def fct_transactions_star(fact: DataFrame, spine: DataFrame, coin_seed: DataFrame, staged_blocks: DataFrame) -> DataFrame:

@@ -25,8 +25,10 @@ def conform_blocks(chain_blocks: DataFrame) -> DataFrame:
     )
 
 
-def conform_transactions(chain_transactions: DataFrame) -> DataFrame:
+def conform_transactions(chain_transactions: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Transaction source contract; ``carry`` names raw columns passed through unchanged."""
     return chain_transactions.select(
+        *carry,
         F.col("transaction_hash").alias("tx_hash"),
         "coin_symbol",
         F.col("block_height").alias("block_id"),
@@ -64,8 +66,9 @@ def stg_blocks(conformed_blocks: DataFrame) -> DataFrame:
     )
 
 
-def stg_transactions(conformed_transactions: DataFrame) -> DataFrame:
+def stg_transactions(conformed_transactions: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return conformed_transactions.select(
+        *carry,
         "tx_hash",
         "coin_symbol",
         "block_id",

@@ -43,13 +43,15 @@ def exploded_elements(responses: DataFrame) -> DataFrame:
 def landed_records(responses: DataFrame) -> DataFrame:
     """One row per JSON object inside a response's data array: landing columns, pos, record.
 
-    ``record`` is a variant; non-object elements give no row. Repeated landing rows are not
-    removed, so callers that count rows dedupe on ``(batch_seq, pos)``.
+    ``record`` is a variant; non-object elements give no row. Exact landing copies (same
+    ``batch_seq``) count once: records are de-duplicated on ``(batch_seq, pos)`` while still
+    in their compact binary form, before any typed projection.
     """
     return (
         exploded_elements(responses)
         .where(F.col("is_object"))
         .select(*LANDING_COLUMNS, F.col("pos").cast("int").alias("pos"), F.col("element").alias("record"))
+        .dropDuplicates(["batch_seq", "pos"])
     )
 
 
@@ -58,11 +60,7 @@ def explode_payload(responses: DataFrame) -> DataFrame:
 
     Exact landing copies (same ``batch_seq``) count once. ``record`` is the object's JSON text.
     """
-    return (
-        landed_records(responses)
-        .select(*LANDING_COLUMNS, "pos", F.to_json("record").alias("record"))
-        .dropDuplicates(["batch_seq", "pos"])
-    )
+    return landed_records(responses).select(*LANDING_COLUMNS, "pos", F.to_json("record").alias("record"))
 
 
 def _fields(record: Column, *keys: str) -> dict[str, Column]:
@@ -107,9 +105,7 @@ def normalize_blocks(responses: DataFrame, with_time_flag: bool = False) -> Data
     """
     recs = landed_records(responses.where(F.col("endpoint") == "blocks"))
     extra = [time_key_present(F.col("record")).alias("time_present")] if with_time_flag else []
-    return recs.select(
-        "batch_seq", "pos", "request_date", *block_columns(F.col("record"), F.col("coin")), *extra
-    ).dropDuplicates(["batch_seq", "pos"])
+    return recs.select("batch_seq", "pos", "request_date", *block_columns(F.col("record"), F.col("coin")), *extra)
 
 
 def transaction_columns(record: Column, coin: Column) -> list[Column]:
@@ -147,7 +143,6 @@ def normalize_transactions(responses: DataFrame, with_time_flag: bool = False) -
     return (
         recs.where(has_block_reference(F.col("record")))
         .select("batch_seq", "pos", "request_date", *transaction_columns(F.col("record"), F.col("coin")), *extra)
-        .dropDuplicates(["batch_seq", "pos"])
     )
 
 

@@ -13,6 +13,7 @@ landing data stays replayable, so an interrupted load is repaired by running it
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,9 @@ from pyspark.sql import types as T
 
 from chainmart.runtime import path_join
 
+# Target rows per output file within one day partition.
+ROWS_PER_FILE = 1_000_000
+
 
 @dataclass(frozen=True)
 class TableLayout:
@@ -60,27 +64,65 @@ class Warehouse:
         df = self.spark.read.parquet(self.path(layout.name))
         return df.select(*[F.col(f.name).cast(f.dataType) for f in layout.schema.fields])
 
+    def read_named(self, name: str, partition_column: str | None = "part_date") -> DataFrame:
+        """A stored table by name with the columns it was written with (partition column dropped)."""
+        df = self.spark.read.parquet(self.path(name))
+        return df.drop(partition_column) if partition_column and partition_column in df.columns else df
+
+    def read_with_day(self, layout: TableLayout) -> DataFrame:
+        """The table's rows plus its partition column, so filters on it prune partitions."""
+        if layout.day_column is None:
+            return self.read(layout)
+        if not self.exists(layout):
+            return self._with_day(layout, self.spark.createDataFrame([], layout.schema))
+        df = self.spark.read.parquet(self.path(layout.name))
+        return df.select(*[F.col(f.name).cast(f.dataType) for f in layout.schema.fields], F.col(layout.day_column))
+
     def _with_day(self, layout: TableLayout, df: DataFrame) -> DataFrame:
         return df.withColumn(layout.day_column, F.to_date(F.col(layout.day_source)))
 
-    def overwrite(self, layout: TableLayout, df: DataFrame) -> None:
-        """Replace the whole table with ``df``.
+    @staticmethod
+    def conform(layout: TableLayout, df: DataFrame) -> DataFrame:
+        """``df`` with exactly the table's columns, cast to the declared types.
+
+        Loads validate bounds before writing, so the casts never truncate; they keep every
+        file of a table on one physical schema.
+        """
+        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in layout.schema.fields])
 
-        Output files are planned with a rebalance on the partition column: adaptive execution
-        merges small day partitions into one file and splits an oversized (skewed) day across
-        several writers.
+    def _spread_by_day(self, layout: TableLayout, staged: DataFrame) -> DataFrame:
+        """Route rows to writer tasks by day, splitting big days over several tasks.
+
+        Each day gets ``ceil(rows / ROWS_PER_FILE)`` buckets (one file each for ordinary
+        days), so a day holding a large share of the table is written by many tasks while
+        small days still produce a single file. The per-day counts are one small aggregate
+        (a row per day), broadcast back when bounded.
         """
-        rows = df.select(*layout.columns)
+        day = layout.day_column
+        buckets = staged.groupBy(day).agg(
+            F.ceil(F.count(F.lit(1)) / F.lit(ROWS_PER_FILE)).cast("int").alias("_buckets")
+        )
+        from chainmart.sources.seeds import bounded
+
+        salted = staged.join(bounded(buckets, 1_000_000), day, "left").withColumn(
+            "_bucket", F.pmod(F.xxhash64(*layout.columns), F.col("_buckets"))
+        )
+        writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return salted.repartition(writers, day, "_bucket").drop("_buckets", "_bucket")
+
+    def overwrite(self, layout: TableLayout, df: DataFrame) -> None:
+        """Replace the whole table with ``df``, split into day partitions when partitioned."""
+        rows = self.conform(layout, df)
         writer_input = rows
         if layout.day_column:
-            writer_input = self._with_day(layout, rows).hint("rebalance", layout.day_column)
+            writer_input = self._spread_by_day(layout, self._with_day(layout, rows))
         writer = writer_input.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if layout.day_column:
             writer = writer.partitionBy(layout.day_column)
         writer.parquet(self.path(layout.name))
 
-    def replace_partitions(self, layout: TableLayout, new_rows: DataFrame, touched_days: DataFrame) -> None:
-        """Make the partitions in ``touched_days`` hold exactly ``new_rows``.
+    def replace_partitions(self, layout: TableLayout, new_rows: DataFrame, touched_days: list) -> None:
+        """Make the partitions of ``touched_days`` hold exactly ``new_rows``.
 
         ``new_rows`` must be cut from the table's lineage (checkpointed) when it was derived
         from this table, because the files it reads are about to be replaced.
@@ -88,9 +130,9 @@ class Warehouse:
         if not layout.day_column:
             self.overwrite(layout, new_rows)
             return
-        staged = self._with_day(layout, new_rows.select(*layout.columns))
+        staged = self._with_day(layout, self.conform(layout, new_rows))
         (
-            staged.hint("rebalance", layout.day_column)
+            self._spread_by_day(layout, staged)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(layout.day_column)
@@ -99,17 +141,22 @@ class Warehouse:
         # Days that lost all their rows: dynamic overwrite does not touch a partition it
         # receives no rows for, so each is overwritten explicitly with no rows. Their
         # number is bounded by the days a batch touches, never by row counts.
-        kept = staged.select(layout.day_column).distinct()
-        emptied = touched_days.join(kept, layout.day_column, "left_anti").collect()
+        kept = {r[0] for r in staged.select(layout.day_column).distinct().collect()}
+        emptied = [d for d in touched_days if d not in kept]
         empty = self.spark.createDataFrame([], layout.schema)
-        for row in emptied:
-            day = row[layout.day_column]
-            if day is None:
-                continue
+        for day in emptied:
             empty.write.mode("overwrite").parquet(
                 path_join(self.path(layout.name), f"{layout.day_column}={day.isoformat()}")
             )
 
     def checkpoint(self, df: DataFrame) -> DataFrame:
-        """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-        return df.checkpoint(eager=True)
+        """Materialise ``df`` as a staging table under the warehouse and read it back.
+
+        This cuts the lineage (later rewrites of the source tables cannot disturb it) and,
+        unlike ``DataFrame.checkpoint``, computes ``df`` once: the files are written by the
+        same job that computes them. Staging tables live in this run's folder on the
+        shared checkpoint storage, so they survive the loss of any executor.
+        """
+        path = path_join(self.root, "_staging", uuid.uuid4().hex)
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
