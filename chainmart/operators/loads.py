@@ -28,7 +28,7 @@ MARKET = TableLayout("market_prices", schemas.MARKET_PRICES)
 BLOCK_KEY = ("block_id", "coin_symbol")
 TX_KEY = ("coin_symbol", "transaction_hash")
 MARKET_KEY = ("coin_symbol", "price_date")
-ARRIVAL = (F.col("batch_seq"), F.col("pos"))
+ARRIVAL = ("batch_seq", "pos")
 # Touched-day lists are bounded by the calendar, never by row counts.
 TOUCHED_DAYS_BROADCAST_ROWS = 1_000_000
 

@@ -28,15 +28,19 @@ POSITION_BITS = 20
 LINE_BITS = 32
 
 
-def latest_per_key(batch: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def _columns(order: Sequence[Column | str]) -> list[Column]:
+    return [F.col(o) if isinstance(o, str) else o for o in order]
+
+
+def latest_per_key(batch: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key: the row that sorts last by ``order`` (later arrival wins)."""
-    w = Window.partitionBy(*keys).orderBy(*[o.desc() for o in order])
+    w = Window.partitionBy(*keys).orderBy(*[o.desc() for o in _columns(order)])
     return batch.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def earliest_per_key(batch: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def earliest_per_key(batch: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key: the row that sorts first by ``order`` (first arrival wins)."""
-    w = Window.partitionBy(*keys).orderBy(*[o.asc() for o in order])
+    w = Window.partitionBy(*keys).orderBy(*[o.asc() for o in _columns(order)])
     return batch.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
@@ -46,7 +50,7 @@ def upsert(target: DataFrame, winners: DataFrame, keys: Sequence[str]) -> DataFr
     return untouched.unionByName(winners.select(*target.columns))
 
 
-def insert_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+def insert_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Append the first-arriving batch row of every key the target does not hold yet."""
     first = earliest_per_key(batch, keys, order)
     new = first.join(target.select(*keys).distinct(), list(keys), "left_anti")
