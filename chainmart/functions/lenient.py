@@ -83,6 +83,57 @@ def lenient_int(value: Column, type_name: str = "bigint") -> Column:
     return F.coalesce(parsed, F.lit(0).cast(type_name))
 
 
+def field_parts(record: Column, key: str, with_int: bool = False, int_type: str = "bigint") -> list[Column]:
+    """Columns ``<key>__kind``, ``<key>__text`` (and ``<key>__int``) of one record field.
+
+    Extracting each field once into plain columns, and applying the rules in a second
+    projection, keeps generated code small: the rules reference these columns instead of
+    re-navigating the variant for every sub-expression.
+    """
+    v = field(record, key)
+    parts = [json_kind(v).alias(f"{key}__kind"), variant_text(v).alias(f"{key}__text")]
+    if with_int:
+        parts.append(F.try_variant_get(v, "$", int_type).alias(f"{key}__int"))
+    return parts
+
+
+def part_absent(key: str) -> Column:
+    """The key was absent from the record (a JSON null is present, of kind VOID)."""
+    return F.col(f"{key}__kind").isNull()
+
+
+def part_present(key: str) -> Column:
+    """The key holds a non-null JSON value."""
+    return F.col(f"{key}__kind").isNotNull() & (F.col(f"{key}__kind") != "VOID")
+
+
+def part_text(key: str) -> Column:
+    return F.col(f"{key}__text")
+
+
+def part_number_text(key: str) -> Column:
+    """Exact decimal text of the field under the number rule, or NULL where the rule gives 0."""
+    kind, text = F.col(f"{key}__kind"), F.col(f"{key}__text")
+    stripped = trim_space(text)
+    return (
+        F.when(_is_number_kind(kind), text)
+        .when((kind == "STRING") & stripped.rlike(NUMBER_TEXT_PATTERN), stripped)
+        .when(kind == "BOOLEAN", F.when(text == "true", "1").otherwise("0"))
+    )
+
+
+def part_int(key: str, type_name: str = "bigint") -> Column:
+    """Int rule over an extracted field (needs ``with_int`` parts)."""
+    kind, text = F.col(f"{key}__kind"), F.col(f"{key}__text")
+    digits_ok = (kind != "STRING") | trim_space(text).rlike(INTEGER_TEXT_PATTERN)
+    return F.coalesce(F.when(digits_ok, F.col(f"{key}__int")), F.lit(0).cast(type_name))
+
+
+def part_decimal(key: str, scale: int) -> Column:
+    """Number rule over an extracted field, rounded to ``scale`` places; 0 where unreadable."""
+    return F.coalesce(decimal_from_text(part_number_text(key), scale), F.lit(0).cast(f"decimal(38,{scale})"))
+
+
 def decimal_from_text(text: Column, scale: int, precision: int = 38) -> Column:
     """Exact cast of number text to ``decimal(precision, scale)``, rounding half away from zero."""
     return (text).try_cast(f"decimal({precision},{scale})")

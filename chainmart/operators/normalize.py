@@ -63,70 +63,73 @@ def explode_payload(responses: DataFrame) -> DataFrame:
     return landed_records(responses).select(*LANDING_COLUMNS, "pos", F.to_json("record").alias("record"))
 
 
-def _fields(record: Column, *keys: str) -> dict[str, Column]:
-    return {k: L.field(record, k) for k in keys}
-
-
-def block_columns(record: Column, coin: Column) -> list[Column]:
-    """Typed raw block columns of one block record, under the lenient rules."""
-    f = _fields(record, "id", "hash", "time", "guessed_miner", "transaction_count", "output_total",
-                "fee_total", "output_total_usd", "fee_total_usd", "size", "difficulty")
-    size_text = L.number_text(f["size"])
-    difficulty = L.decimal_from_text(L.number_text(f["difficulty"]), 8)
+# Record fields read by the block and transaction loaders: (key, int rule applies, int type).
+BLOCK_FIELDS = (
+    ("id", True, "bigint"), ("hash", False, None), ("time", False, None), ("guessed_miner", False, None),
+    ("transaction_count", True, "int"), ("output_total", False, None), ("fee_total", False, None),
+    ("output_total_usd", False, None), ("fee_total_usd", False, None), ("size", True, "bigint"),
+    ("difficulty", False, None),
+)
+TRANSACTION_FIELDS = (
+    ("block_id", True, "bigint"), ("hash", False, None), ("time", False, None), ("input_count", True, "int"),
+    ("output_count", True, "int"), ("output_total", False, None), ("output_total_usd", False, None),
+    ("fee_usd", False, None), ("is_coinbase", False, None), ("size", True, "bigint"),
+)
+
+
+def record_parts(records: DataFrame, fields) -> DataFrame:
+    """First projection: each field's JSON kind and text (and int value) as plain columns."""
+    parts = [p for key, with_int, int_type in fields for p in L.field_parts(F.col("record"), key, with_int, int_type or "bigint")]
+    return records.select("batch_seq", "pos", "request_date", "coin", *parts)
+
+
+def block_columns() -> list[Column]:
+    """Typed raw block columns from extracted record parts, under the lenient rules."""
     return [
-        L.lenient_int(f["id"]).alias("block_id"),
-        coins.coin_symbol(coin).alias("coin_symbol"),
-        L.variant_text(f["hash"]).alias("hash"),
-        L.parse_chain_time(L.variant_text(f["time"])).alias("time_utc"),
-        F.when(L.is_absent(f["guessed_miner"]), F.lit("Unknown"))
-        .otherwise(L.variant_text(f["guessed_miner"]))
-        .alias("guessed_miner"),
-        L.lenient_int(f["transaction_count"], "int").alias("transaction_count"),
-        L.base_units_to_coins(L.number_text(f["output_total"])).alias("output_btc"),
-        L.lenient_decimal(f["output_total_usd"], 2).alias("output_usd"),
-        L.base_units_to_coins(L.number_text(f["fee_total"])).alias("fee_btc"),
-        L.lenient_decimal(f["fee_total_usd"], 2).alias("fee_usd"),
-        L.bytes_to_kib(size_text).alias("size_kb"),
-        F.when(~L.is_absent(f["size"]), L.lenient_int(f["size"])).alias("size_bytes"),
-        difficulty.alias("difficulty"),
+        L.part_int("id").alias("block_id"),
+        coins.coin_symbol(F.col("coin")).alias("coin_symbol"),
+        L.part_text("hash").alias("hash"),
+        L.parse_chain_time(L.part_text("time")).alias("time_utc"),
+        F.when(L.part_absent("guessed_miner"), F.lit("Unknown")).otherwise(L.part_text("guessed_miner")).alias("guessed_miner"),
+        L.part_int("transaction_count", "int").alias("transaction_count"),
+        L.base_units_to_coins(L.part_number_text("output_total")).alias("output_btc"),
+        L.part_decimal("output_total_usd", 2).alias("output_usd"),
+        L.base_units_to_coins(L.part_number_text("fee_total")).alias("fee_btc"),
+        L.part_decimal("fee_total_usd", 2).alias("fee_usd"),
+        L.bytes_to_kib(L.part_number_text("size")).alias("size_kb"),
+        F.when(~L.part_absent("size"), L.part_int("size")).alias("size_bytes"),
+        L.decimal_from_text(L.part_number_text("difficulty"), 8).alias("difficulty"),
     ]
 
 
-def time_key_present(record: Column) -> Column:
-    """The record's ``time`` key holds a non-null value (so a NULL time_utc means unreadable)."""
-    t = L.field(record, "time")
-    return t.isNotNull() & ~F.is_variant_null(t)
-
-
 def normalize_blocks(responses: DataFrame, with_time_flag: bool = False) -> DataFrame:
     """Typed block rows, one per landed block record, keyed by arrival ``(batch_seq, pos)``.
 
-    ``with_time_flag`` adds ``time_present`` for the type-bound checks.
+    ``with_time_flag`` adds ``time_present`` (the record's time key held a non-null value)
+    for the type-bound checks.
     """
     recs = landed_records(responses.where(F.col("endpoint") == "blocks"))
-    extra = [time_key_present(F.col("record")).alias("time_present")] if with_time_flag else []
-    return recs.select("batch_seq", "pos", "request_date", *block_columns(F.col("record"), F.col("coin")), *extra)
+    extra = [L.part_present("time").alias("time_present")] if with_time_flag else []
+    return record_parts(recs, BLOCK_FIELDS).select("batch_seq", "pos", "request_date", *block_columns(), *extra)
 
 
-def transaction_columns(record: Column, coin: Column) -> list[Column]:
-    """Typed raw transaction columns of one transaction record, under the lenient rules."""
-    f = _fields(record, "block_id", "hash", "time", "input_count", "output_count", "output_total",
-                "output_total_usd", "fee_usd", "is_coinbase", "size")
-    coinbase_kind = L.json_kind(f["is_coinbase"])
+def transaction_columns() -> list[Column]:
+    """Typed raw transaction columns from extracted record parts, under the lenient rules."""
+    coinbase_kind = F.col("is_coinbase__kind")
     return [
-        coins.coin_symbol(coin).alias("coin_symbol"),
-        L.variant_text(f["hash"]).alias("transaction_hash"),
-        L.lenient_int(f["block_id"]).alias("block_height"),
-        L.lenient_int(f["input_count"], "int").alias("input_count"),
-        L.lenient_int(f["output_count"], "int").alias("output_count"),
-        L.parse_chain_time(L.variant_text(f["time"])).alias("time_utc"),
-        L.base_units_to_coins(L.number_text(f["output_total"])).alias("output_btc"),
-        L.lenient_decimal(f["output_total_usd"], 2).alias("output_usd"),
-        L.lenient_decimal(f["fee_usd"], 2).alias("transaction_fee_usd"),
-        F.when(L.is_absent(f["is_coinbase"]), F.lit(False))
-        .when(coinbase_kind == "BOOLEAN", F.try_variant_get(f["is_coinbase"], "$", "boolean"))
+        coins.coin_symbol(F.col("coin")).alias("coin_symbol"),
+        L.part_text("hash").alias("transaction_hash"),
+        L.part_int("block_id").alias("block_height"),
+        L.part_int("input_count", "int").alias("input_count"),
+        L.part_int("output_count", "int").alias("output_count"),
+        L.parse_chain_time(L.part_text("time")).alias("time_utc"),
+        L.base_units_to_coins(L.part_number_text("output_total")).alias("output_btc"),
+        L.part_decimal("output_total_usd", 2).alias("output_usd"),
+        L.part_decimal("fee_usd", 2).alias("transaction_fee_usd"),
+        F.when(L.part_absent("is_coinbase"), F.lit(False))
+        .when(coinbase_kind == "BOOLEAN", L.part_text("is_coinbase") == "true")
         .alias("is_coinbase"),
-        F.when(~L.is_absent(f["size"]), L.lenient_int(f["size"])).alias("size_bytes"),
+        F.when(~L.part_absent("size"), L.part_int("size")).alias("size_bytes"),
     ]
 
 
@@ -139,10 +142,11 @@ def has_block_reference(record: Column) -> Column:
 def normalize_transactions(responses: DataFrame, with_time_flag: bool = False) -> DataFrame:
     """Typed transaction rows, one per landed record that names a block."""
     recs = landed_records(responses.where(F.col("endpoint") == "transactions"))
-    extra = [time_key_present(F.col("record")).alias("time_present")] if with_time_flag else []
+    extra = [L.part_present("time").alias("time_present")] if with_time_flag else []
     return (
-        recs.where(has_block_reference(F.col("record")))
-        .select("batch_seq", "pos", "request_date", *transaction_columns(F.col("record"), F.col("coin")), *extra)
+        record_parts(recs, TRANSACTION_FIELDS)
+        .where(L.part_present("block_id"))
+        .select("batch_seq", "pos", "request_date", *transaction_columns(), *extra)
     )
 
 
