@@ -15,6 +15,8 @@ the small set of missing references is joined back - broadcast when its size all
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -85,19 +87,26 @@ def refused_rows(flagged: DataFrame, decisions: DataFrame) -> DataFrame:
     return flagged.join(refused, ["coin_symbol", "request_date"], "left_semi")
 
 
-def flag_transactions(transactions: DataFrame, known_blocks: DataFrame, coin_registry: DataFrame) -> DataFrame:
+def flag_transactions(transactions: DataFrame, known_blocks: DataFrame, coin_registry: DataFrame,
+                      materialize: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
     """Transaction rows with ``fits``, ``missing_block`` and ``bad`` flags and a ``reason``.
 
     ``known_blocks`` holds (block_id, coin_symbol) of stored blocks and accepted block rows.
+    ``materialize`` (for example a checkpoint) is applied to the flagged rows and to the
+    missing references, so the size check on the latter does not recompute the former.
     """
-    flagged = with_registry_flag(transactions, coin_registry).withColumn(
-        "fits", ~quality.transaction_fit_failures() & F.col("_known_coin")
+    flagged = materialize(
+        with_registry_flag(transactions, coin_registry).withColumn(
+            "fits", ~quality.transaction_fit_failures() & F.col("_known_coin")
+        )
     )
     refs = flagged.select(F.col("block_height").alias("block_id"), "coin_symbol").dropna().distinct()
     known = known_blocks.select("block_id", "coin_symbol").dropna().distinct()
     missing = bounded(
-        refs.join(known, ["block_id", "coin_symbol"], "left_anti")
-        .select(F.col("block_id").alias("block_height"), "coin_symbol", F.lit(True).alias("missing_block")),
+        materialize(
+            refs.join(known, ["block_id", "coin_symbol"], "left_anti")
+            .select(F.col("block_id").alias("block_height"), "coin_symbol", F.lit(True).alias("missing_block"))
+        ),
         MISSING_REF_BROADCAST_ROWS,
     )
     out = flagged.join(missing, ["block_height", "coin_symbol"], "left").withColumn(

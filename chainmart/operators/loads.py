@@ -88,7 +88,9 @@ def chain_load(wh: Warehouse, responses: DataFrame, coin_registry: DataFrame) ->
     merge_into(wh, BLOCKS, winners.select(*BLOCKS.columns), BLOCK_KEY)
 
     transactions = normalize.normalize_transactions(responses)
-    flagged_tx = wh.checkpoint(gate.flag_transactions(transactions, wh.read(BLOCKS), coin_registry))
+    flagged_tx = wh.checkpoint(
+        gate.flag_transactions(transactions, wh.read(BLOCKS), coin_registry, materialize=wh.checkpoint)
+    )
     tx_units = wh.checkpoint(gate.unit_decisions(flagged_tx, "transactions"))
     accepted_tx = gate.accepted_rows(flagged_tx, tx_units)
     quarantine(wh, "chain_transactions", gate.refused_rows(flagged_tx, tx_units))
@@ -121,7 +123,8 @@ def market_load(wh: Warehouse, responses: DataFrame, coin_registry: DataFrame) -
     rows = normalize.normalize_market(responses)
     flagged = gate.with_registry_flag(rows, coin_registry)
     days = flagged.groupBy("price_date").agg(F.count_if(~F.col("_known_coin")).alias("_bad"))
-    ok_days = bounded(days.where(F.col("_bad") == 0).select("price_date"), TOUCHED_DAYS_BROADCAST_ROWS)
+    # One row per request day: bounded by the calendar, never by data volume.
+    ok_days = F.broadcast(days.where(F.col("_bad") == 0).select("price_date"))
     accepted = flagged.join(ok_days, "price_date", "left_semi").drop("_known_coin")
     winners = merge.latest_per_key(accepted, MARKET_KEY, [F.col("batch_seq")]).select(*MARKET.columns)
     merge_into(wh, MARKET, winners, MARKET_KEY)
@@ -139,7 +142,7 @@ def dump_load(wh: Warehouse, dump_rows: DataFrame, coin_registry: DataFrame) ->
     rows = dumps.normalize_dump_transactions(unique_rows).withColumn(
         "file_date", dumps.file_day(F.col("source_file"))
     )
-    flagged = wh.checkpoint(gate.flag_transactions(rows, wh.read(BLOCKS), coin_registry))
+    flagged = wh.checkpoint(gate.flag_transactions(rows, wh.read(BLOCKS), coin_registry, materialize=wh.checkpoint))
     files = wh.checkpoint(
         flagged.groupBy("source_file")
         .agg(F.count(F.lit(1)).alias("rows"), F.count_if("bad").alias("bad_rows"))

@@ -20,8 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainmart.sources.seeds import bounded
-
 # Arrival coordinates map to ids as batch_seq * 2^20 + pos: a response page holds far fewer
 # than 2^20 records, and batch sequence numbers stay below 2^42, so ids fit in 63 bits.
 POSITION_BITS = 20
@@ -102,13 +100,13 @@ def upsert_with_ids(target: DataFrame, winners: DataFrame, new_ids: DataFrame, k
 def file_order_offset(rows: DataFrame, file_col: str, day_col: str, line_col: str) -> DataFrame:
     """Adds ``_offset`` = file rank by (day, file) * 2^32 + line number.
 
-    Ranking runs over the distinct files only (their count, not the row count, bounds it),
-    and the small file list is broadcast back to the rows.
+    Ranking runs over the distinct files only (one row per file, however many lines they
+    hold), and that file list is broadcast back to the rows.
     """
     files = rows.select(day_col, file_col).distinct()
     ranked = files.withColumn(
         "_file_rank", F.row_number().over(Window.orderBy(F.col(day_col).asc_nulls_first(), F.col(file_col)))
     )
-    return rows.join(bounded(ranked, 1_000_000), [day_col, file_col], "left").withColumn(
+    return rows.join(F.broadcast(ranked), [day_col, file_col], "left").withColumn(
         "_offset", F.col("_file_rank").cast("bigint") * F.lit(1 << LINE_BITS) + F.col(line_col)
     )

@@ -162,7 +162,8 @@ def constraint_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     accepted_keys = gate.accepted_rows(flagged_blocks, block_units).select(*BLOCK_KEY)
     known = src.chain_blocks.select(*BLOCK_KEY).unionByName(accepted_keys)
     flagged_tx = wh.checkpoint(
-        gate.flag_transactions(normalize.normalize_transactions(src.chain_responses), known, src.coin_registry)
+        gate.flag_transactions(normalize.normalize_transactions(src.chain_responses), known, src.coin_registry,
+                               materialize=wh.checkpoint)
     )
     tx_units = gate.unit_decisions(flagged_tx, "transactions")
     from chainmart.operators.loads import quarantine

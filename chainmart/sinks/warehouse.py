@@ -96,15 +96,13 @@ class Warehouse:
         Each day gets ``ceil(rows / ROWS_PER_FILE)`` buckets (one file each for ordinary
         days), so a day holding a large share of the table is written by many tasks while
         small days still produce a single file. The per-day counts are one small aggregate
-        (a row per day), broadcast back when bounded.
+        with a row per day - bounded by the calendar, not by the data - broadcast back.
         """
         day = layout.day_column
         buckets = staged.groupBy(day).agg(
             F.ceil(F.count(F.lit(1)) / F.lit(ROWS_PER_FILE)).cast("int").alias("_buckets")
         )
-        from chainmart.sources.seeds import bounded
-
-        salted = staged.join(bounded(buckets, 1_000_000), day, "left").withColumn(
+        salted = staged.join(F.broadcast(buckets), day, "left").withColumn(
             "_bucket", F.pmod(F.xxhash64(*layout.columns), F.col("_buckets"))
         )
         writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
