@@ -217,3 +217,71 @@ def check_unique_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFra
         )
         out = dup if out is None else out.unionByName(dup)
     return out
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what the
+# checks above return; the tests compare each check with its statement.
+
+CHECK_UNIQUE_BLOCK_HASH_SQL = """
+SELECT hash, count(*) AS n FROM chain_blocks WHERE hash IS NOT NULL GROUP BY hash HAVING count(*) > 1"""
+
+CHECK_UNIQUE_TX_HASH_SQL = """
+SELECT transaction_hash AS tx_hash, count(*) AS n FROM chain_transactions
+WHERE transaction_hash IS NOT NULL GROUP BY transaction_hash HAVING count(*) > 1"""
+
+CHECK_UNIQUE_KEY_BLOCKS_SQL = """
+SELECT block_id, coin_symbol, count(*) AS n FROM chain_blocks GROUP BY block_id, coin_symbol HAVING count(*) > 1"""
+
+CHECK_UNIQUE_KEY_TRANSACTIONS_SQL = """
+SELECT coin_symbol, transaction_hash, count(*) AS n, min(id) AS min_id, max(id) AS max_id
+FROM chain_transactions GROUP BY coin_symbol, transaction_hash HAVING count(*) > 1"""
+
+CHECK_UNIQUE_KEY_MARKET_SQL = """
+SELECT coin_symbol, price_date, count(*) AS n FROM market_prices GROUP BY coin_symbol, price_date HAVING count(*) > 1"""
+
+CHECK_RELATIONSHIPS_TRANSACTIONS_SQL = """
+SELECT t.id, t.coin_symbol, t.block_height FROM chain_transactions t
+WHERE t.block_height IS NOT NULL AND t.coin_symbol IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM chain_blocks b WHERE b.block_id = t.block_height AND b.coin_symbol = t.coin_symbol)"""
+
+CHECK_NOT_ACCEPTED_VALUES_SQL = """
+SELECT block_id, coin_symbol, guessed_miner FROM chain_blocks WHERE guessed_miner IN ('Unknown')"""
+
+CHECK_FEE_NON_NEGATIVE_SQL = """
+SELECT transaction_hash AS tx_hash, coin_symbol, time_utc AS tx_timestamp_utc, transaction_fee_usd AS fee_usd
+FROM chain_transactions WHERE transaction_fee_usd < 0"""
+
+CHECK_NEGATIVE_AMOUNTS_SQL = """
+SELECT block_id, coin_symbol, hash, output_btc, output_usd, fee_btc, fee_usd FROM chain_blocks
+WHERE output_btc < 0 OR output_usd < 0 OR fee_btc < 0 OR fee_usd < 0"""
+
+CHECK_ROW_COUNTS_SQL = """
+SELECT 'stg_transactions' AS left_name, 'fct_transactions' AS right_name, n AS left_count, n AS right_count, true AS passed
+FROM (SELECT count(*) AS n FROM chain_transactions)"""
+
+CHECK_FRESHNESS_SQL = """
+WITH grade_at AS (SELECT CAST(max(request_date) + INTERVAL 2 DAY AS TIMESTAMP) AS t FROM market_responses),
+src AS (
+  SELECT 'blocks' AS source, (SELECT max(loaded_at) FROM chain_responses, grade_at WHERE endpoint = 'blocks' AND loaded_at <= grade_at.t) AS m
+  UNION ALL SELECT 'transactions', (SELECT max(loaded_at) FROM chain_responses, grade_at WHERE endpoint = 'transactions' AND loaded_at <= grade_at.t)
+  UNION ALL SELECT 'market', (SELECT max(loaded_at) FROM market_responses, grade_at WHERE loaded_at <= grade_at.t)
+)
+SELECT source, m AS max_loaded_at, epoch_us(grade_at.t - m) / 3600000000.0 AS age_hours,
+       CASE WHEN epoch_us(grade_at.t - m) / 3600000000.0 <= 24 THEN 'pass'
+            WHEN epoch_us(grade_at.t - m) / 3600000000.0 <= 48 THEN 'warn' ELSE 'error' END AS status
+FROM src, grade_at"""
+
+CHECK_SUITE_SQL = """
+SELECT 'not_null_block_id' AS check_name, count(*) FILTER (WHERE block_id IS NULL) AS violations FROM chain_blocks
+UNION ALL SELECT 'unique_key_blocks', count(*) FROM (
+  SELECT 1 FROM chain_blocks GROUP BY block_id, coin_symbol HAVING count(*) > 1)
+UNION ALL SELECT 'not_null_tx_hash', count(*) FILTER (WHERE transaction_hash IS NULL) FROM chain_transactions
+UNION ALL SELECT 'unique_tx_hash', count(*) FROM (
+  SELECT 1 FROM chain_transactions WHERE transaction_hash IS NOT NULL GROUP BY transaction_hash HAVING count(*) > 1)
+UNION ALL SELECT 'not_null_coin_id', count(*) FILTER (WHERE coin_symbol IS NULL OR coin_symbol NOT IN ('BTC', 'ETH', 'DOGE'))
+  FROM market_prices
+UNION ALL SELECT 'not_null_price_date', count(*) FILTER (WHERE price_date IS NULL) FROM market_prices"""
+
+CHECK_SUITE_STATUS_SQL = f"""
+SELECT check_name, CAST(violations AS BIGINT) AS violations, CASE WHEN violations = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM ({CHECK_SUITE_SQL})"""

@@ -128,3 +128,161 @@ def refetch_plan(spark: SparkSession, source_dir: str, start: dt.date = BACKFILL
     src = Sources(spark, source_dir)
     plan = request_plan(spark, source_dir, start, end)
     return requests.refetch_plan(plan, src.chain_responses, src.market_responses)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what the
+# plans above return; the tests compare each plan with its statement.
+
+_CALENDAR_CTE = """
+WITH run AS (SELECT CAST(max(request_date) + INTERVAL 1 DAY AS DATE) AS as_of FROM market_responses),
+spine AS (
+  SELECT CAST(d AS DATE) AS full_date
+  FROM run, generate_series(DATE '2010-01-01', CAST(as_of + INTERVAL 60 MONTH AS DATE), INTERVAL 1 DAY) t(d)
+)"""
+
+CONFORM_BLOCKS_SQL = """
+SELECT block_id, coin_symbol, hash AS block_hash, time_utc AS block_time, transaction_count, size_bytes, difficulty
+FROM chain_blocks"""
+
+CONFORM_TRANSACTIONS_SQL = """
+SELECT transaction_hash AS tx_hash, coin_symbol, block_height AS block_id, time_utc AS tx_time,
+       transaction_fee_usd AS fee_usd, output_usd AS output_total_usd, input_count, output_count, size_bytes, is_coinbase
+FROM chain_transactions"""
+
+CONFORM_MARKET_SQL = """
+SELECT CASE coin_symbol WHEN 'BTC' THEN 'bitcoin' WHEN 'ETH' THEN 'ethereum' WHEN 'DOGE' THEN 'dogecoin' END AS coin_id,
+       price_date, price_usd, volume_usd, market_cap_usd
+FROM market_prices"""
+
+STG_BLOCKS_SQL = """
+SELECT block_id, coin_symbol, hash AS block_hash, time_utc AS block_timestamp_utc, CAST(time_utc AS DATE) AS block_date,
+       transaction_count, size_bytes, difficulty
+FROM chain_blocks"""
+
+STG_TRANSACTIONS_SQL = """
+SELECT transaction_hash AS tx_hash, coin_symbol, block_height AS block_id, time_utc AS tx_timestamp_utc,
+       CAST(time_utc AS DATE) AS tx_date, transaction_fee_usd AS fee_usd, output_usd AS output_total_usd,
+       input_count, output_count, size_bytes AS tx_size_bytes, is_coinbase
+FROM chain_transactions"""
+
+STG_PRICES_VOLUMES_SQL = CONFORM_MARKET_SQL
+
+SEED_CSV_SQL = "SELECT symbol, full_name, project_website FROM coin_registry"
+
+SEED_COINS_SQL = """
+SELECT symbol, full_name, project_website FROM coin_registry
+UNION ALL
+SELECT s.symbol, s.full_name, CAST(NULL AS VARCHAR)
+FROM (VALUES ('BTC', 'Bitcoin'), ('ETH', 'Ethereum'), ('DOGE', 'Dogecoin')) s(symbol, full_name)
+WHERE s.symbol NOT IN (SELECT symbol FROM coin_registry WHERE symbol IS NOT NULL)"""
+
+DATE_SPINE_SQL = _CALENDAR_CTE + "\nSELECT full_date FROM spine"
+
+DIM_DATE_SQL = _CALENDAR_CTE + """
+SELECT full_date, CAST(year(full_date) AS INT) AS year, CAST(month(full_date) AS INT) AS month,
+       rpad(monthname(full_date), 9, ' ') AS month_name, CAST(day(full_date) AS INT) AS day_of_month,
+       CAST(dayofweek(full_date) AS INT) AS day_of_week_number, rpad(dayname(full_date), 9, ' ') AS day_of_week_name,
+       CAST(quarter(full_date) AS INT) AS quarter_of_year, CAST(weekofyear(full_date) AS INT) AS week_of_year,
+       CAST(dayofyear(full_date) AS INT) AS day_of_year
+FROM spine"""
+
+DIM_DATE_KEYED_SQL = f"""
+SELECT md5(strftime(full_date, '%Y-%m-%d')) AS date_key, d.*, day_of_week_number IN (0, 6) AS is_weekend
+FROM ({DIM_DATE_SQL}) d"""
+
+DIM_CRYPTOCURRENCY_SQL = """
+SELECT md5(symbol) AS crypto_key, symbol, full_name, project_website,
+       lower(full_name) AS blockchair_coin_name, lower(full_name) AS coingecko_coin_id
+FROM coin_registry"""
+
+DIM_BLOCK_SQL = _CALENDAR_CTE + """
+SELECT md5(CAST(b.block_id AS VARCHAR) || '-' || b.coin_symbol) AS block_pk, b.block_id, b.hash AS block_hash,
+       b.coin_symbol, b.time_utc AS block_timestamp_utc,
+       CASE WHEN s.full_date IS NOT NULL THEN md5(strftime(CAST(b.time_utc AS DATE), '%Y-%m-%d')) END AS block_date_key,
+       b.transaction_count AS transaction_count_in_block, b.size_bytes AS block_size_bytes, b.difficulty
+FROM chain_blocks b LEFT JOIN spine s ON CAST(b.time_utc AS DATE) = s.full_date"""
+
+FCT_TRANSACTIONS_SQL = _CALENDAR_CTE + """
+SELECT t.transaction_hash AS tx_hash, t.coin_symbol, t.block_height AS block_id, t.time_utc AS tx_timestamp_utc,
+       CAST(t.time_utc AS DATE) AS tx_date,
+       CAST(year(s.full_date) AS INT) AS tx_year, CAST(month(s.full_date) AS INT) AS tx_month,
+       CAST(day(s.full_date) AS INT) AS tx_day_of_month,
+       t.transaction_fee_usd AS fee_usd, t.output_usd AS output_total_usd, t.input_count, t.output_count,
+       t.size_bytes AS tx_size_bytes, t.is_coinbase
+FROM chain_transactions t LEFT JOIN spine s ON CAST(t.time_utc AS DATE) = s.full_date"""
+
+FCT_TRANSACTIONS_STAR_SQL = _CALENDAR_CTE + """
+SELECT md5(t.transaction_hash || '-' || t.coin_symbol) AS transaction_pk, t.transaction_hash AS tx_hash, t.coin_symbol,
+       t.block_height AS block_id,
+       CASE WHEN s.full_date IS NOT NULL THEN md5(strftime(CAST(t.time_utc AS DATE), '%Y-%m-%d')) END AS transaction_date_key,
+       CASE WHEN t.coin_symbol IN (SELECT symbol FROM coin_registry) THEN md5(t.coin_symbol) END AS crypto_key,
+       CASE WHEN EXISTS (SELECT 1 FROM chain_blocks b WHERE b.block_id = t.block_height AND b.coin_symbol = t.coin_symbol)
+            THEN md5(CAST(t.block_height AS VARCHAR) || '-' || t.coin_symbol) END AS block_pk,
+       t.time_utc AS tx_timestamp_utc, t.transaction_fee_usd AS fee_usd, t.output_usd AS output_total_usd,
+       t.input_count, t.output_count, t.size_bytes AS tx_size_bytes, CAST(t.is_coinbase AS INT) AS is_coinbase_flag
+FROM chain_transactions t LEFT JOIN spine s ON CAST(t.time_utc AS DATE) = s.full_date"""
+
+FCT_DAILY_MARKET_SUMMARY_SQL = _CALENDAR_CTE + """,
+market AS (""" + CONFORM_MARKET_SQL + """)
+SELECT md5(strftime(m.price_date, '%Y-%m-%d') || '-' || md5(c.symbol)) AS daily_market_summary_pk,
+       md5(strftime(m.price_date, '%Y-%m-%d')) AS price_date_key, md5(c.symbol) AS crypto_key, m.price_date,
+       c.symbol AS crypto_symbol, m.price_usd, m.volume_usd, m.market_cap_usd
+FROM market m JOIN spine s ON m.price_date = s.full_date
+JOIN coin_registry c ON lower(m.coin_id) = lower(lower(c.full_name))"""
+
+FCT_DAILY_BLOCK_SUMMARY_SQL = _CALENDAR_CTE + """
+SELECT b.coin_symbol, CAST(b.time_utc AS DATE) AS block_date,
+       CASE WHEN any_value(s.full_date) IS NOT NULL THEN md5(strftime(CAST(b.time_utc AS DATE), '%Y-%m-%d')) END AS summary_date_key,
+       CASE WHEN b.coin_symbol IN (SELECT symbol FROM coin_registry) THEN md5(b.coin_symbol) END AS crypto_key,
+       count(*) AS total_blocks_mined_on_day, CAST(sum(b.transaction_count) AS BIGINT) AS total_transactions_in_blocks_on_day,
+       avg(CAST(b.difficulty AS DOUBLE)) AS average_difficulty_on_day,
+       CAST(sum(b.fee_usd) AS DECIMAL(30,2)) AS total_fees_collected_on_day_usd
+FROM chain_blocks b LEFT JOIN spine s ON CAST(b.time_utc AS DATE) = s.full_date
+GROUP BY b.coin_symbol, CAST(b.time_utc AS DATE)"""
+
+TOTAL_TRANSACTION_VALUE_SQL = f"""
+SELECT coin_symbol, tx_year, tx_month, count(*) AS tx_count, CAST(sum(output_total_usd) AS DECIMAL(30,2)) AS total_output_usd
+FROM ({FCT_TRANSACTIONS_SQL}) f GROUP BY coin_symbol, tx_year, tx_month"""
+
+TRANSACTION_VOLUME_DAILY_SQL = """
+SELECT CAST(time_utc AS DATE) AS tx_date, coin_symbol, count(*) AS tx_count,
+       CAST(sum(output_usd) AS DECIMAL(30,2)) AS output_total_usd
+FROM chain_transactions GROUP BY CAST(time_utc AS DATE), coin_symbol"""
+
+AVG_FEE_BY_COIN_SQL = """
+SELECT coin_symbol, count(*) AS tx_count,
+       CAST(sum(transaction_fee_usd) AS DOUBLE) / count(transaction_fee_usd) AS avg_fee_usd
+FROM chain_transactions GROUP BY coin_symbol"""
+
+PRICE_TREND_SQL = f"""
+SELECT price_date, crypto_symbol, avg(CAST(price_usd AS DOUBLE)) AS avg_price_usd
+FROM ({FCT_DAILY_MARKET_SUMMARY_SQL}) f GROUP BY price_date, crypto_symbol"""
+
+BLOCKS_PER_DAY_SQL = _CALENDAR_CTE + """
+SELECT s.full_date, count(*) AS blocks_mined
+FROM chain_blocks b JOIN spine s ON CAST(b.time_utc AS DATE) = s.full_date
+GROUP BY s.full_date"""
+
+COIN_DAY_OVERVIEW_SQL = f"""
+WITH blocks AS ({FCT_DAILY_BLOCK_SUMMARY_SQL}),
+volume AS ({TRANSACTION_VOLUME_DAILY_SQL}),
+prices AS ({PRICE_TREND_SQL}),
+keys AS (
+  SELECT coin_symbol, block_date AS day FROM blocks
+  UNION SELECT coin_symbol, tx_date FROM volume
+  UNION SELECT crypto_symbol, price_date FROM prices
+)
+SELECT k.coin_symbol, k.day, b.total_blocks_mined_on_day AS blocks_mined, b.total_fees_collected_on_day_usd AS block_fees_usd,
+       v.tx_count, v.output_total_usd AS tx_output_usd, p.avg_price_usd
+FROM keys k
+LEFT JOIN blocks b ON b.coin_symbol = k.coin_symbol AND b.block_date = k.day
+LEFT JOIN volume v ON v.coin_symbol = k.coin_symbol AND v.tx_date = k.day
+LEFT JOIN prices p ON p.crypto_symbol = k.coin_symbol AND p.price_date = k.day"""
+
+REQUEST_PLAN_SQL = """
+WITH run AS (SELECT CAST(max(request_date) AS DATE) AS last_day FROM market_responses),
+days AS (SELECT CAST(d AS DATE) AS request_date FROM run, generate_series(DATE '2024-01-01', last_day, INTERVAL 1 DAY) t(d)),
+endpoints AS (SELECT * FROM (VALUES ('chain', 'blocks'), ('chain', 'transactions'), ('market', 'history')) e(source, endpoint))
+SELECT e.source, lower(c.full_name) AS coin, c.symbol AS coin_symbol, e.endpoint, d.request_date,
+       CASE WHEN e.source = 'chain' THEN strftime(d.request_date, '%Y-%m-%d') ELSE strftime(d.request_date, '%d-%m-%Y') END AS date_param
+FROM coin_registry c, endpoints e, days d"""
