@@ -38,6 +38,8 @@ def merge_into(wh: Warehouse, layout: TableLayout, winners: DataFrame, keys: Seq
     """Upsert one winner row per key into a stored table, rewriting only touched partitions.
 
     With ``new_ids``, replaced keys keep their smallest stored id and new keys take theirs.
+    Everything derived from the stored table (``new_ids`` included) is consumed by the
+    checkpoint of the rewritten partitions, before any file is replaced.
     """
     keys = list(keys)
     target = wh.read_with_day(layout)
@@ -88,9 +90,7 @@ def chain_load(wh: Warehouse, responses: DataFrame, coin_registry: DataFrame) ->
     merge_into(wh, BLOCKS, winners.select(*BLOCKS.columns), BLOCK_KEY)
 
     transactions = normalize.normalize_transactions(responses)
-    flagged_tx = wh.checkpoint(
-        gate.flag_transactions(transactions, wh.read(BLOCKS), coin_registry, materialize=wh.checkpoint)
-    )
+    flagged_tx = gate.flag_transactions(transactions, wh.read(BLOCKS), coin_registry, materialize=wh.checkpoint)
     tx_units = wh.checkpoint(gate.unit_decisions(flagged_tx, "transactions"))
     accepted_tx = gate.accepted_rows(flagged_tx, tx_units)
     quarantine(wh, "chain_transactions", gate.refused_rows(flagged_tx, tx_units))
@@ -99,7 +99,7 @@ def chain_load(wh: Warehouse, responses: DataFrame, coin_registry: DataFrame) ->
         stored_tx, accepted_tx, TX_KEY, merge.arrival_id_offset(F.col("batch_seq"), F.col("pos"))
     )
     tx_winners = merge.latest_per_key(accepted_tx, TX_KEY, ARRIVAL).withColumn("id", F.lit(None).cast("bigint"))
-    merge_into(wh, TRANSACTIONS, tx_winners.select(*TRANSACTIONS.columns), TX_KEY, new_ids=wh.checkpoint(new_ids))
+    merge_into(wh, TRANSACTIONS, tx_winners.select(*TRANSACTIONS.columns), TX_KEY, new_ids=new_ids)
     return ChainLoadResult(block_units, tx_units)
 
 
@@ -142,7 +142,7 @@ def dump_load(wh: Warehouse, dump_rows: DataFrame, coin_registry: DataFrame) ->
     rows = dumps.normalize_dump_transactions(unique_rows).withColumn(
         "file_date", dumps.file_day(F.col("source_file"))
     )
-    flagged = wh.checkpoint(gate.flag_transactions(rows, wh.read(BLOCKS), coin_registry, materialize=wh.checkpoint))
+    flagged = gate.flag_transactions(rows, wh.read(BLOCKS), coin_registry, materialize=wh.checkpoint)
     files = wh.checkpoint(
         flagged.groupBy("source_file")
         .agg(F.count(F.lit(1)).alias("rows"), F.count_if("bad").alias("bad_rows"))
@@ -157,5 +157,5 @@ def dump_load(wh: Warehouse, dump_rows: DataFrame, coin_registry: DataFrame) ->
     stored_tx = wh.read(TRANSACTIONS)
     new_ids = merge.assign_serial_ids(stored_tx, with_offset, TX_KEY, F.col("_offset"))
     winners = merge.latest_per_key(accepted, TX_KEY, order).withColumn("id", F.lit(None).cast("bigint"))
-    merge_into(wh, TRANSACTIONS, winners.select(*TRANSACTIONS.columns), TX_KEY, new_ids=wh.checkpoint(new_ids))
+    merge_into(wh, TRANSACTIONS, winners.select(*TRANSACTIONS.columns), TX_KEY, new_ids=new_ids)
     return files

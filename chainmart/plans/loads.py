@@ -74,7 +74,7 @@ def upsert_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
         wh.read(TRANSACTIONS), batch, TX_KEY, merge.arrival_id_offset(F.col("batch_seq"), F.col("pos"))
     )
     winners = merge.latest_per_key(batch, TX_KEY, ARRIVAL).withColumn("id", F.lit(None).cast("bigint"))
-    merge_into(wh, TRANSACTIONS, winners.select(*TRANSACTIONS.columns), TX_KEY, new_ids=wh.checkpoint(new_ids))
+    merge_into(wh, TRANSACTIONS, winners.select(*TRANSACTIONS.columns), TX_KEY, new_ids=new_ids)
     return wh.read(TRANSACTIONS)
 
 
