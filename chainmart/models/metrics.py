@@ -7,7 +7,7 @@ results cross the network.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -71,3 +71,22 @@ def coin_day_overview(block_summary: DataFrame, volume_daily: DataFrame, prices:
         .join(price, ["coin_symbol", "day"], "full_outer")
         .select("coin_symbol", "day", "blocks_mined", "block_fees_usd", "tx_count", "tx_output_usd", "avg_price_usd")
     )
+
+
+def miner_share_daily(chain_blocks: DataFrame) -> DataFrame:
+    """Blocks and fees per guessed miner, coin and day, with the miner's share of the day's blocks.
+
+    Miners are heavily skewed (a few pools find most blocks), so counts are aggregated first
+    with map-side partial aggregation; the share is a window over the small per-miner result,
+    whose groups hold one row per miner of a coin-day.
+    """
+    per_miner = chain_blocks.groupBy(
+        "coin_symbol", F.to_date("time_utc").alias("block_date"), "guessed_miner"
+    ).agg(
+        F.count(F.lit(1)).alias("blocks_mined"),
+        F.sum("fee_usd").cast("decimal(30,2)").alias("fees_usd"),
+    )
+    day = Window.partitionBy("coin_symbol", "block_date")
+    return per_miner.withColumn(
+        "share_of_day", F.col("blocks_mined") / F.sum("blocks_mined").over(day)
+    )

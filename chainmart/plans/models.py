@@ -116,6 +116,11 @@ def coin_day_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def miner_share_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Blocks and fees per guessed miner, coin and day, and the miner's share of the day."""
+    return metrics.miner_share_daily(Sources(spark, source_dir).chain_blocks)
+
+
 def request_plan(spark: SparkSession, source_dir: str, start: dt.date = BACKFILL_START, end: dt.date | None = None) -> DataFrame:
     """Every (coin, endpoint, day) request unit from ``start`` to ``end`` (default: the last load day)."""
     src = Sources(spark, source_dir)
@@ -286,3 +291,12 @@ endpoints AS (SELECT * FROM (VALUES ('chain', 'blocks'), ('chain', 'transactions
 SELECT e.source, lower(c.full_name) AS coin, c.symbol AS coin_symbol, e.endpoint, d.request_date,
        CASE WHEN e.source = 'chain' THEN strftime(d.request_date, '%Y-%m-%d') ELSE strftime(d.request_date, '%d-%m-%Y') END AS date_param
 FROM coin_registry c, endpoints e, days d"""
+
+MINER_SHARE_DAILY_SQL = """
+SELECT coin_symbol, block_date, guessed_miner, blocks_mined, fees_usd,
+       blocks_mined / sum(blocks_mined) OVER (PARTITION BY coin_symbol, block_date) AS share_of_day
+FROM (
+  SELECT coin_symbol, CAST(time_utc AS DATE) AS block_date, guessed_miner, count(*) AS blocks_mined,
+         CAST(sum(fee_usd) AS DECIMAL(30,2)) AS fees_usd
+  FROM chain_blocks GROUP BY coin_symbol, CAST(time_utc AS DATE), guessed_miner
+)"""

@@ -38,6 +38,7 @@ CASES = {
     "blocks_per_day": (models.blocks_per_day, models.BLOCKS_PER_DAY_SQL),
     "coin_day_overview": (models.coin_day_overview, models.COIN_DAY_OVERVIEW_SQL),
     "request_plan": (models.request_plan, models.REQUEST_PLAN_SQL),
+    "miner_share_daily": (models.miner_share_daily, models.MINER_SHARE_DAILY_SQL),
     "check_unique_block_hash": (checks.check_unique_block_hash, checks.CHECK_UNIQUE_BLOCK_HASH_SQL),
     "check_unique_tx_hash": (checks.check_unique_tx_hash, checks.CHECK_UNIQUE_TX_HASH_SQL),
     "check_unique_key_blocks": (checks.check_unique_key_blocks, checks.CHECK_UNIQUE_KEY_BLOCKS_SQL),
