@@ -121,17 +121,16 @@ def fct_transactions_star(fact: DataFrame, spine: DataFrame, coin_seed: DataFram
     blocks_known = (
         staged_blocks.select("block_id", "coin_symbol").distinct().withColumn("_block_found", F.lit(True))
     )
-    joined = (
-        fact.join(_calendar_keys(spine, "tx_date", "transaction_date_key"), "tx_date", "left")
-        .join(coins_known, "coin_symbol", "left")
-        .join(blocks_known, ["block_id", "coin_symbol"], "left")
-    )
+    joined = fact.join(coins_known, "coin_symbol", "left").join(blocks_known, ["block_id", "coin_symbol"], "left")
+    # The fact already carries the calendar's year for days on the calendar (NULL off it),
+    # so the date key needs no second calendar join.
+    on_calendar = F.col("tx_year").isNotNull()
     return joined.select(
         keys.surrogate_key(F.col("tx_hash"), F.col("coin_symbol")).alias("transaction_pk"),
         "tx_hash",
         "coin_symbol",
         "block_id",
-        "transaction_date_key",
+        F.when(on_calendar, keys.date_key(F.col("tx_date"))).alias("transaction_date_key"),
         "crypto_key",
         F.when(F.col("_block_found"), keys.surrogate_key(F.col("block_id"), F.col("coin_symbol"))).alias("block_pk"),
         "tx_timestamp_utc",

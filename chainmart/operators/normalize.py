@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from chainmart.functions import coins
 from chainmart.functions import lenient as L
+from chainmart.sources.seeds import bounded
 
 LANDING_COLUMNS = ("endpoint", "coin", "request_date", "batch_seq", "loaded_at")
+# Largest set of repeated responses broadcast to the landing scan.
+REPEATED_BROADCAST_ROWS = 1_000_000
 
 
 def parsed_data_array(body: Column) -> Column:
@@ -40,18 +43,32 @@ def exploded_elements(responses: DataFrame) -> DataFrame:
     )
 
 
+def unique_responses(responses: DataFrame) -> DataFrame:
+    """Landing rows with exact copies (same ``batch_seq``) reduced to one.
+
+    Only ``batch_seq`` is shuffled to find repeated responses; rows whose ``batch_seq`` is
+    unique - nearly all of them - are kept where they are, and only the repeated ones are
+    de-duplicated. The repeated set is broadcast when its size check passes, so the landing
+    bodies never cross the network unless copies are themselves a large share of the data.
+    """
+    repeated = bounded(
+        responses.groupBy("batch_seq").agg(F.count(F.lit(1)).alias("_copies")).where("_copies > 1").select("batch_seq"),
+        REPEATED_BROADCAST_ROWS,
+    )
+    singles = responses.join(repeated, "batch_seq", "left_anti")
+    copies = responses.join(repeated, "batch_seq", "left_semi").dropDuplicates(["batch_seq"])
+    return singles.unionByName(copies)
+
+
 def landed_records(responses: DataFrame) -> DataFrame:
     """One row per JSON object inside a response's data array: landing columns, pos, record.
 
-    ``record`` is a variant; non-object elements give no row. Exact landing copies (same
-    ``batch_seq``) count once: records are de-duplicated on ``(batch_seq, pos)`` while still
-    in their compact binary form, before any typed projection.
+    ``record`` is a variant; non-object elements give no row; exact landing copies count once.
     """
     return (
-        exploded_elements(responses)
+        exploded_elements(unique_responses(responses))
         .where(F.col("is_object"))
         .select(*LANDING_COLUMNS, F.col("pos").cast("int").alias("pos"), F.col("element").alias("record"))
-        .dropDuplicates(["batch_seq", "pos"])
     )
 
 
