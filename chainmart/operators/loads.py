@@ -80,7 +80,9 @@ class ChainLoadResult:
 
 def chain_load(wh: Warehouse, responses: DataFrame, coin_registry: DataFrame) -> ChainLoadResult:
     """Load landed chain responses into the stored block and transaction tables, unit by unit."""
-    blocks = normalize.normalize_blocks(responses)
+    # Typed landed rows are staged once; later filters then read plain columns instead of
+    # re-deriving every lenient rule inside their own predicates.
+    blocks = wh.checkpoint(normalize.normalize_blocks(responses))
     stored_blocks = wh.read(BLOCKS)
     flagged_blocks = wh.checkpoint(gate.flag_blocks(blocks, stored_blocks, coin_registry))
     block_units = wh.checkpoint(gate.unit_decisions(flagged_blocks, "blocks"))
@@ -89,7 +91,7 @@ def chain_load(wh: Warehouse, responses: DataFrame, coin_registry: DataFrame) ->
     winners = merge.latest_per_key(accepted_blocks, BLOCK_KEY, ARRIVAL)
     merge_into(wh, BLOCKS, winners.select(*BLOCKS.columns), BLOCK_KEY)
 
-    transactions = normalize.normalize_transactions(responses)
+    transactions = wh.checkpoint(normalize.normalize_transactions(responses))
     flagged_tx = gate.flag_transactions(transactions, wh.read(BLOCKS), coin_registry, materialize=wh.checkpoint)
     tx_units = wh.checkpoint(gate.unit_decisions(flagged_tx, "transactions"))
     accepted_tx = gate.accepted_rows(flagged_tx, tx_units)
@@ -139,8 +141,8 @@ def dump_load(wh: Warehouse, dump_rows: DataFrame, coin_registry: DataFrame) ->
     from chainmart.operators import dumps
 
     unique_rows = dump_rows.dropDuplicates(["source_file", "line_number"])
-    rows = dumps.normalize_dump_transactions(unique_rows).withColumn(
-        "file_date", dumps.file_day(F.col("source_file"))
+    rows = wh.checkpoint(
+        dumps.normalize_dump_transactions(unique_rows).withColumn("file_date", dumps.file_day(F.col("source_file")))
     )
     flagged = gate.flag_transactions(rows, wh.read(BLOCKS), coin_registry, materialize=wh.checkpoint)
     files = wh.checkpoint(

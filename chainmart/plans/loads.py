@@ -59,7 +59,7 @@ def upsert_blocks(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     wh = open_warehouse(spark, "upsert-blocks")
     stage_raw_tables(wh, src, BLOCKS)
-    batch = fitting_blocks(normalize.normalize_blocks(src.chain_responses), src.coin_registry)
+    batch = fitting_blocks(wh.checkpoint(normalize.normalize_blocks(src.chain_responses)), src.coin_registry)
     merge_into(wh, BLOCKS, merge.latest_per_key(batch, BLOCK_KEY, ARRIVAL).select(*BLOCKS.columns), BLOCK_KEY)
     return wh.read(BLOCKS)
 
@@ -69,7 +69,8 @@ def upsert_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
     wh = open_warehouse(spark, "upsert-transactions")
     stage_raw_tables(wh, src, TRANSACTIONS)
-    batch = wh.checkpoint(fitting_transactions(normalize.normalize_transactions(src.chain_responses), src.coin_registry))
+    staged = wh.checkpoint(normalize.normalize_transactions(src.chain_responses))
+    batch = wh.checkpoint(fitting_transactions(staged, src.coin_registry))
     new_ids = merge.assign_serial_ids(
         wh.read(TRANSACTIONS), batch, TX_KEY, merge.arrival_id_offset(F.col("batch_seq"), F.col("pos"))
     )
@@ -94,7 +95,8 @@ def upsert_market(spark: SparkSession, source_dir: str) -> DataFrame:
 def insert_new_blocks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored blocks plus the first arrival of every fitting landed block key not yet stored."""
     src = Sources(spark, source_dir)
-    batch = fitting_blocks(normalize.normalize_blocks(src.chain_responses), src.coin_registry)
+    wh = open_warehouse(spark, "insert-new-blocks")
+    batch = fitting_blocks(wh.checkpoint(normalize.normalize_blocks(src.chain_responses)), src.coin_registry)
     return merge.insert_if_absent(src.chain_blocks, batch.select(*BLOCKS.columns, "batch_seq", "pos"), BLOCK_KEY, ARRIVAL)
 
 
@@ -156,13 +158,13 @@ def constraint_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accept or refuse each landed chain unit; refused units' rows go to a quarantine."""
     src = Sources(spark, source_dir)
     wh = open_warehouse(spark, "constraint-gate")
-    blocks = normalize.normalize_blocks(src.chain_responses)
+    blocks = wh.checkpoint(normalize.normalize_blocks(src.chain_responses))
     flagged_blocks = wh.checkpoint(gate.flag_blocks(blocks, src.chain_blocks, src.coin_registry))
     block_units = wh.checkpoint(gate.unit_decisions(flagged_blocks, "blocks"))
     accepted_keys = gate.accepted_rows(flagged_blocks, block_units).select(*BLOCK_KEY)
     known = src.chain_blocks.select(*BLOCK_KEY).unionByName(accepted_keys)
     flagged_tx = wh.checkpoint(
-        gate.flag_transactions(normalize.normalize_transactions(src.chain_responses), known, src.coin_registry,
+        gate.flag_transactions(wh.checkpoint(normalize.normalize_transactions(src.chain_responses)), known, src.coin_registry,
                                materialize=wh.checkpoint)
     )
     tx_units = gate.unit_decisions(flagged_tx, "transactions")
