@@ -23,6 +23,10 @@ from chainmart.config import CALENDAR_MONTHS_AHEAD, CALENDAR_START
 from chainmart.functions import calendar, keys
 from chainmart.sources.seeds import bounded
 
+# Largest set of referenced blocks shipped to every executor; beyond it the fact joins the
+# blocks by shuffle, with adaptive skew-join splitting of hot blocks.
+BLOCK_REF_BROADCAST_ROWS = 2_000_000
+
 
 def as_of_from_market_landing(market_responses: DataFrame) -> DataFrame:
     """One row, ``as_of``: the run day of the last daily load (day after the latest request)."""
@@ -118,9 +122,12 @@ def fct_transactions_star(fact: DataFrame, spine: DataFrame, coin_seed: DataFram
     coins_known = bounded(coin_seed.select(F.col("symbol").alias("coin_symbol")).distinct(), 10_000).withColumn(
         "crypto_key", F.md5(F.col("coin_symbol"))
     )
-    blocks_known = (
-        staged_blocks.select("block_id", "coin_symbol").distinct().withColumn("_block_found", F.lit(True))
-    )
+    # Block references are reduced to distinct (block, coin) pairs before meeting the block
+    # keys, so the hot block's rows are counted once; the found pairs (at most one per
+    # stored block) go back to the fact by broadcast when their size check passes.
+    refs = fact.select("block_id", "coin_symbol").dropna().distinct()
+    found = refs.join(staged_blocks.select("block_id", "coin_symbol").dropna().distinct(), ["block_id", "coin_symbol"], "left_semi")
+    blocks_known = bounded(found.withColumn("_block_found", F.lit(True)), BLOCK_REF_BROADCAST_ROWS)
     joined = fact.join(coins_known, "coin_symbol", "left").join(blocks_known, ["block_id", "coin_symbol"], "left")
     # The fact already carries the calendar's year for days on the calendar (NULL off it),
     # so the date key needs no second calendar join.
