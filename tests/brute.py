@@ -221,3 +221,68 @@ def chain_block_load(stored: list[dict], blocks: list[dict], registry: set[str])
     table = upsert(stored, accepted, lambda r: (r["block_id"], r["coin_symbol"]),
                    lambda r: (r["batch_seq"], r["pos"]), BLOCK_COLS)
     return table, units
+
+
+def load_audit(responses: list[dict]) -> dict:
+    """Per (endpoint, coin_symbol, request_date): responses, failed, records, skipped, dropped, zero ids."""
+    out: dict = {}
+    seen = set()
+    for r in responses:
+        if r["batch_seq"] in seen:
+            continue
+        seen.add(r["batch_seq"])
+        unit = (r["endpoint"], symbol(r["coin"]), r["request_date"])
+        u = out.setdefault(unit, [0, 0, 0, 0, 0, 0])
+        u[0] += 1
+        doc = parse(r["body"]) if r["body"] is not None else ABSENT
+        data = doc.get("data", ABSENT) if isinstance(doc, dict) else ABSENT
+        if r["error"] is not None or not isinstance(data, list):
+            u[1] += 1
+        if not isinstance(data, list):
+            continue
+        for el in data:
+            if not isinstance(el, dict):
+                u[3] += 1
+                continue
+            u[2] += 1
+            if r["endpoint"] == "transactions":
+                if el.get("block_id") is None:
+                    u[4] += 1
+                elif int_rule(el.get("block_id")) == 0:
+                    u[5] += 1
+            elif int_rule(el.get("id")) == 0:
+                u[5] += 1
+    return {k: tuple(v) for k, v in out.items()}
+
+
+def type_bound_violations(responses: list[dict]) -> set:
+    out = set()
+    raw_time = {}
+    for r, pos, rec in landed_records(responses):
+        raw_time[(r["batch_seq"], pos)] = rec.get("time")
+    for b in normalize_blocks(responses):
+        k = (b["batch_seq"], b["pos"])
+        for c in ("output_btc", "fee_btc"):
+            if abs(b[c]) >= 10**12:
+                out.add(("blocks", *k, c))
+        for c in ("output_usd", "fee_usd"):
+            if abs(b[c]) >= 10**18:
+                out.add(("blocks", *k, c))
+        if abs(b["size_kb"]) >= 10**7:
+            out.add(("blocks", *k, "size_kb"))
+        if b["hash"] is not None and len(b["hash"]) > 300:
+            out.add(("blocks", *k, "hash"))
+        if b["time_utc"] is None and raw_time.get(k) is not None:
+            out.add(("blocks", *k, "time_utc"))
+    for t in normalize_transactions(responses):
+        k = (t["batch_seq"], t["pos"])
+        if abs(t["output_btc"]) >= 10**12:
+            out.add(("transactions", *k, "output_btc"))
+        for c in ("output_usd", "transaction_fee_usd"):
+            if abs(t[c]) >= 10**18:
+                out.add(("transactions", *k, c))
+        if t["transaction_hash"] is not None and len(t["transaction_hash"]) > 66:
+            out.add(("transactions", *k, "transaction_hash"))
+        if t["time_utc"] is None and raw_time.get(k) is not None:
+            out.add(("transactions", *k, "time_utc"))
+    return out
