@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chainmart.config import BASE_UNIT_EXPONENT
+from chainmart.config import BASE_UNIT_EXPONENT, CHAIN_TIME_FORMAT
 
 # A finite decimal number as text: optional sign, digits with an optional fraction, optional
 # exponent. NaN and infinity do not match.
@@ -43,10 +43,6 @@ def field(record: Column, key: str) -> Column:
     return F.variant_get(record, f"$.{key}", "variant")
 
 
-def is_absent(value: Column) -> Column:
-    return value.isNull()
-
-
 def json_kind(value: Column) -> Column:
     """The JSON type of a variant: BIGINT, DECIMAL(p,s), DOUBLE, STRING, BOOLEAN, VOID, OBJECT<..>..."""
     return F.schema_of_variant(value)
@@ -61,18 +57,6 @@ def variant_text(value: Column) -> Column:
     return F.try_variant_get(value, "$", "string")
 
 
-def number_text(value: Column) -> Column:
-    """Exact decimal text of a field under the number rule, or NULL where the rule gives 0."""
-    kind = json_kind(value)
-    text = variant_text(value)
-    stripped = trim_space(text)
-    return (
-        F.when(_is_number_kind(kind), text)
-        .when((kind == "STRING") & stripped.rlike(NUMBER_TEXT_PATTERN), stripped)
-        .when(kind == "BOOLEAN", F.when(F.try_variant_get(value, "$", "boolean"), "1").otherwise("0"))
-    )
-
-
 def lenient_int(value: Column, type_name: str = "bigint") -> Column:
     """Int rule over a variant field: integers, truncated fractions, booleans, digit strings."""
     kind = json_kind(value)
@@ -136,12 +120,7 @@ def part_decimal(key: str, scale: int) -> Column:
 
 def decimal_from_text(text: Column, scale: int, precision: int = 38) -> Column:
     """Exact cast of number text to ``decimal(precision, scale)``, rounding half away from zero."""
-    return (text).try_cast(f"decimal({precision},{scale})")
-
-
-def lenient_decimal(value: Column, scale: int) -> Column:
-    """Number rule over a variant field, rounded to ``scale`` places; 0 where unreadable."""
-    return F.coalesce(decimal_from_text(number_text(value), scale), F.lit(0).cast(f"decimal(38,{scale})"))
+    return text.try_cast(f"decimal({precision},{scale})")
 
 
 def shift_decimal_text(text: Column, exponent: int, scale: int) -> Column:
@@ -150,7 +129,7 @@ def shift_decimal_text(text: Column, exponent: int, scale: int) -> Column:
     The decimal point moves textually (``digits || 'E-8'``), so 21-digit ETH base units
     divide exactly where decimal multiplication would drop places.
     """
-    whole = (text).try_cast("decimal(38,0)")
+    whole = text.try_cast("decimal(38,0)")
     return (F.concat(whole.cast("string"), F.lit(f"E-{exponent}"))).try_cast(f"decimal(38,{scale})")
 
 
@@ -171,7 +150,7 @@ def text_int_rule(text: Column, type_name: str = "bigint") -> Column:
     """Int rule over dump text: an optionally signed run of digits, else 0."""
     stripped = trim_space(text)
     return F.coalesce(
-        F.when(stripped.rlike(INTEGER_TEXT_PATTERN), (stripped).try_cast(type_name)),
+        F.when(stripped.rlike(INTEGER_TEXT_PATTERN), stripped.try_cast(type_name)),
         F.lit(0).cast(type_name),
     )
 
@@ -184,4 +163,4 @@ def text_number(text: Column) -> Column:
 
 def parse_chain_time(text: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text to a UTC wall-clock timestamp; NULL for any other shape."""
-    return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
+    return F.try_to_timestamp(text, F.lit(CHAIN_TIME_FORMAT)).cast("timestamp_ntz")

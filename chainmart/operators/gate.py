@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from chainmart.operators import quality
 from chainmart.sources.seeds import bounded
 
-UNIT_COLUMNS = ("endpoint", "coin_symbol", "request_date")
 # Bounds below which a lookup side is broadcast instead of shuffled.
 UNIT_BROADCAST_ROWS = 1_000_000
 MISSING_REF_BROADCAST_ROWS = 1_000_000

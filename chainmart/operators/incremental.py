@@ -41,9 +41,3 @@ def delete_insert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     """Delete target rows whose key occurs in the batch, then insert the whole batch."""
     batch_keys = batch.select(*keys).distinct()
     return target.join(batch_keys, list(keys), "left_anti").unionByName(batch.select(*target.columns))
-
-
-def merge_past_mark(target: DataFrame, source: DataFrame, column: str, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Rebuild from source rows at or after the mark, one per key (last by ``order``), merged in."""
-    batch = merge.latest_per_key(past_mark(source, target, column, inclusive=True), keys, order)
-    return merge_on_key(target, batch.select(*target.columns), keys)

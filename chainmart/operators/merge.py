@@ -82,19 +82,6 @@ def assign_serial_ids(target: DataFrame, arrivals: DataFrame, keys: Sequence[str
     return new_keys.select(*keys, (base_id + F.col("_offset")).alias("id"))
 
 
-def upsert_with_ids(target: DataFrame, winners: DataFrame, new_ids: DataFrame, keys: Sequence[str], id_col: str = "id") -> DataFrame:
-    """Upsert where replaced keys keep the smallest stored id and new keys take ``new_ids``."""
-    stored_ids = (
-        target.join(winners.select(*keys), list(keys), "left_semi").groupBy(*keys).agg(F.min(id_col).alias("_old_id"))
-    )
-    with_ids = (
-        winners.drop(id_col)
-        .join(stored_ids, list(keys), "left")
-        .join(new_ids.withColumnRenamed(id_col, "_new_id"), list(keys), "left")
-        .withColumn(id_col, F.coalesce(F.col("_old_id"), F.col("_new_id")))
-        .drop("_old_id", "_new_id")
-    )
-    return upsert(target, with_ids, keys)
 
 
 def file_order_offset(rows: DataFrame, file_col: str, day_col: str, line_col: str) -> DataFrame:

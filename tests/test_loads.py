@@ -11,10 +11,9 @@ from pyspark.sql import types as T
 import brute
 from chainmart import schemas
 from chainmart.operators import merge
-from chainmart.operators.loads import BLOCK_KEY, BLOCKS, TRANSACTIONS, TX_KEY, chain_load, merge_into
+from chainmart.operators.loads import BLOCK_KEY, BLOCKS, TRANSACTIONS, chain_load, merge_into
 from chainmart.plans import loads
 from chainmart.runtime import local_path
-from chainmart.sinks.warehouse import Warehouse
 
 
 def table(path):
