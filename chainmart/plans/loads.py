@@ -144,12 +144,29 @@ def market_daily_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read(MARKET)
 
 
+DUMP_FILES_GLOB = "dumps/*/*.tsv"
+
+
+def dump_rows(spark: SparkSession, src: Sources) -> DataFrame:
+    """Dump rows from the tab-separated files under ``<source_dir>/dumps`` when they are there
+    (file paths kept relative to the source folder), else from the pre-read rows table."""
+    from chainmart.sources.dumps import read_dump_files
+
+    root = src.source_dir.rstrip("/")
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/dumps")
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return src.tx_dump_rows
+    rows = read_dump_files(spark, f"{root}/{DUMP_FILES_GLOB}")
+    return rows.withColumn("source_file", F.regexp_extract("source_file", r"(dumps/.*)$", 1))
+
+
 def dump_file_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load transaction dump files, one unit per file; returns the transaction table."""
     src = Sources(spark, source_dir)
     wh = open_warehouse(spark, "dump-load")
     stage_raw_tables(wh, src, BLOCKS, TRANSACTIONS)
-    files = dump_load(wh, src.tx_dump_rows, src.coin_registry)
+    files = dump_load(wh, dump_rows(spark, src), src.coin_registry)
     files.write.mode("append").parquet(wh.path("dump_files"))
     return wh.read(TRANSACTIONS)
 

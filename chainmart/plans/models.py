@@ -55,7 +55,15 @@ def date_spine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Sources(spark, source_dir).dim_date
+    """Build the calendar, write it as a table (replacing the old one), return it in day order."""
+    from chainmart.plans.loads import open_warehouse
+    from chainmart.sinks.warehouse import TableLayout
+
+    calendar = Sources(spark, source_dir).dim_date
+    wh = open_warehouse(spark, "dim-date")
+    layout = TableLayout("dim_date", calendar.schema)
+    wh.overwrite(layout, calendar.orderBy("full_date"))
+    return wh.read(layout).orderBy("full_date")
 
 
 def dim_date_keyed(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,7 +79,15 @@ def dim_block(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fct_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Sources(spark, source_dir).fct_transactions
+    """Build the transaction fact, write it as a table partitioned by day, return it."""
+    from chainmart.plans.jobs import fact_layout
+    from chainmart.plans.loads import open_warehouse
+
+    fact = Sources(spark, source_dir).fct_transactions
+    wh = open_warehouse(spark, "fct-transactions")
+    layout = fact_layout(fact)
+    wh.overwrite(layout, fact)
+    return wh.read(layout)
 
 
 def fct_transactions_star(spark: SparkSession, source_dir: str) -> DataFrame:
