@@ -83,3 +83,29 @@ def test_unreadable_dump_values_are_found(spark):
                    (3, "time", "2024-01-01T00:00:00Z")}
     scanned = dumps.scan_tsv_dump(df).where("line_number = 3").first()
     assert scanned.output_total == Decimal("1" * 30) and scanned.coin == "bitcoin" and str(scanned.file_date) == "2024-01-01"
+
+
+def test_dump_load_from_files_equals_load_from_rows(spark, tiny):
+    """The dump load reads the TSV files of a source folder's dumps/ when present."""
+    from chainmart.plans import loads
+
+    source = tempfile.mkdtemp(prefix="source-")
+    for name in os.listdir(tiny):
+        os.symlink(os.path.join(tiny, name), os.path.join(source, name))
+    rows = pq.read_table(f"{tiny}/tx_dump_rows.parquet").to_pylist()
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r["source_file"], {})[r["line_number"]] = r
+    for rel, lines in by_file.items():
+        path = os.path.join(source, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="") as f:
+            f.write("\t".join(schemas.DUMP_VALUE_COLUMNS) + "\n")
+            for n in sorted(lines):
+                values = ["" if lines[n][c] is None else lines[n][c] for c in schemas.DUMP_VALUE_COLUMNS]
+                while values and values[-1] == "" and lines[n][schemas.DUMP_VALUE_COLUMNS[len(values) - 1]] is None:
+                    values.pop()
+                f.write("\t".join(values) + "\n")
+    from_files = Counter(tuple(r) for r in loads.dump_file_load(spark, source).collect())
+    from_rows = Counter(tuple(r) for r in loads.dump_file_load(spark, tiny).collect())
+    assert from_files == from_rows
