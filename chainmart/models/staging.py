@@ -1,4 +1,4 @@
-"""Source contracts and staging views over the raw tables.
+"""Source projections and staging views over the raw tables.
 
 ``conform_*`` projects a raw table to the column names the dimensional models read;
 ``stg_*`` are the staging views on top. All are lazy projections: Catalyst folds them into
@@ -26,7 +26,7 @@ def conform_blocks(chain_blocks: DataFrame) -> DataFrame:
 
 
 def conform_transactions(chain_transactions: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """Transaction source contract; ``carry`` names raw columns passed through unchanged."""
+    """Transaction source projection; ``carry`` names raw columns passed through unchanged."""
     return chain_transactions.select(
         *carry,
         F.col("transaction_hash").alias("tx_hash"),

@@ -219,8 +219,8 @@ def check_unique_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFra
     return out
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating what the
-# checks above return; the tests compare each check with its statement.
+# The same results stated in DuckDB SQL (tables registered as views under their names);
+# the tests compare each check above with its statement.
 
 CHECK_UNIQUE_BLOCK_HASH_SQL = """
 SELECT hash, count(*) AS n FROM chain_blocks WHERE hash IS NOT NULL GROUP BY hash HAVING count(*) > 1"""

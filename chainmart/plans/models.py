@@ -151,8 +151,8 @@ def refetch_plan(spark: SparkSession, source_dir: str, start: dt.date = BACKFILL
     return requests.refetch_plan(plan, src.chain_responses, src.market_responses)
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating what the
-# plans above return; the tests compare each plan with its statement.
+# The same results stated in DuckDB SQL (tables registered as views under their names);
+# the tests compare each plan above with its statement.
 
 _CALENDAR_CTE = """
 WITH run AS (SELECT CAST(max(request_date) + INTERVAL 1 DAY AS DATE) AS as_of FROM market_responses),

@@ -73,7 +73,7 @@ def duck(folder):
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_plan_matches_reference_sql(spark, data_root, folder_name, name):
+def test_plan_matches_its_sql_statement(spark, data_root, folder_name, name):
     folder = str(data_root / folder_name)
     plan, sql = CASES[name]
     got_df = plan(spark, folder)
