@@ -22,6 +22,7 @@ from chainmart.config import (
     TX_HASH_MAX_LEN,
     USD_AMOUNT_LIMIT,
 )
+from chainmart.sources.seeds import bounded
 
 
 def duplicates(df: DataFrame, cols: Sequence[str], ignore_nulls: bool = False, **extra: Column) -> DataFrame:
@@ -44,10 +45,19 @@ def not_null_violations(df: DataFrame, cols: Sequence[str], key_cols: Sequence[s
     )
 
 
-def orphans(child: DataFrame, parent: DataFrame, child_keys: Sequence[str], parent_keys: Sequence[str]) -> DataFrame:
-    """Child rows whose non-null key matches no parent key; rows with a NULL key pass."""
+def orphans(child: DataFrame, parent: DataFrame, child_keys: Sequence[str], parent_keys: Sequence[str],
+            broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Child rows whose non-null key matches no parent key; rows with a NULL key pass.
+
+    Child keys are skewed (many transactions name one block), so the child is first reduced
+    to its distinct keys, those are checked against the parent, and only the dangling keys -
+    broadcast when their size check passes - are joined back to the child rows.
+    """
+    keys = list(child_keys)
     parent_set = parent.select(*[F.col(p).alias(c) for c, p in zip(child_keys, parent_keys)]).dropna().distinct()
-    return child.dropna(subset=list(child_keys)).join(parent_set, list(child_keys), "left_anti")
+    present = child.dropna(subset=keys)
+    dangling = present.select(*keys).distinct().join(parent_set, keys, "left_anti")
+    return present.join(bounded(dangling, broadcast_rows), keys, "left_semi")
 
 
 def accepted_values(df: DataFrame, col: str, values: Iterable[str]) -> DataFrame:
@@ -81,13 +91,14 @@ def row_count_comparison(spark: SparkSession, left: DataFrame, left_name: str, r
     ).withColumn("passed", F.col("left_count") == F.col("right_count"))
 
 
-def freshness(sources: dict[str, DataFrame], loaded_at: str, as_of: dt.datetime,
+def freshness(sources: dict[str, DataFrame], loaded_at: str, as_of: dt.datetime | Column,
               warn_hours: float = FRESHNESS_WARN_HOURS, error_hours: float = FRESHNESS_ERROR_HOURS) -> DataFrame:
     """Grade each source by the age of its newest load at ``as_of``: pass, warn or error.
 
-    Only loads at or before ``as_of`` count; a source with none is graded error.
+    ``as_of`` is a timestamp or a column (such as a scalar subquery). Only loads at or before
+    ``as_of`` count; a source with none is graded error.
     """
-    as_of_lit = F.lit(as_of).cast("timestamp_ntz")
+    as_of_lit = (as_of if isinstance(as_of, Column) else F.lit(as_of)).cast("timestamp_ntz")
     graded = []
     for name, df in sources.items():
         newest = df.where(F.col(loaded_at) <= as_of_lit).agg(F.max(loaded_at).alias("max_loaded_at"))

@@ -145,9 +145,9 @@ def check_freshness(spark: SparkSession, source_dir: str, as_of: dt.datetime | N
     market request), when the daily checks run.
     """
     src = Sources(spark, source_dir)
-    if as_of is None:
-        last_request = src.market_responses.agg(F.max("request_date")).first()[0]
-        as_of = dt.datetime.combine(last_request + dt.timedelta(days=2), dt.time())
+    grade_at = as_of
+    if grade_at is None:
+        grade_at = src.market_responses.agg(F.date_add(F.max("request_date"), 2).cast("timestamp_ntz")).scalar()
     chain = src.chain_responses.select("endpoint", "loaded_at")
     return quality.freshness(
         {
@@ -156,7 +156,7 @@ def check_freshness(spark: SparkSession, source_dir: str, as_of: dt.datetime | N
             "market": src.market_responses.select("loaded_at"),
         },
         "loaded_at",
-        as_of,
+        grade_at,
     )
 
 
