@@ -286,3 +286,30 @@ def type_bound_violations(responses: list[dict]) -> set:
         if t["time_utc"] is None and raw_time.get(k) is not None:
             out.add(("transactions", *k, "time_utc"))
     return out
+
+
+TX_COLS = ("coin_symbol", "transaction_hash", "block_height", "input_count", "output_count", "time_utc",
+           "output_btc", "output_usd", "transaction_fee_usd", "is_coinbase", "size_bytes")
+
+
+def unit_gate_upsert(stored_tx: list[dict], rows: list[dict], unit, order, known_blocks: set, registry: set) -> list[dict]:
+    """Refuse whole units with a bad row, then upsert the rest on (coin, hash); last by ``order`` wins."""
+    bad_units = {unit(t) for t in rows
+                 if not tx_fits(t, registry) or (t["block_height"], t["coin_symbol"]) not in known_blocks}
+    accepted = [t for t in rows if unit(t) not in bad_units]
+    return upsert(stored_tx, accepted, lambda r: (r["coin_symbol"], r["transaction_hash"]), order, TX_COLS)
+
+
+def chain_daily_load(stored_blocks: list[dict], stored_tx: list[dict], responses: list[dict], registry: set):
+    blocks_table, _ = chain_block_load(stored_blocks, normalize_blocks(responses), registry)
+    known = {(b["block_id"], b["coin_symbol"]) for b in blocks_table}
+    return unit_gate_upsert(stored_tx, normalize_transactions(responses), lambda t: (t["coin_symbol"], t["request_date"]),
+                            lambda t: (t["batch_seq"], t["pos"]), known, registry)
+
+
+def market_daily_load(stored: list[dict], responses: list[dict], registry: set) -> list[dict]:
+    rows = normalize_market(responses)
+    bad_days = {r["price_date"] for r in rows if r["coin_symbol"] not in registry}
+    accepted = [r for r in rows if r["price_date"] not in bad_days]
+    cols = ("coin_symbol", "price_date", "price_usd", "volume_usd", "market_cap_usd")
+    return upsert(stored, accepted, lambda r: (r["coin_symbol"], r["price_date"]), lambda r: r["batch_seq"], cols)
