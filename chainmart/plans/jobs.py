@@ -121,6 +121,7 @@ def refresh_marts(wh: Warehouse, chain_transactions: DataFrame, market_rows: Dat
     market_fact = wh.read_named("fct_daily_market_summary")
     new_market = wh.checkpoint(market_summary_increment(market_fact, market_rows, spine, coins_dim))
     new_market.write.mode("append").parquet(wh.path("fct_daily_market_summary"))
+    wh.drop_staging()
     return wh.read(layout)
 
 

@@ -61,6 +61,7 @@ def upsert_blocks(spark: SparkSession, source_dir: str) -> DataFrame:
     stage_raw_tables(wh, src, BLOCKS)
     batch = fitting_blocks(wh.checkpoint(normalize.normalize_blocks(src.chain_responses)), src.coin_registry)
     merge_into(wh, BLOCKS, merge.latest_per_key(batch, BLOCK_KEY, ARRIVAL).select(*BLOCKS.columns), BLOCK_KEY)
+    wh.drop_staging()
     return wh.read(BLOCKS)
 
 
@@ -76,6 +77,7 @@ def upsert_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     winners = merge.latest_per_key(batch, TX_KEY, ARRIVAL).withColumn("id", F.lit(None).cast("bigint"))
     merge_into(wh, TRANSACTIONS, winners.select(*TRANSACTIONS.columns), TX_KEY, new_ids=new_ids)
+    wh.drop_staging()
     return wh.read(TRANSACTIONS)
 
 
@@ -89,6 +91,7 @@ def upsert_market(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     winners = merge.latest_per_key(batch, MARKET_KEY, [F.col("batch_seq")]).select(*MARKET.columns)
     merge_into(wh, MARKET, wh.checkpoint(winners), MARKET_KEY)
+    wh.drop_staging()
     return wh.read(MARKET)
 
 
@@ -116,6 +119,7 @@ def chain_daily_load(spark: SparkSession, source_dir: str) -> DataFrame:
     stage_raw_tables(wh, src, BLOCKS, TRANSACTIONS)
     result = chain_load(wh, src.chain_responses, src.coin_registry)
     record_chain_audit(wh, src.chain_responses, result)
+    wh.drop_staging()
     return wh.read(TRANSACTIONS)
 
 
@@ -131,6 +135,7 @@ def rebuild_raw_from_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = open_warehouse(spark, "rebuild-raw")
     result = chain_load(wh, src.chain_responses, src.coin_registry)
     record_chain_audit(wh, src.chain_responses, result)
+    wh.drop_staging()
     return wh.read(BLOCKS)
 
 
@@ -141,6 +146,7 @@ def market_daily_load(spark: SparkSession, source_dir: str) -> DataFrame:
     stage_raw_tables(wh, src, MARKET)
     counts = market_load(wh, src.market_responses, src.coin_registry)
     counts.write.mode("append").parquet(wh.path("market_load_counts"))
+    wh.drop_staging()
     return wh.read(MARKET)
 
 
@@ -168,6 +174,7 @@ def dump_file_load(spark: SparkSession, source_dir: str) -> DataFrame:
     stage_raw_tables(wh, src, BLOCKS, TRANSACTIONS)
     files = dump_load(wh, dump_rows(spark, src), src.coin_registry)
     files.write.mode("append").parquet(wh.path("dump_files"))
+    wh.drop_staging()
     return wh.read(TRANSACTIONS)
 
 

@@ -24,6 +24,8 @@ from chainmart.runtime import path_join
 
 # Target rows per output file within one day partition.
 ROWS_PER_FILE = 1_000_000
+# Sub-folder of a warehouse holding this run's intermediate (staging) tables.
+STAGING = "_staging"
 
 
 @dataclass(frozen=True)
@@ -155,6 +157,18 @@ class Warehouse:
         same job that computes them. Staging tables live in this run's folder on the
         shared checkpoint storage, so they survive the loss of any executor.
         """
-        path = path_join(self.root, "_staging", uuid.uuid4().hex)
+        path = path_join(self.root, STAGING, uuid.uuid4().hex)
         df.write.mode("errorifexists").parquet(path)
+        self._staged = True
         return self.spark.read.parquet(path)
+
+    def drop_staging(self) -> None:
+        """Remove the staging tables this warehouse wrote in this run.
+
+        Call it only once nothing still reads them (results read from the stored tables).
+        """
+        if not getattr(self, "_staged", False):
+            return
+        jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(path_join(self.root, STAGING))
+        jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
+        self._staged = False
