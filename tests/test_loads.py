@@ -1,5 +1,4 @@
 import datetime as dt
-import os
 from collections import Counter
 from decimal import Decimal
 
@@ -13,7 +12,6 @@ from chainmart import schemas
 from chainmart.operators import merge
 from chainmart.operators.loads import BLOCK_KEY, BLOCKS, TRANSACTIONS, chain_load, merge_into
 from chainmart.plans import loads
-from chainmart.runtime import local_path
 
 
 def table(path):
@@ -58,11 +56,6 @@ def _block(block_id, time_utc, hash_="h", fee="1.00"):
             Decimal("0.10000000"), Decimal(fee), Decimal("1.000"), 1024, None)
 
 
-def day_folders(wh, layout):
-    root = local_path(wh.path(layout.name))
-    return {d for d in os.listdir(root) if d.startswith(layout.day_column + "=")}
-
-
 def rows_under(wh, layout, day):
     return wh.spark.read.parquet(wh.path(f"{layout.name}/{layout.day_column}={day}")).count()
 
