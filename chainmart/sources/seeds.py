@@ -7,6 +7,7 @@ every executor.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +19,11 @@ def bounded(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
 
     The count reads only as many rows as the bound allows, so the check stays cheap even
-    when the input is unexpectedly large.
+    when the input is unexpectedly large. ``df`` is persisted first, so the join that follows
+    reuses what the check computed instead of deriving it again (blocks lost with an executor
+    are recomputed from lineage).
     """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
