@@ -152,3 +152,26 @@ def test_chain_load_is_idempotent(spark, sf001):
     keys = Counter((r[1], r[2]) for r in once)
     landed = brute.normalize_transactions(table(f"{sf001}/chain_responses.parquet"))
     assert any(keys[(t["coin_symbol"], t["transaction_hash"])] == 1 for t in landed)
+
+
+def test_merge_rewrites_only_touched_days(spark):
+    import os
+
+    from chainmart.runtime import local_path
+
+    wh = loads.open_warehouse(spark, "test-touched")
+    days = [dt.datetime(2024, 1, d, 12) for d in (1, 2, 3, 4)]
+    wh.overwrite(BLOCKS, spark.createDataFrame([_block(i, t) for i, t in enumerate(days, start=1)], schemas.CHAIN_BLOCKS))
+    root = local_path(wh.path(BLOCKS.name))
+
+    def files():
+        return {d: sorted(os.listdir(os.path.join(root, d))) for d in os.listdir(root) if d.startswith("block_date=")}
+
+    before = files()
+    # Block 2 moves from Jan 2 to Jan 3: only those two days may be rewritten.
+    merge_into(wh, BLOCKS, spark.createDataFrame([_block(2, days[2], fee="8.00")], schemas.CHAIN_BLOCKS), BLOCK_KEY)
+    after = files()
+    assert after["block_date=2024-01-01"] == before["block_date=2024-01-01"]
+    assert after["block_date=2024-01-04"] == before["block_date=2024-01-04"]
+    assert after["block_date=2024-01-03"] != before["block_date=2024-01-03"]
+    assert rows_under(wh, BLOCKS, "2024-01-02") == 0 and rows_under(wh, BLOCKS, "2024-01-03") == 2
