@@ -2,8 +2,8 @@
 
 The kernel counts the letter triples that two strings share, also with other characters in between;
 each character that a triple spans lowers its weight. So ``idxiot`` or ``i-d-i-o-t`` still resembles
-``idiot``. Landmark words span the feature space. A trained machine is a sum over triples, so a text
-is scored at every place with a few table reads, and its most toxic place decides.
+``idiot``. Landmark words span the feature space. The trained machine is a sum over triples, so every
+word of a text is scored with a few table reads. A text's score follows from its most toxic words.
 """
 
 from __future__ import annotations
@@ -19,181 +19,203 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainmart.llm.texts import chunks
+from chainmart.llm.texts import chunks, mixed
 
 #: Labelled texts that are learned from at most, drawn at random from all of them.
-SAMPLE_TEXTS = 4000
-LANDMARKS = 160
+SAMPLE_TEXTS = 5000
+LANDMARKS = 400
 DECAY = 0.7
-#: Characters that a triple may span, and starts of triples that count together as one place.
-SPAN, STARTS = 6, 10
-PLACE = SPAN + STARTS
-#: Times that the machine is trained, each time with new counter-examples.
-ROUNDS = 5
+#: Characters that a triple may span.
+SPAN = 5
+#: Different words of a text that count, from the most toxic down.
+TOP_WORDS = 3
 LETTERS = 28
+BLOCK = 1 << 15
 WORD = re.compile(r"[^\W\d_]+")
 
-#: Latin-1 letters without their accents: position in the alphabet, 27 for other letters, 0 for the rest.
-CODES = np.zeros(0x110000, np.uint8)
-CODES[0xAA:] = 27
-CODES[[0xAB, 0xAC, 0xAD, 0xAE, 0xAF, *range(0xB0, 0xB5), *range(0xB6, 0xBA), *range(0xBB, 0xC0), 0xD7, 0xF7]] = 0
-CODES[0x2000:0x2070] = 0
-for _plain, _accented in {"a": "àáâãäå", "c": "ç", "e": "èéêë", "i": "ìíîï", "n": "ñ", "o": "òóôõöø", "u": "ùúûü", "y": "ýÿ"}.items():
-    for _c in _plain + _accented:
-        CODES[[ord(_c), ord(_c.upper())]] = ord(_plain) - 96
-for _i in range(26):
-    CODES[[97 + _i, 65 + _i]] = _i + 1
+
+def _alphabet() -> np.ndarray:
+    """Latin letters without their accents as 1 to 26, other letters as 27, all else as 0."""
+    codes = np.zeros(0x110000, np.uint8)
+    codes[[i for i in range(128, 0x3000) if chr(i).isalpha()]] = 27
+    codes[0x3000:] = 27
+    for plain, accented in {"a": "àáâãäå", "c": "ç", "e": "èéêë", "i": "ìíîï", "n": "ñ", "o": "òóôõöø", "u": "ùúûü", "y": "ýÿ"}.items():
+        codes[[ord(x) for c in accented for x in (c, c.upper()) if len(x) == 1]] = ord(plain) - 96
+    for first in (65, 97):
+        codes[first : first + 26] = np.arange(1, 27)
+    return codes
+
+
+CODES = _alphabet()
 
 
 def letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Letter codes of all texts and the n + 1 bounds; signs around single letters are left out.
+    """Letter codes of all texts, and the n + 1 bounds; each text ends with zeros.
 
-    ``i d i o t`` thus reads as ``idiot``, while words of more letters stay apart. Each text ends with
-    zeros, so that nothing spans two texts.
+    Left out are a single sign between two letters, unless it is a space, and whatever stands between
+    two single letters: ``id-iot`` and ``i d i o t`` read as ``idiot``.
     """
-    joined = ("\n" * PLACE).join([*texts, ""])
-    codes = CODES[np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)]
-    letter = np.concatenate([[False, False], codes > 0, [False, False]])
-    single = letter[2:-2] & ~letter[1:-3] & ~letter[3:-1]
-    beside = np.zeros(len(codes), bool)
-    beside[1:] |= single[:-1]
-    beside[:-1] |= single[1:]
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + PLACE
-    ends = np.cumsum(sizes)
-    keep = (codes > 0) | ~beside
-    keep[ends - 1] = True
-    bounds = np.concatenate([[0], np.cumsum(keep)])[np.concatenate([[0], ends])]
-    return codes[keep], bounds
+    joined = ("\n" * SPAN).join([*texts, ""])
+    points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
+    codes = CODES[points]
+    letter = np.concatenate([[False], codes > 0, [False]])
+    single = letter[1:-1] & ~letter[:-2] & ~letter[2:]
+    keep = np.ones(len(codes), bool)
+    sign = (codes[1:-1] == 0) & (points[1:-1] > 32)
+    keep[1:-1] = (codes[1:-1] > 0) | ~(single[:-2] & single[2:] | sign & letter[1:-3] & letter[3:-1])
+    ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + SPAN)
+    return codes[keep], np.concatenate([[0], np.cumsum(keep)])[np.concatenate([[0], ends])]
 
 
 def triples(codes: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
-    """For each shape of a triple, the triple's number at every place, and its weight."""
+    """For each shape of a triple, the triple's number at every place, and its weight.
+
+    The number is 0 where the triple would leave its word.
+    """
     size = len(codes)
-    full = np.append(codes, np.zeros(SPAN, np.uint8)).astype(np.int32)
-    for second, third in combinations(range(1, SPAN), 2):
-        yield (full[:size] * LETTERS + full[second : second + size]) * LETTERS + full[third : third + size], DECAY ** (third + 1)
+    last = np.append(codes, np.zeros(SPAN, np.uint8)).astype(np.int32)
+    middle, first = last * LETTERS, last[:size] * LETTERS**2
+    within = (last[:size] > 0) & (last[1 : 1 + size] > 0)
+    for third in range(2, SPAN):
+        within = within & (last[third : third + size] > 0)
+        for second in range(1, third):
+            yield (first + middle[second : second + size] + last[third : third + size]) * within, DECAY ** (third + 1)
+
+
+#: Length of the feature vector of a word without repeated triples, by its number of letters.
+NORMS = np.sqrt([sum(max(0, max(3, n) - third) * DECAY ** (2 * third + 2) for _, third in combinations(range(1, SPAN), 2)) for n in range(15)])
 
 
 def features(words: list[str]) -> np.ndarray:
-    """Weights of all triples in each word, scaled to length 1."""
+    """Weights of all triples in each word, over the length that such a word's vector has."""
     found = np.zeros((len(words), LETTERS**3), np.float32)
     for row, word in enumerate(words):
         for number, weight in triples(CODES[[ord(c) for c in word]]):
-            np.add.at(found[row], number[(number % LETTERS > 0) & (number // LETTERS % LETTERS > 0)], weight)
-    return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
-
-
-def _joined(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    codes, bounds = letters(texts)
-    return codes, bounds[:-1]
-
+            np.add.at(found[row], number[number > 0], weight)
+        found[row] /= NORMS[min(len(word), len(NORMS) - 1)]
+    return found
 
-def _kernel(landmarks: np.ndarray, codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The kernel of each landmark with the place that begins at each start."""
-    total = np.zeros((len(starts), len(landmarks)), np.float32)
-    at = np.minimum(np.asarray(starts)[:, None] + np.arange(STARTS), len(codes) - 1)
-    for number, weight in triples(codes):
-        total += landmarks[:, number[at]].sum(axis=2).T * np.float32(weight)
-    return total
 
+def support_vector_machine(rows: np.ndarray, positive: np.ndarray, margin: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
+    """Weights and, last, offset that minimise the squared hinge loss below each row's ``margin``.
 
-def support_vector_machine(rows: np.ndarray, positive: np.ndarray, penalty: float = 1e-2) -> np.ndarray:
-    """Weights and, last, offset that minimise the squared hinge loss, both classes weighing alike."""
+    Both classes weigh alike.
+    """
     x = np.hstack([rows, np.ones((len(rows), 1))])
     y = np.where(positive, 1.0, -1.0)
     share = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum()))
     weights = np.zeros(x.shape[1])
-    for _ in range(30):
-        inside = y * (x @ weights) < 1
+    for _ in range(20):
+        inside = y * (x @ weights) < margin
         scaled = x[inside] * share[inside, None]
-        new = np.linalg.solve(scaled.T @ x[inside] + penalty * np.eye(x.shape[1]) / 10, scaled.T @ y[inside])
-        if np.allclose(new, weights, atol=1e-8):
+        new = np.linalg.solve(scaled.T @ x[inside] + penalty * np.eye(x.shape[1]), scaled.T @ (y * margin)[inside])
+        if np.allclose(new, weights, atol=1e-6):
             break
         weights = new
     return weights
 
 
+def logistic_regression(rows: np.ndarray, positive: np.ndarray) -> np.ndarray:
+    """Weights and, last, offset of the log-odds, by Newton steps."""
+    x = np.hstack([rows, np.ones((len(rows), 1))])
+    line = np.zeros(x.shape[1])
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-np.clip(x @ line, -30, 30)))
+        line += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(len(line)), x.T @ (positive - p) - 0.1 * line)
+    return line
+
+
 @dataclass
 class Machine:
-    """Weight of each triple, and the line that turns a text's highest place into log-odds."""
+    """Weight of each triple, a word's offset, and the log-odds of a text by its most toxic words."""
 
     weights: np.ndarray
-    slope: float
     offset: float
-
-    def places(self, codes: np.ndarray) -> np.ndarray:
-        """The score of the triples that start in the ``STARTS`` characters from each place on."""
-        values = np.zeros(len(codes) + STARTS, np.float32)
-        for number, weight in triples(codes):
-            values[: len(codes)] += self.weights[number] * np.float32(weight)
-        sums = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
-        return sums[STARTS:-1] - sums[: len(codes)]
+    line: np.ndarray
 
     def heights(self, texts: list[str]) -> np.ndarray:
-        """The score of the most toxic place of each text."""
+        """The scores of the ``TOP_WORDS`` most toxic different words of each text, at least 0."""
         codes, bounds = letters(texts)
-        return np.maximum.reduceat(self.places(codes), bounds[:-1]) if len(texts) else np.zeros(0)
+        values = np.zeros(len(codes), np.float32)
+        for start in range(0, len(codes), BLOCK):  # blocks that stay in the processor's cache
+            block = codes[start : start + BLOCK + SPAN]
+            part = values[start : start + BLOCK]
+            for number, weight in triples(block):
+                part += self.weights.take(number[: len(part)]) * np.float32(weight)
+        sums = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], codes > 0, [False]])))
+        starts, ends = edges[::2], edges[1::2]
+        scores = (sums[ends] - sums[starts]) / NORMS[np.minimum(ends - starts, len(NORMS) - 1)] + self.offset
+        high = np.flatnonzero(scores > 0)
+        text = np.searchsorted(bounds, starts[high], "right") - 1
+        marks = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(codes.astype(np.uint64) + np.uint64(1)))])
+        word = marks[ends[high]] - marks[starts[high]]
+        order = np.lexsort((-scores[high], word, text))
+        text, word, score = text[order], word[order], scores[high][order]
+        new = np.ones(len(text), bool)
+        new[1:] = (text[1:] != text[:-1]) | (word[1:] != word[:-1])
+        text, score = text[new], score[new]
+        order = np.lexsort((-score, text))
+        text, score = text[order], score[order]
+        rank = np.arange(len(text)) - np.searchsorted(text, text)
+        found = np.zeros((len(texts), TOP_WORDS))
+        found[text[rank < TOP_WORDS], rank[rank < TOP_WORDS]] = score[rank < TOP_WORDS]
+        return found
+
+    def evidence(self, texts: list[str]) -> np.ndarray:
+        """The heights, also squared: one sure insult can do for several."""
+        above = self.heights(texts)
+        return np.hstack([above, above**2])
 
     def scores(self, texts: list[str]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.slope * self.heights(texts) + self.offset, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.evidence(texts) @ self.line[:-1] + self.line[-1], -30, 30)))
 
     @classmethod
     def learn(cls, texts: list[str], toxic: np.ndarray) -> Machine:
-        """Learn cue words from the labelled texts, then the machine, then its certainty."""
+        """Learn cue words from the labelled texts, then the machine, then how a text's words decide."""
+        blank = np.zeros(LETTERS**3, np.float32)
         if not toxic.any() or toxic.all():
-            return cls(np.zeros(LETTERS**3, np.float32), 0.0, 10.0 if len(texts) and toxic.all() else -10.0)
+            return cls(blank, -1.0, np.append(np.zeros(2 * TOP_WORDS), 10.0 if len(texts) and toxic.all() else -10.0))
         counts = [Counter(), Counter()]
         for text, label in zip(texts, toxic):
-            counts[int(label)].update({w for w in WORD.findall(text.lower()) if 3 <= len(w) <= PLACE})
+            counts[int(label)].update({w for w in WORD.findall(text.lower()) if 3 <= len(w) < len(NORMS)})
         n = [int((~toxic).sum()), int(toxic.sum())]
-        share = {w: ((c + 0.1) / n[1]) / ((counts[0][w] + 1) / n[0]) for w, c in counts[1].items() if c >= max(3, n[1] // 50)}
+        share = {w: (c / n[1]) / ((counts[0][w] + 1) / n[0]) for w, c in counts[1].items() if c >= max(3, n[1] // 60)}
         cues = sorted((w for w in share if share[w] >= 8), key=lambda w: (-counts[1][w], w))[: LANDMARKS // 2]
-        cues = cues or sorted(share or counts[1], key=lambda w: (-share.get(w, 0), w))[:10]
-        clean = [w for w, _ in counts[0].most_common(2000) if w not in set(cues)]
-        landmarks = features(cues + clean[: LANDMARKS - len(cues)])
+        cues = cues or sorted(counts[1], key=lambda w: (-share.get(w, 0), w))[:10]
+        vocabulary = [w for w, _ in sorted(counts[0].items(), key=lambda x: (-x[1], x[0])) if w not in set(cues)][:60_000]
+        # Common words of clean texts, and those that most resemble a cue, are the counter-examples.
+        alike = cls(features(cues).sum(axis=0), 0.0, np.zeros(2 * TOP_WORDS + 1)).heights(vocabulary)[:, 0]
+        clean = list(dict.fromkeys(vocabulary[:1000] + [vocabulary[i] for i in np.argsort(-alike)[:1000]]))
+        landmarks = features(cues + clean[:: max(1, len(clean) // (LANDMARKS - len(cues)))])
         values, vectors = np.linalg.eigh(landmarks @ landmarks.T)
-        scale = vectors / np.sqrt(np.maximum(values, 1e-3))
-        # Cue words stand alone, in running text, and with a character put in.
-        rng = np.random.default_rng(3)
-        follow = [" ".join(rng.choice(clean or [""], 3)) for _ in range(8)]
-        spoilt = [f"{w[:i]}{x}{w[i:]}" for w in cues for i, x in zip(rng.integers(1, len(w), 4).tolist(), "x-e ")]
-        rows = [_kernel(landmarks, *_joined([w, *(f"{w} {f}" for f in follow)])) for w in cues] + [_kernel(landmarks, *_joined(spoilt))]
-        positive = sum(map(len, rows))
-        codes, bounds = letters([t for t, label in zip(texts, toxic) if not label])
-        starts = rng.integers(0, bounds[-1], 2000)
-        for _ in range(ROUNDS):
-            # The places of clean texts that look most toxic so far become counter-examples.
-            rows.append(_kernel(landmarks, codes, starts))
-            known = np.concatenate(rows) @ scale
-            trained = support_vector_machine(known, np.arange(len(known)) < positive)
-            machine = cls((landmarks.T @ (scale @ trained[:-1])).astype(np.float32), 1.0, 0.0)
-            places = machine.places(codes)
-            tops = np.array([a + int(places[a:b].argmax()) for a, b in zip(bounds, bounds[1:])])
-            starts = tops[np.argsort(-places[tops])[:1000]]
-        heights = machine.heights(texts)
-        spread = heights.std() or 1.0
-        line = np.zeros(2)
-        x = np.stack([(heights - heights.mean()) / spread, np.ones(len(heights))], 1)
-        for _ in range(50):  # logistic regression by Newton steps
-            p = 1 / (1 + np.exp(-np.clip(x @ line, -30, 30)))
-            line += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2), x.T @ (toxic - p) - 1e-2 * line)
-        return cls(machine.weights, float(line[0] / spread), float(line[1] - line[0] * heights.mean() / spread))
+        scale = vectors / np.sqrt(np.maximum(values, 1e-2))
+        rows = np.concatenate([features(part) @ landmarks.T for part in (cues, clean[:1000], clean[1000:])]) @ scale
+        # The surer a word's evidence, the more a cue has to stand out.
+        margin = np.ones(len(rows))
+        margin[: len(cues)] = [np.log(max(3, share.get(w, 3))) / 3 for w in cues]
+        trained = support_vector_machine(rows, np.arange(len(rows)) < len(cues), margin)
+        machine = cls((landmarks.T @ (scale @ trained[:-1])).astype(np.float32), float(trained[-1]), np.zeros(2 * TOP_WORDS + 1))
+        machine.line = logistic_regression(machine.evidence(texts), toxic)
+        return machine
 
 
 def learn_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic") -> Machine:
     """Learn from a bounded random sample of ``labelled``; rows without text or label teach nothing."""
     rows = labelled.filter(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
-    # The rows with the smallest hashes: a random sample that does not depend on how they are stored.
-    sample = rows.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"))
-    share = min(1.0, 1.2 * SAMPLE_TEXTS / max(1, rows.count()))
-    sample = sample.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20))).limit(2 * SAMPLE_TEXTS).toArrow()
+    share = min(1.0, SAMPLE_TEXTS / max(1, rows.count()))
+    # Rows are drawn by a hash of their text, so the sample does not depend on how they are stored.
+    drawn = rows.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic")).filter(
+        F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20))
+    )
+    sample = drawn.limit(2 * SAMPLE_TEXTS).toArrow().sort_by("text")
     return Machine.learn(sample["text"].to_pylist(), sample["toxic"].to_numpy() == 1)
 
 
 def score_toxicity(docs: DataFrame, machine: Machine, text_col: str = "text") -> DataFrame:
     """``docs`` with ``toxicity`` (0 to 1) from the whole text in place of the text.
 
-    Null and empty texts are scored as texts without any toxic place. Equal texts get equal scores.
+    Null and empty texts are scored as texts without any toxic word. Equal texts get equal scores.
     """
     known = docs.sparkSession.sparkContext.broadcast(machine)
     columns = [c for c in docs.columns if c not in (text_col, "toxicity")]
