@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainmart.llm import decontamination, embedding_dedup, language_id, line_dedup, packing, sharding, simhash_dedup, toxicity
+from chainmart.llm import decontamination, embedding_dedup, language_id, language_model, line_dedup, packing, personal_data
+from chainmart.llm import sharding, simhash_dedup, toxicity
 from chainmart.runtime import new_run_folder
 from chainmart.sources.tables import table_path
 
@@ -77,3 +78,25 @@ def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     return found.select(
         "doc_id", (_remainder(5) == 0).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log probability of each document under the language model; a seventh of the documents is held out from learning."""
+    docs = _table(spark, source_dir, "documents")
+    found = language_model.score_texts(docs, _remainder(7) != 2)
+    return found.select("doc_id", (_remainder(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "code_length")
+
+
+def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in each document: counts, a digest of what the fixed formats find, and all spans."""
+    found = personal_data.find_personal_data(_table(spark, source_dir, "documents"))
+    names = F.array(*map(F.lit, personal_data.KINDS))
+    fixed = F.filter("spans", lambda s: s["kind"] < 4)
+
+    def listed(spans: F.Column) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+    counts = {f"n_{kind}": F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long") for i, kind in enumerate(personal_data.KINDS[:4])}
+    return found.select(
+        "doc_id", *(c.alias(name) for name, c in counts.items()), F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+    )

@@ -50,16 +50,15 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id`` and ``bits`` (the fingerprint as a signed long) of every row of ``docs``."""
+    """``doc_id``, ``text_hash`` and ``bits`` (the fingerprint as a signed long) of every row of ``docs``."""
 
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mark(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            found = np.array([fingerprint(t.as_py(), shingle_words) for t in batch[1]], np.uint64).view(np.int64)
-            yield pa.RecordBatch.from_arrays([batch[0], pa.array(found)], ["doc_id", "bits"])
+            found = np.array([fingerprint(t.as_py(), shingle_words) for t in batch[2]], np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch[0], batch[1], pa.array(found)], ["doc_id", "text_hash", "bits"])
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(
-        batches, "doc_id long, bits long"
-    )
+    named = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    return named.mapInArrow(mark, "doc_id long, text_hash long, bits long")
 
 
 def near_fingerprints(distinct: DataFrame, distance: int) -> DataFrame:
@@ -89,7 +88,7 @@ def near_duplicates(
 ) -> DataFrame:
     """Group documents whose fingerprints differ in at most ``distance`` bits, directly or by steps.
 
-    Returns ``doc_id``, ``bits`` and ``component_id``, the smallest doc_id reachable. Texts without
+    Returns ``doc_id``, ``text_hash``, ``bits`` and ``component_id``, the smallest doc_id reachable. Texts without
     words, nulls included, have fingerprint zero and are linked like any other. A null doc_id is kept
     and is never a component's id unless the group has no other. Repeated rows stay repeated.
     """
@@ -99,4 +98,15 @@ def near_duplicates(
     grouped = distinct.join(linked, "bits", "left").withColumn("component", F.coalesce("component", "bits"))
     lowest = stage(grouped.groupBy("component").agg(F.min("first").alias("component_id")), "lowest")
     classes = stage(grouped.join(lowest, "component").select("bits", "component_id"), "classes")
-    return marked.join(classes, "bits").select("doc_id", "bits", "component_id")
+    return marked.join(classes, "bits").select("doc_id", "text_hash", "bits", "component_id")
+
+
+def one_of_each(docs: DataFrame, shingle_words: int = 3, distance: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` with the smallest id of their near-duplicate group, once each.
+
+    Of rows without an id whose group has no other, one of each text stays.
+    """
+    found = near_duplicates(docs, shingle_words, distance, id_col, text_col)
+    kept = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.struct("doc_id", "text_hash").alias("_kept_row")).distinct()
+    rows = docs.withColumn("_kept_row", F.struct(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash")))
+    return rows.join(kept, "_kept_row").dropDuplicates(["_kept_row"]).select(docs.columns)
