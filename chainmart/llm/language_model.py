@@ -22,9 +22,9 @@ from chainmart.llm.tables import stage
 from chainmart.llm.texts import LOWER, chunks, word_hashes, words
 
 #: Bytes of the longest context.
-DEPTH = 6
+DEPTH = 5
 #: Pairs of context and next byte that the tree holds at most, over all lengths.
-TREE_PAIRS = 1_500_000
+TREE_PAIRS = 1_000_000
 #: Words whose counts every task holds; rarer ones are looked up by a join.
 FREQUENT_WORDS = 1_000_000
 #: Different keys that a task counts before it passes them on.
@@ -74,17 +74,18 @@ class ContextTree:
         tree = cls([], [], np.zeros(0, np.uint64), np.zeros(0))
         counted = []
         for codes, counts in levels:
-            found: dict[str, list[np.ndarray]] = {"node": [], "one": [], "count": []}
-            symbol = codes & np.uint64(255)
-            for bit in range(8):
-                prefix = (np.uint64(1) << np.uint64(bit)) | (symbol >> np.uint64(8 - bit))
-                found["node"].append((codes >> np.uint64(8) << np.uint64(8)) | prefix)
-                found["one"].append((symbol >> np.uint64(7 - bit)) & np.uint64(1))
-                found["count"].append(counts)
-            node, place = np.unique(np.concatenate(found["node"]), return_inverse=True)
-            count, one = np.concatenate(found["count"]), np.concatenate(found["one"]).astype(float)
-            ones = np.bincount(place, count * one, len(node))
-            counted.append((node, np.bincount(place, count, len(node)) - ones, ones))
+            order = np.argsort(codes)
+            codes, counts = codes[order], counts[order].astype(float)
+            parts = []
+            for bit in range(8):  # grams that agree up to this bit stand together
+                upper = codes >> np.uint64(8 - bit)
+                first = np.flatnonzero(np.concatenate([[True], upper[1:] != upper[:-1]]))
+                node = codes[first] >> np.uint64(8) << np.uint64(8) | np.uint64(1 << bit) | (codes[first] & np.uint64(255)) >> np.uint64(8 - bit)
+                ones = np.add.reduceat(counts * (codes >> np.uint64(7 - bit) & np.uint64(1)), first)
+                parts.append((node, np.add.reduceat(counts, first) - ones, ones))
+            node, zeros, ones = map(np.concatenate, zip(*parts))
+            order = np.argsort(node)
+            counted.append((node[order], zeros[order], ones[order]))
         # From the longest contexts up: the evidence of a node, alone and split by the byte before.
         weighted = below = None
         stays = [np.zeros(0)] * len(counted)
