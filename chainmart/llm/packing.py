@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainmart.llm.tables import stage
+from chainmart.llm.tables import any_repeated, stage
 from chainmart.llm.texts import chunks, words
 
 CAPACITY = 2048
@@ -134,11 +134,11 @@ def pack_documents(
         .groupBy("pack").applyInPandas(fill, "bin_id long, position long, id long, text_hash long, piece long, start long, length long, n_words long"),
         "packed",
     )
-    # Equal rows share an id and text: each of their pieces takes the text once.
-    texts = docs.select(row.alias("_row"), text.alias("text")).select("_row.id", F.col("_row.text").alias("text_hash"), "text")
-    texts = texts.dropDuplicates(["id", "text_hash"])
-    found = packed.join(texts, packed["id"].eqNullSafe(texts["id"]) & (packed["text_hash"] == texts["text_hash"]))
+    texts = docs.select(row.alias("_row"), text.alias("text"))
+    if any_repeated(pieces, "_row", "piece"):  # equal rows share an id and text: each piece takes the text once
+        texts = texts.dropDuplicates(["_row"])
+    found = packed.withColumn("_row", F.struct("id", F.col("text_hash").alias("text"))).join(texts, "_row")
     return found.select(
-        "bin_id", "position", packed["id"].alias("doc_id"), "piece", "start", "n_words",
+        "bin_id", "position", F.col("id").alias("doc_id"), "piece", "start", "n_words",
         F.substring("text", F.col("start").cast("int") + 1, F.col("length").cast("int")).alias("text"),
     )

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainmart.llm.components import components
-from chainmart.llm.tables import in_blocks, lowest_reachable, runs, stage
+from chainmart.llm.tables import any_repeated, in_blocks, lowest_reachable, runs, stage
 
 FINGERPRINT_BITS = 64
 #: Shingles whose bits are counted at once.
@@ -107,6 +107,9 @@ def one_of_each(docs: DataFrame, shingle_words: int = 3, distance: int = 3, id_c
     Of rows without an id whose group has no other, one of each text stays.
     """
     found = near_duplicates(docs, shingle_words, distance, id_col, text_col)
-    kept = found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.struct("doc_id", "text_hash").alias("_kept_row")).distinct()
+    kept = stage(found.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.struct("doc_id", "text_hash").alias("_kept_row")), "kept_rows")
     rows = docs.withColumn("_kept_row", F.struct(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash")))
-    return rows.join(kept, "_kept_row").dropDuplicates(["_kept_row"]).select(docs.columns)
+    rows = rows.join(kept, "_kept_row", "left_semi")
+    if any_repeated(kept, "_kept_row"):
+        rows = rows.dropDuplicates(["_kept_row"])
+    return rows.select(docs.columns)

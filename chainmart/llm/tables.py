@@ -25,6 +25,11 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def any_repeated(rows: DataFrame, *keys: str) -> bool:
+    """True if two rows are equal in ``keys``. Where none are, texts need no shuffle to single them out."""
+    return not rows.groupBy(*keys).count().filter("count > 1").isEmpty()
+
+
 def in_blocks(rows: DataFrame, group: list[str], row_id: str) -> DataFrame:
     """Deal the rows of each group into units that hold every pair of the group's rows.
 
