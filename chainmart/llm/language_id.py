@@ -24,8 +24,8 @@ SAMPLE_CHARACTERS = 24_000
 SAMPLE_TEXTS = 200
 #: Texts are parsed in pieces of this many characters, thousands of pieces abreast.
 PIECE = 512
-#: Symbols of a parse: 0 is any letter that no sample has, 1 stands after the end of a piece.
-UNSEEN, END = 0, 1
+#: The symbol of any letter that no sample has.
+UNSEEN = 0
 
 NO_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -79,24 +79,24 @@ class Parser:
     def learn(cls, samples: dict[str, list[str]]) -> Parser:
         alphabet, known = np.zeros(0x110000, np.uint8), {}
         for character in sorted({c for texts in samples.values() for t in texts for c in t})[:250]:
-            known[character] = alphabet[ord(character)] = len(known) + 2
-        width, tables, starts, bits, at = len(known) + 2, [], [], [], 0
+            known[character] = alphabet[ord(character)] = len(known) + 1
+        width, tables, starts, bits, at = len(known) + 1, [], [], [], 0
         for texts in samples.values():
             codes = [known.get(c, UNSEEN) for t in texts for c in f"{t} "]
             # A letter outside the alphabet never matches: it parts the sample, as in the texts.
             steps = suffix_automaton(codes)
-            table = np.full((len(steps), width), -1, np.int64)
+            lost = len(steps)  # the state after a letter that the sample lacks: the next letter starts a phrase
+            table = np.full((lost + 1, width), -1, np.int64)
             for state, moves in enumerate(steps):
                 for symbol, target in moves.items():
                     table[state, symbol] = 2 * target
             table[:, UNSEEN] = -1
-            start = np.where(table[0] >= 0, table[0], 0) + 1
+            start = np.where(table[0] >= 0, table[0], 2 * lost) + 1
             table = np.where(table >= 0, table, start) + 2 * at
-            table[:, END] = 2 * (np.arange(len(steps)) + at)
             tables.append(table.astype(np.int32))
             starts.append(at)
             bits.append(np.log2(max(2, len(codes))))
-            at += len(steps)
+            at += lost + 1
         return cls(list(samples), alphabet, width, np.concatenate(tables).ravel() if tables else np.zeros(0, np.int32), np.array(starts, np.int32), np.array(bits))
 
     def code_lengths(self, texts: list[str]) -> np.ndarray:
