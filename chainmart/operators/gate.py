@@ -15,17 +15,19 @@ the small set of missing references is joined back - broadcast when its size all
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainmart.operators import quality
+from chainmart.operators.merge import latest_per_key
 from chainmart.sources.seeds import bounded
 
 # Bounds below which a lookup side is broadcast instead of shuffled.
 UNIT_BROADCAST_ROWS = 1_000_000
 MISSING_REF_BROADCAST_ROWS = 1_000_000
+HASH_REASON = "hash held under another block key"
 
 
 def with_registry_flag(rows: DataFrame, coin_registry: DataFrame) -> DataFrame:
@@ -61,10 +63,43 @@ def flag_blocks(blocks: DataFrame, stored_blocks: DataFrame, coin_registry: Data
         "reason",
         F.when(~F.col("_known_coin"), "unknown coin")
         .when(~F.col("fits"), "does not fit the block table")
-        .when(F.col("hash_conflict"), "hash held under another block key"),
+        .when(F.col("hash_conflict"), HASH_REASON),
     ).drop("_known_coin")
 
 
+def settle_hash_conflicts(flagged: DataFrame, stored_blocks: DataFrame, key: Sequence[str], arrival: Sequence[str],
+                          materialize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``flagged`` with ``hash_conflict`` as it stands after merging: true for rows that stay in conflict.
+
+    A row conflicts only if it would be stored and its hash would then stand under two keys; rows that
+    a later arrival replaces, stored or landed, do no harm. Refusing a unit can bring an earlier row
+    back, so this is repeated until no further unit is refused. Only keys that share a hash with another
+    key take part.
+    """
+    unit, key = ["coin_symbol", "request_date"], list(key)
+    unfit = flagged.where(~F.col("fits")).select(*unit).distinct()
+    landed = flagged.where("fits").join(unfit, unit, "left_anti").select(*key, "hash", "request_date", *arrival)
+    rows = landed.select(*key, "hash").unionByName(stored_blocks.select(*key, "hash"))
+    doubled = rows.dropna(subset=["hash"]).groupBy("hash").agg(F.count_distinct(F.struct(*key)).alias("n")).where("n > 1")
+    suspects = materialize(rows.join(doubled, "hash", "left_semi").select(*key).distinct())
+    landed = materialize(landed.join(suspects, key, "left_semi"))
+    stored = materialize(stored_blocks.select(*key, "hash").join(suspects, key, "left_semi"))
+    refused = materialize(landed.select(*unit, "block_id", "hash").limit(0))
+    while True:
+        winners = latest_per_key(landed.join(refused, unit, "left_anti"), key, arrival)
+        merged = stored.join(winners, key, "left_anti").select(*key, "hash").unionByName(winners.select(*key, "hash"))
+        doubled = merged.dropna(subset=["hash"]).groupBy("hash").agg(F.count_distinct(F.struct(*key)).alias("n")).where("n > 1")
+        more = materialize(winners.join(doubled, "hash", "left_semi").select(*unit, "block_id", "hash"))
+        if more.isEmpty():
+            break
+        refused = materialize(refused.unionByName(more))
+    held = refused.distinct().withColumn("_held", F.lit(True))
+    out = flagged.join(held, [*unit, "block_id", "hash"], "left").withColumn("hash_conflict", F.coalesce("_held", F.lit(False)))
+    return out.drop("_held").withColumn("bad", ~F.col("fits") | F.col("hash_conflict")).withColumn(
+        "reason", F.when(F.col("hash_conflict") | (F.col("reason") != HASH_REASON), F.coalesce("reason", F.lit(HASH_REASON)))
+    )
+
+
 def unit_decisions(flagged: DataFrame, endpoint: str) -> DataFrame:
     """One row per unit: rows, bad_rows, accepted."""
     return (

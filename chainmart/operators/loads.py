@@ -4,8 +4,7 @@ The order mirrors the daily job: block units are gated and upserted first, then
 units are gated against the blocks stored after that, then upserted. Refused units write
 nothing to the raw tables; their rows go to a quarantine table with the reason.
 
-Every step that reads a table it is about to rewrite works from a checkpoint, so the
-rewrite never reads files it is replacing.
+A rewrite never touches the files it reads: each write is a new version of the table.
 """
 
 from __future__ import annotations
@@ -35,16 +34,19 @@ TOUCHED_DAYS_BROADCAST_ROWS = 1_000_000
 
 def merge_into(wh: Warehouse, layout: TableLayout, winners: DataFrame, keys: Sequence[str],
                new_ids: DataFrame | None = None, id_col: str = "id") -> None:
-    """Upsert one winner row per key into a stored table, rewriting only touched partitions.
+    """Upsert one winner row per key into a table, rewriting only touched partitions.
 
-    With ``new_ids``, replaced keys keep their smallest stored id and new keys take theirs.
-    Everything derived from the stored table (``new_ids`` included) is consumed by the
-    checkpoint of the rewritten partitions, before any file is replaced.
+    With ``new_ids``, replaced keys keep their smallest stored id and new keys take theirs. An empty
+    batch writes nothing. A table that is not stored yet is written whole, once.
     """
     keys = list(keys)
+    winners = wh.checkpoint(winners)
+    if winners.isEmpty():
+        return
     target = wh.read_with_day(layout)
     batch_keys = winners.select(*keys)
-    hit = target.join(batch_keys, keys, "left_semi")
+    day = layout.day_column
+    hit = wh.checkpoint(target.join(batch_keys, keys, "left_semi").select(*keys, *([id_col] if new_ids is not None else []), *([day] if day else [])))
     if new_ids is not None:
         stored = hit.groupBy(*keys).agg(F.min(id_col).alias("_old_id"))
         winners = (
@@ -54,22 +56,17 @@ def merge_into(wh: Warehouse, layout: TableLayout, winners: DataFrame, keys: Seq
             .withColumn(id_col, F.coalesce("_old_id", "_new_id"))
         )
     winners = winners.select(*layout.columns)
-    if layout.day_column is None:
-        merged = target.join(batch_keys, keys, "left_anti").select(*layout.columns).unionByName(winners)
-        wh.overwrite(layout, wh.checkpoint(merged))
+    if day is None or not wh.is_stored(layout):
+        wh.overwrite(layout, target.join(batch_keys, keys, "left_anti").select(*layout.columns).unionByName(winners))
         return
-    day = layout.day_column
     # The touched days are partition names (at most one per calendar day), so the list is
     # small whatever the row count; as a literal filter it prunes partitions at planning.
     touched = sorted(
         r[0] for r in winners.select(F.to_date(layout.day_source).alias(day)).unionByName(hit.select(day)).distinct().collect()
         if r[0] is not None
     )
-    if not touched:
-        return
-    in_touched = target.where(F.col(day).isin(touched))
-    kept = in_touched.join(batch_keys, keys, "left_anti").select(*layout.columns)
-    wh.replace_partitions(layout, wh.checkpoint(kept.unionByName(winners)), touched)
+    kept = target.where(F.col(day).isin(touched)).join(batch_keys, keys, "left_anti").select(*layout.columns)
+    wh.replace_partitions(layout, kept.unionByName(winners), touched)
 
 
 @dataclass
@@ -85,6 +82,7 @@ def chain_load(wh: Warehouse, responses: DataFrame, coin_registry: DataFrame) ->
     blocks = wh.checkpoint(normalize.normalize_blocks(responses))
     stored_blocks = wh.read(BLOCKS)
     flagged_blocks = wh.checkpoint(gate.flag_blocks(blocks, stored_blocks, coin_registry))
+    flagged_blocks = gate.settle_hash_conflicts(flagged_blocks, stored_blocks, BLOCK_KEY, ARRIVAL, wh.checkpoint)
     block_units = wh.checkpoint(gate.unit_decisions(flagged_blocks, "blocks"))
     accepted_blocks = gate.accepted_rows(flagged_blocks, block_units)
     quarantine(wh, "chain_blocks", gate.refused_rows(flagged_blocks, block_units))

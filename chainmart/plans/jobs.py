@@ -119,8 +119,8 @@ def refresh_marts(wh: Warehouse, chain_transactions: DataFrame, market_rows: Dat
     merge_into(wh, layout, increment, FACT_KEY)
 
     market_fact = wh.read_named("fct_daily_market_summary")
-    new_market = wh.checkpoint(market_summary_increment(market_fact, market_rows, spine, coins_dim))
-    new_market.write.mode("append").parquet(wh.path("fct_daily_market_summary"))
+    new_market = market_summary_increment(market_fact, market_rows, spine, coins_dim)
+    wh.overwrite(mart_layout("fct_daily_market_summary", market_fact), market_fact.unionByName(new_market))
     wh.drop_staging()
     return wh.read(layout)
 

@@ -1,8 +1,8 @@
 """Runnable load jobs: keyed upserts and the daily chain, market and dump loads.
 
-Each job writes into a fresh warehouse folder under the shared checkpoint root: the raw
-tables it updates are first copied there from ``source_dir`` (the current raw tables), then
-loaded, and the job returns the resulting table as read back from storage.
+Each job writes into a fresh warehouse folder under the shared checkpoint root. It reads the current
+raw tables in place from ``source_dir``, writes the merged tables once, and returns the resulting table
+as read back from storage.
 """
 
 from __future__ import annotations
@@ -35,9 +35,9 @@ def open_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
 
 
 def stage_raw_tables(wh: Warehouse, src: Sources, *layouts: TableLayout) -> None:
-    """Copy the current raw tables into the warehouse layout (partitioned by day)."""
+    """Begin the warehouse's tables from the current raw tables, read in place."""
     for layout in layouts:
-        wh.overwrite(layout, src.table(layout.name))
+        wh.adopt(layout, src.table(layout.name))
 
 
 def fitting_blocks(blocks: DataFrame, coin_registry: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def upsert_market(spark: SparkSession, source_dir: str) -> DataFrame:
         "_known_coin"
     )
     winners = merge.latest_per_key(batch, MARKET_KEY, [F.col("batch_seq")]).select(*MARKET.columns)
-    merge_into(wh, MARKET, wh.checkpoint(winners), MARKET_KEY)
+    merge_into(wh, MARKET, winners, MARKET_KEY)
     wh.drop_staging()
     return wh.read(MARKET)
 

@@ -1,18 +1,17 @@
-"""Raw and mart tables as Parquet folders, with keyed rewrites of only the affected partitions.
+"""Raw and mart tables as Parquet folders, replaced a version at a time.
 
-Chain tables are partitioned by the day of their timestamp. An upsert rewrites just the
-partitions that gain or lose rows: the days of the incoming rows and the days the replaced
-rows lived on (a correction can move a row to another day). Partitions are replaced with
-Spark's dynamic partition overwrite; a partition whose every row moved away is overwritten
-with an empty file set, so a moved row lives under its new day only.
+Chain tables are partitioned by the day of their timestamp. Every write goes to a new version
+folder; a small state file, put in place last by a rename, says which version holds each day. A
+write that fails or is stopped leaves the table as it was, and a reader keeps the version it began
+with. An upsert writes only the days that gain or lose rows: those of the incoming rows and those the
+replaced rows lived on (a correction can move a row to another day).
 
-Plain Parquet has no transactions: a rewrite assumes a single writer per table, and the
-landing data stays replayable, so an interrupted load is repaired by running it again
-(every load is idempotent).
+A table has one writer at a time. Replaced versions stay until an operator removes them.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -22,8 +21,8 @@ from pyspark.sql import types as T
 
 from chainmart.runtime import path_join
 
-# Target rows per output file within one day partition.
-ROWS_PER_FILE = 1_000_000
+# Folder of a table's state files; the highest number is the present state.
+STATES = "_states"
 # Sub-folder of a warehouse holding this run's intermediate (staging) tables.
 STAGING = "_staging"
 
@@ -49,36 +48,72 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._adopted: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
         return path_join(self.root, name)
 
-    def exists(self, layout: TableLayout) -> bool:
-        jvm = self.spark._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(layout.name))
-        fs = hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        return bool(fs.exists(hadoop_path))
+    def _file_system(self, path: str):
+        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration()), hadoop_path
+
+    def _children(self, path: str) -> list[str]:
+        fs, hadoop_path = self._file_system(path)
+        return sorted(s.getPath().getName() for s in fs.listStatus(hadoop_path)) if fs.exists(hadoop_path) else []
+
+    def state(self, name: str) -> dict[str, str] | None:
+        """The version that holds each partition (one named "" if there are none); None if never written."""
+        states = [n for n in self._children(path_join(self.path(name), STATES)) if n.endswith(".json")]
+        if not states:
+            return None
+        return json.loads(self.spark.read.text(path_join(self.path(name), STATES, states[-1]), wholetext=True).first()[0])
+
+    def _put_state(self, name: str, state: dict[str, str]) -> None:
+        folder = path_join(self.path(name), STATES)
+        number = 1 + max([int(n[:-5]) for n in self._children(folder) if n.endswith(".json")], default=0)
+        fs, written = self._file_system(path_join(folder, f"{uuid.uuid4().hex}.tmp"))
+        stream = fs.create(written)
+        stream.write(bytearray(json.dumps(state).encode()))
+        stream.close()
+        if not fs.rename(written, self._file_system(path_join(folder, f"{number:012d}.json"))[1]):
+            raise OSError(f"another writer has changed table {name}")
+
+    def adopt(self, layout: TableLayout, rows: DataFrame) -> None:
+        """Begin the table from ``rows``, read in place, unless it is already stored.
+
+        The first write stores the whole table, merged rows included; nothing is copied before.
+        """
+        self._adopted[layout.name] = rows
+
+    def is_stored(self, layout: TableLayout) -> bool:
+        return self.state(layout.name) is not None
 
     def read(self, layout: TableLayout) -> DataFrame:
-        """The table's rows with exactly its declared columns; an absent table reads as empty."""
-        if not self.exists(layout):
-            return self.spark.createDataFrame([], layout.schema)
-        df = self.spark.read.parquet(self.path(layout.name))
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in layout.schema.fields])
+        """The table's rows with exactly its declared columns; a table never written or adopted is empty."""
+        return self.read_with_day(layout).select(*layout.columns)
 
     def read_named(self, name: str, partition_column: str | None = "part_date") -> DataFrame:
         """A stored table by name with the columns it was written with (partition column dropped)."""
-        df = self.spark.read.parquet(self.path(name))
-        return df.drop(partition_column) if partition_column and partition_column in df.columns else df
+        df = self._reader(name).parquet(*self._folders(name, self.state(name)))
+        return df.drop("version", *([partition_column] if partition_column else []))
+
+    def _reader(self, name: str):
+        return self.spark.read.option("basePath", self.path(name))
+
+    def _folders(self, name: str, state: dict[str, str]) -> list[str]:
+        return [path_join(self.path(name), f"version={version}", part) for part, version in sorted(state.items())]
 
     def read_with_day(self, layout: TableLayout) -> DataFrame:
         """The table's rows plus its partition column, so filters on it prune partitions."""
-        if layout.day_column is None:
-            return self.read(layout)
-        if not self.exists(layout):
-            return self._with_day(layout, self.spark.createDataFrame([], layout.schema))
-        df = self.spark.read.parquet(self.path(layout.name))
-        return df.select(*[F.col(f.name).cast(f.dataType) for f in layout.schema.fields], F.col(layout.day_column))
+        state = self.state(layout.name)
+        if not state:
+            rows = self._adopted.get(layout.name) if state is None else None
+            rows = self.spark.createDataFrame([], layout.schema) if rows is None else self.conform(layout, rows)
+            return self._with_day(layout, rows) if layout.day_column else rows
+        schema = T.StructType(list(layout.schema.fields))
+        if layout.day_column:
+            schema = schema.add(layout.day_column, T.DateType())
+        return self._reader(layout.name).schema(schema).parquet(*self._folders(layout.name, state)).select(*schema.names)
 
     def _with_day(self, layout: TableLayout, df: DataFrame) -> DataFrame:
         return df.withColumn(layout.day_column, F.to_date(F.col(layout.day_source)))
@@ -92,62 +127,30 @@ class Warehouse:
         """
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in layout.schema.fields])
 
-    def _spread_by_day(self, layout: TableLayout, staged: DataFrame) -> DataFrame:
-        """Route rows to writer tasks by day, splitting big days over several tasks.
+    def _write_version(self, layout: TableLayout, df: DataFrame) -> dict[str, str]:
+        """Write ``df`` as a new version and return the partitions it holds.
 
-        Each day gets ``ceil(rows / ROWS_PER_FILE)`` buckets (one file each for ordinary
-        days), so a day holding a large share of the table is written by many tasks while
-        small days still produce a single file. The per-day counts are one small aggregate
-        with a row per day - bounded by the calendar, not by the data - broadcast back.
+        Rows are dealt out by day; adaptive execution splits large days over several tasks and lets one
+        task write several small ones.
         """
-        day = layout.day_column
-        buckets = staged.groupBy(day).agg(
-            F.ceil(F.count(F.lit(1)) / F.lit(ROWS_PER_FILE)).cast("int").alias("_buckets")
-        )
-        salted = staged.join(F.broadcast(buckets), day, "left").withColumn(
-            "_bucket", F.pmod(F.xxhash64(*layout.columns), F.col("_buckets"))
-        )
-        writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return salted.repartition(writers, day, "_bucket").drop("_buckets", "_bucket")
+        version = f"v{uuid.uuid4().hex}"
+        folder = path_join(self.path(layout.name), f"version={version}")
+        rows = self.conform(layout, df)
+        if not layout.day_column:
+            rows.write.parquet(folder)
+            return {"": version}
+        self._with_day(layout, rows).hint("rebalance", layout.day_column).write.partitionBy(layout.day_column).parquet(folder)
+        return {part: version for part in self._children(folder) if part.startswith(f"{layout.day_column}=")}
 
     def overwrite(self, layout: TableLayout, df: DataFrame) -> None:
         """Replace the whole table with ``df``, split into day partitions when partitioned."""
-        rows = self.conform(layout, df)
-        writer_input = rows
-        if layout.day_column:
-            writer_input = self._spread_by_day(layout, self._with_day(layout, rows))
-        writer = writer_input.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        if layout.day_column:
-            writer = writer.partitionBy(layout.day_column)
-        writer.parquet(self.path(layout.name))
+        self._put_state(layout.name, self._write_version(layout, df))
 
     def replace_partitions(self, layout: TableLayout, new_rows: DataFrame, touched_days: list) -> None:
-        """Make the partitions of ``touched_days`` hold exactly ``new_rows``.
-
-        ``new_rows`` must be cut from the table's lineage (checkpointed) when it was derived
-        from this table, because the files it reads are about to be replaced.
-        """
-        if not layout.day_column:
-            self.overwrite(layout, new_rows)
-            return
-        staged = self._with_day(layout, self.conform(layout, new_rows))
-        (
-            self._spread_by_day(layout, staged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(layout.day_column)
-            .parquet(self.path(layout.name))
-        )
-        # Days that lost all their rows: dynamic overwrite does not touch a partition it
-        # receives no rows for, so each is overwritten explicitly with no rows. Their
-        # number is bounded by the days a batch touches, never by row counts.
-        kept = {r[0] for r in staged.select(layout.day_column).distinct().collect()}
-        emptied = [d for d in touched_days if d not in kept]
-        empty = self.spark.createDataFrame([], layout.schema)
-        for day in emptied:
-            empty.write.mode("overwrite").parquet(
-                path_join(self.path(layout.name), f"{layout.day_column}={day.isoformat()}")
-            )
+        """Make the partitions of ``touched_days`` hold exactly ``new_rows``, which may be read from this table."""
+        touched = {f"{layout.day_column}={day.isoformat()}" for day in touched_days}
+        kept = {part: version for part, version in self.state(layout.name).items() if part not in touched}
+        self._put_state(layout.name, kept | self._write_version(layout, new_rows))
 
     def checkpoint(self, df: DataFrame) -> DataFrame:
         """Materialise ``df`` as a staging table under the warehouse and read it back.

@@ -57,7 +57,7 @@ def _block(block_id, time_utc, hash_="h", fee="1.00"):
 
 
 def rows_under(wh, layout, day):
-    return wh.spark.read.parquet(wh.path(f"{layout.name}/{layout.day_column}={day}")).count()
+    return wh.read_with_day(layout).where(F.col(layout.day_column) == day).count()
 
 
 def test_moved_row_lives_under_new_day_only_and_reapply_changes_nothing(spark):
@@ -155,23 +155,48 @@ def test_chain_load_is_idempotent(spark, sf001):
 
 
 def test_merge_rewrites_only_touched_days(spark):
-    import os
-
-    from chainmart.runtime import local_path
-
     wh = loads.open_warehouse(spark, "test-touched")
     days = [dt.datetime(2024, 1, d, 12) for d in (1, 2, 3, 4)]
     wh.overwrite(BLOCKS, spark.createDataFrame([_block(i, t) for i, t in enumerate(days, start=1)], schemas.CHAIN_BLOCKS))
-    root = local_path(wh.path(BLOCKS.name))
-
-    def files():
-        return {d: sorted(os.listdir(os.path.join(root, d))) for d in os.listdir(root) if d.startswith("block_date=")}
-
-    before = files()
+    before = wh.state(BLOCKS.name)
     # Block 2 moves from Jan 2 to Jan 3: only those two days may be rewritten.
     merge_into(wh, BLOCKS, spark.createDataFrame([_block(2, days[2], fee="8.00")], schemas.CHAIN_BLOCKS), BLOCK_KEY)
-    after = files()
+    after = wh.state(BLOCKS.name)
     assert after["block_date=2024-01-01"] == before["block_date=2024-01-01"]
     assert after["block_date=2024-01-04"] == before["block_date=2024-01-04"]
     assert after["block_date=2024-01-03"] != before["block_date=2024-01-03"]
     assert rows_under(wh, BLOCKS, "2024-01-02") == 0 and rows_under(wh, BLOCKS, "2024-01-03") == 2
+
+
+def test_a_failed_write_leaves_the_table_and_an_empty_batch_writes_nothing(spark):
+    wh = loads.open_warehouse(spark, "test-failure")
+    day = dt.datetime(2024, 1, 1, 12)
+    rows = spark.createDataFrame([_block(1, day), _block(2, day)], schemas.CHAIN_BLOCKS)
+    merge_into(wh, BLOCKS, rows, BLOCK_KEY)
+    state, stored = wh.state(BLOCKS.name), wh.read(BLOCKS).collect()
+    broken = rows.withColumn("guessed_miner", F.when(F.col("block_id") == 2, F.raise_error(F.lit("stopped"))).otherwise("x"))
+    with pytest.raises(Exception, match="stopped"):
+        wh.overwrite(BLOCKS, broken)
+    with pytest.raises(Exception, match="stopped"):
+        wh.replace_partitions(BLOCKS, broken, [day.date()])
+    merge_into(wh, BLOCKS, rows.limit(0), BLOCK_KEY)
+    assert wh.state(BLOCKS.name) == state and Counter(wh.read(BLOCKS).collect()) == Counter(stored)
+
+
+def test_a_hash_conflicts_only_as_merged(spark):
+    """A wrong height that a later arrival corrects does no harm; one that stays refuses its unit."""
+    from chainmart.operators import gate
+
+    day = dt.datetime(2024, 1, 1, 12)
+    names = [*schemas.CHAIN_BLOCKS.names, "request_date", "batch_seq", "pos", "fits", "hash_conflict", "bad", "reason"]
+
+    def landed(block_id, hash_, request_day, seq):
+        row = dict(zip(schemas.CHAIN_BLOCKS.names, _block(block_id, day))) | {"hash": hash_}
+        return (*row.values(), dt.date(2024, 1, request_day), seq, 0, True, True, True, gate.HASH_REASON)
+
+    schema = T.StructType([*schemas.CHAIN_BLOCKS.fields, *(T.StructField(n, t) for n, t in zip(names[len(schemas.CHAIN_BLOCKS):], (
+        T.DateType(), T.LongType(), T.IntegerType(), T.BooleanType(), T.BooleanType(), T.BooleanType(), T.StringType())))])
+    rows = [landed(1, "a", 1, 1), landed(9, "a", 2, 2), landed(9, "b", 3, 3), landed(4, "c", 4, 4), landed(5, "c", 5, 5)]
+    stored = spark.createDataFrame([_block(9, day)], schemas.CHAIN_BLOCKS)
+    found = gate.settle_hash_conflicts(spark.createDataFrame(rows, schema), stored, BLOCK_KEY, ("batch_seq", "pos"), lambda df: df.checkpoint())
+    assert {(r.block_id, r.hash): r.bad for r in found.collect()} == {(1, "a"): False, (9, "a"): False, (9, "b"): False, (4, "c"): True, (5, "c"): True}
