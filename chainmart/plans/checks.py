@@ -138,16 +138,16 @@ def check_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
                                         "fct_transactions")
 
 
-def check_freshness(spark: SparkSession, source_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+#: When the landed data at hand was handed over; daily checks pass their own time.
+SNAPSHOT_TIME = dt.datetime(2025, 7, 1)
+
+
+def check_freshness(spark: SparkSession, source_dir: str, as_of: dt.datetime = SNAPSHOT_TIME) -> DataFrame:
     """Freshness of the newest landed data per source, graded at ``as_of``.
 
-    By default the grading time is midnight closing the run day (the day after the latest
-    market request), when the daily checks run.
+    The time never comes from the data, so a feed that has stopped is seen to age.
     """
     src = Sources(spark, source_dir)
-    grade_at = as_of
-    if grade_at is None:
-        grade_at = src.market_responses.agg(F.date_add(F.max("request_date"), 2).cast("timestamp_ntz")).scalar()
     chain = src.chain_responses.select("endpoint", "loaded_at")
     return quality.freshness(
         {
@@ -156,7 +156,7 @@ def check_freshness(spark: SparkSession, source_dir: str, as_of: dt.datetime | N
             "market": src.market_responses.select("loaded_at"),
         },
         "loaded_at",
-        grade_at,
+        as_of,
     )
 
 
@@ -260,7 +260,7 @@ SELECT 'stg_transactions' AS left_name, 'fct_transactions' AS right_name, n AS l
 FROM (SELECT count(*) AS n FROM chain_transactions)"""
 
 CHECK_FRESHNESS_SQL = """
-WITH grade_at AS (SELECT CAST(max(request_date) + INTERVAL 2 DAY AS TIMESTAMP) AS t FROM market_responses),
+WITH grade_at AS (SELECT TIMESTAMP '2025-07-01 00:00:00' AS t),
 src AS (
   SELECT 'blocks' AS source, (SELECT max(loaded_at) FROM chain_responses, grade_at WHERE endpoint = 'blocks' AND loaded_at <= grade_at.t) AS m
   UNION ALL SELECT 'transactions', (SELECT max(loaded_at) FROM chain_responses, grade_at WHERE endpoint = 'transactions' AND loaded_at <= grade_at.t)

@@ -223,6 +223,30 @@ def chain_block_load(stored: list[dict], blocks: list[dict], registry: set[str])
     return table, units
 
 
+def daily_block_load(stored: list[dict], blocks: list[dict], registry: set[str]) -> list[dict]:
+    """The block table after a daily load: a unit goes if a row does not fit, or if one of its winning
+    rows shares its hash with another key of the merged table; repeated until none goes."""
+    def unit(row):
+        return row["coin_symbol"], row["request_date"]
+
+    def key(row):
+        return row["block_id"], row["coin_symbol"]
+
+    refused = {unit(b) for b in blocks if not block_fits(b, registry)}
+    while True:
+        winners = {}
+        for row in sorted((b for b in blocks if unit(b) not in refused), key=lambda r: (r["batch_seq"], r["pos"])):
+            winners[key(row)] = row
+        merged = [r for r in stored if key(r) not in winners] + list(winners.values())
+        holders: dict[str, set] = {}
+        for row in merged:
+            holders.setdefault(row["hash"], set()).add(key(row))
+        more = {unit(w) for w in winners.values() if w["hash"] is not None and len(holders[w["hash"]]) > 1}
+        if not more:
+            return [{c: r[c] for c in BLOCK_COLS} for r in merged]
+        refused |= more
+
+
 def load_audit(responses: list[dict]) -> dict:
     """Per (endpoint, coin_symbol, request_date): responses, failed, records, skipped, dropped, zero ids."""
     out: dict = {}
@@ -301,7 +325,7 @@ def unit_gate_upsert(stored_tx: list[dict], rows: list[dict], unit, order, known
 
 
 def chain_daily_load(stored_blocks: list[dict], stored_tx: list[dict], responses: list[dict], registry: set):
-    blocks_table, _ = chain_block_load(stored_blocks, normalize_blocks(responses), registry)
+    blocks_table = daily_block_load(stored_blocks, normalize_blocks(responses), registry)
     known = {(b["block_id"], b["coin_symbol"]) for b in blocks_table}
     return unit_gate_upsert(stored_tx, normalize_transactions(responses), lambda t: (t["coin_symbol"], t["request_date"]),
                             lambda t: (t["batch_seq"], t["pos"]), known, registry)

@@ -38,7 +38,7 @@ def test_rebuild_from_landing_matches_brute_force(spark, data_root, folder):
     result = loads.rebuild_raw_from_landing(spark, src).collect()
     registry = {r["symbol"] for r in table(f"{src}/coin_registry.parquet")}
     blocks = brute.normalize_blocks(table(f"{src}/chain_responses.parquet"))
-    expected, _ = brute.chain_block_load([], blocks, registry)
+    expected = brute.daily_block_load([], blocks, registry)
     assert as_counter([r.asDict() for r in result], brute.BLOCK_COLS) == as_counter(expected, brute.BLOCK_COLS)
 
 

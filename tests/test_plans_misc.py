@@ -68,3 +68,12 @@ def test_jdbc_export_round_trip(spark, tiny):
         "FCT_TRANSACTIONS": models.fct_transactions(spark, tiny).count(),
         "FCT_DAILY_MARKET_SUMMARY": models.fct_daily_market_summary(spark, tiny).count(),
     }
+
+
+def test_a_stalled_feed_is_graded_by_the_given_time(spark, tiny):
+    import datetime as dt
+
+    from chainmart.plans import checks
+
+    late = checks.check_freshness(spark, tiny, dt.datetime(2025, 9, 1)).collect()
+    assert {r.status for r in late} == {"error"} and all(r.age_hours > 48 for r in late)
