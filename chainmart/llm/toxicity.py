@@ -2,7 +2,7 @@
 
 The kernel counts the letter triples that two strings share, also with other characters in between;
 each character that a triple spans lowers its weight. So ``idxiot`` or ``i-d-i-o-t`` still resembles
-``idiot``. Landmark words span the feature space. The trained machine is a sum over triples, so every
+``idiot``. A word's start counts as a letter, since a stem tells more there than inside a word. Landmark words span the feature space. The trained machine is a sum over triples, so every
 word of a text is scored with a few table reads. A text's score follows from its most toxic words.
 """
 
@@ -24,12 +24,16 @@ from chainmart.llm.texts import chunks, mixed
 #: Labelled texts that are learned from at most, drawn at random from all of them.
 SAMPLE_TEXTS = 5000
 LANDMARKS = 400
+#: How many times as often as in clean texts a cue stands in toxic ones, at least.
+CUE_SHARE = 20
 DECAY = 0.7
 #: Characters that a triple may span.
 SPAN = 5
 #: Different words of a text that count, from the most toxic down.
-TOP_WORDS = 3
-LETTERS = 28
+TOP_WORDS = 6
+#: Letter codes: 0 is no letter, 1 to 27 are letters and ``START`` stands before each word.
+LETTERS = 29
+START = 28
 BLOCK = 1 << 15
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -50,12 +54,12 @@ CODES = _alphabet()
 
 
 def letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Letter codes of all texts, and the n + 1 bounds; each text ends with zeros.
+    """Letter codes of all texts, and the n + 1 bounds; words have ``START`` before and a zero or ``START`` after them.
 
     Left out are a single sign between two letters, unless it is a space, and whatever stands between
     two single letters: ``id-iot`` and ``i d i o t`` read as ``idiot``.
     """
-    joined = ("\n" * SPAN).join([*texts, ""])
+    joined = "\n" + ("\n" * SPAN).join([*texts, ""])
     points = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
     codes = CODES[points]
     letter = np.concatenate([[False], codes > 0, [False]])
@@ -63,8 +67,11 @@ def letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     keep = np.ones(len(codes), bool)
     sign = (codes[1:-1] == 0) & (points[1:-1] > 32)
     keep[1:-1] = (codes[1:-1] > 0) | ~(single[:-2] & single[2:] | sign & letter[1:-3] & letter[3:-1])
-    ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + SPAN)
-    return codes[keep], np.concatenate([[0], np.cumsum(keep)])[np.concatenate([[0], ends])]
+    ends = 1 + np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + SPAN)
+    bounds = np.concatenate([[0], np.cumsum(keep)])[np.concatenate([[0], ends])]
+    codes = codes[keep]
+    codes[:-1][(codes[:-1] == 0) & (codes[1:] > 0)] = START
+    return codes, bounds
 
 
 def triples(codes: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
@@ -75,22 +82,29 @@ def triples(codes: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
     size = len(codes)
     last = np.append(codes, np.zeros(SPAN, np.uint8)).astype(np.int32)
     middle, first = last * LETTERS, last[:size] * LETTERS**2
-    within = (last[:size] > 0) & (last[1 : 1 + size] > 0)
+    letter = (last > 0) & (last < START)
+    within = (last[:size] > 0) & letter[1 : 1 + size]
     for third in range(2, SPAN):
-        within = within & (last[third : third + size] > 0)
+        within = within & letter[third : third + size]
         for second in range(1, third):
             yield (first + middle[second : second + size] + last[third : third + size]) * within, DECAY ** (third + 1)
 
 
-#: Length of the feature vector of a word without repeated triples, by its number of letters.
-NORMS = np.sqrt([sum(max(0, max(3, n) - third) * DECAY ** (2 * third + 2) for _, third in combinations(range(1, SPAN), 2)) for n in range(15)])
+def stems(text: str) -> set[str]:
+    """The words of a text and their beginnings, from four letters on."""
+    words = {w for w in WORD.findall(text.lower()) if 3 <= len(w) < len(NORMS)}
+    return words | {w[:size] for w in words for size in range(4, len(w))}
+
+
+#: Length of the feature vector of a word without repeated triples, by its number of letters and the start.
+NORMS = np.sqrt([sum(max(0, max(3, n) - third) * DECAY ** (2 * third + 2) for _, third in combinations(range(1, SPAN), 2)) for n in range(1, 16)])
 
 
 def features(words: list[str]) -> np.ndarray:
     """Weights of all triples in each word, over the length that such a word's vector has."""
     found = np.zeros((len(words), LETTERS**3), np.float32)
     for row, word in enumerate(words):
-        for number, weight in triples(CODES[[ord(c) for c in word]]):
+        for number, weight in triples(np.append(np.uint8(START), CODES[[ord(c) for c in word]])):
             np.add.at(found[row], number[number > 0], weight)
         found[row] /= NORMS[min(len(word), len(NORMS) - 1)]
     return found
@@ -143,9 +157,9 @@ class Machine:
             for number, weight in triples(block):
                 part += self.weights.take(number[: len(part)]) * np.float32(weight)
         sums = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
-        edges = np.flatnonzero(np.diff(np.concatenate([[False], codes > 0, [False]])))
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], (codes > 0) & (codes < START), [False]])))
         starts, ends = edges[::2], edges[1::2]
-        scores = (sums[ends] - sums[starts]) / NORMS[np.minimum(ends - starts, len(NORMS) - 1)] + self.offset
+        scores = (sums[ends] - sums[starts - 1]) / NORMS[np.minimum(ends - starts, len(NORMS) - 1)] + self.offset
         high = np.flatnonzero(scores > 0)
         text = np.searchsorted(bounds, starts[high], "right") - 1
         marks = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(codes.astype(np.uint64) + np.uint64(1)))])
@@ -176,14 +190,20 @@ class Machine:
         blank = np.zeros(LETTERS**3, np.float32)
         if not toxic.any() or toxic.all():
             return cls(blank, -1.0, np.append(np.zeros(2 * TOP_WORDS), 10.0 if len(texts) and toxic.all() else -10.0))
-        counts = [Counter(), Counter()]
-        for text, label in zip(texts, toxic):
-            counts[int(label)].update({w for w in WORD.findall(text.lower()) if 3 <= len(w) < len(NORMS)})
+        cue_texts, clean_texts, clean_words = Counter(), Counter(), Counter()
+        for text in (t for t, label in zip(texts, toxic) if label):
+            cue_texts.update(stems(text))
+        least = max(3, toxic.sum() // 60)
+        cue_texts = {s: c for s, c in cue_texts.items() if c >= least} or dict(cue_texts.most_common(LANDMARKS))
+        for text in (t for t, label in zip(texts, toxic) if not label):
+            clean_words.update(w for w in WORD.findall(text.lower()) if 3 <= len(w) < len(NORMS))
+            clean_texts.update(stems(text) & cue_texts.keys())
+        # A stem is a cue if its share of the toxic texts is many times that of the clean ones.
         n = [int((~toxic).sum()), int(toxic.sum())]
-        share = {w: (c / n[1]) / ((counts[0][w] + 1) / n[0]) for w, c in counts[1].items() if c >= max(3, n[1] // 60)}
-        cues = sorted((w for w in share if share[w] >= 8), key=lambda w: (-counts[1][w], w))[: LANDMARKS // 2]
-        cues = cues or sorted(counts[1], key=lambda w: (-share.get(w, 0), w))[:10]
-        vocabulary = [w for w, _ in sorted(counts[0].items(), key=lambda x: (-x[1], x[0])) if w not in set(cues)][:60_000]
+        share = {s: (c / n[1]) / ((clean_texts[s] + 1) / n[0]) for s, c in cue_texts.items()}
+        cues = sorted((s for s in share if share[s] >= CUE_SHARE), key=lambda s: (-cue_texts[s], s))[: LANDMARKS // 2]
+        cues = cues or sorted(share, key=lambda s: (-share[s], s))[:10]
+        vocabulary = [w for w, _ in sorted(clean_words.items(), key=lambda x: (-x[1], x[0])) if w not in set(cues)][:60_000]
         # Common words of clean texts, and those that most resemble a cue, are the counter-examples.
         alike = cls(features(cues).sum(axis=0), 0.0, np.zeros(2 * TOP_WORDS + 1)).heights(vocabulary)[:, 0]
         clean = list(dict.fromkeys(vocabulary[:1000] + [vocabulary[i] for i in np.argsort(-alike)[:1000]]))
