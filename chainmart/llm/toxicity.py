@@ -2,8 +2,9 @@
 
 The kernel counts the letter triples that two strings share, also with other characters in between;
 each character that a triple spans lowers its weight. So ``idxiot`` or ``i-d-i-o-t`` still resembles
-``idiot``. A word's start counts as a letter, since a stem tells more there than inside a word. Landmark words span the feature space. The trained machine is a sum over triples, so every
-word of a text is scored with a few table reads. A text's score follows from its most toxic words.
+``idiot``. A word's start counts as a letter, since a stem tells more there than inside a word.
+Landmark words span the feature space. The trained machine is a sum over triples, so every word of a
+text is scored with a few table reads. A text's score follows from its most toxic words.
 """
 
 from __future__ import annotations
