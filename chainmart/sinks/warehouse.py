@@ -95,13 +95,13 @@ class Warehouse:
     def read_named(self, name: str, partition_column: str | None = "part_date") -> DataFrame:
         """A stored table by name with the columns it was written with (partition column dropped)."""
         df = self._reader(name).parquet(*self._folders(name, self.state(name)))
-        return df.drop("version", *([partition_column] if partition_column else []))
+        return df.drop("stored_version", *([partition_column] if partition_column else []))
 
     def _reader(self, name: str):
         return self.spark.read.option("basePath", self.path(name))
 
     def _folders(self, name: str, state: dict[str, str]) -> list[str]:
-        return [path_join(self.path(name), f"version={version}", part) for part, version in sorted(state.items())]
+        return [path_join(self.path(name), f"stored_version={version}", part) for part, version in sorted(state.items())]
 
     def read_with_day(self, layout: TableLayout) -> DataFrame:
         """The table's rows plus its partition column, so filters on it prune partitions."""
@@ -134,7 +134,7 @@ class Warehouse:
         task write several small ones.
         """
         version = f"v{uuid.uuid4().hex}"
-        folder = path_join(self.path(layout.name), f"version={version}")
+        folder = path_join(self.path(layout.name), f"stored_version={version}")
         rows = self.conform(layout, df)
         if not layout.day_column:
             rows.write.parquet(folder)
