@@ -2,16 +2,15 @@
 
 Each byte is eight binary decisions. Every context, the bytes just before, counts the decisions made
 after it, and the Krichevsky-Trofimov rule turns counts into a probability. Weighting mixes the
-contexts of all lengths by how well each would have predicted the training text. Counts cover the whole
-corpus; the tree keeps the contexts that hold at least a fixed share of it, so that the model has a
-bounded size however large the corpus is.
+contexts of all lengths by how well each would have predicted the training text. All contexts of the
+training text count, however rare. They are a table: contexts with the same last bytes are weighed
+together in one task, and only the few shortest ones are weighed in one place.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +22,12 @@ from chainmart.llm.texts import LOWER, chunks, word_hashes, words
 
 #: Bytes of the longest context.
 DEPTH = 5
-#: Pairs of context and next byte that the tree holds at most, over all lengths.
-TREE_PAIRS = 1_000_000
+#: Contexts that agree in so many last bytes are weighed together; shorter ones are few in any corpus.
+SHARED = 3
+#: Contexts are weighed in groups of at least so many grams at a time.
+GROUP_GRAMS = 1 << 18
+#: Grams whose probability every task holds; rarer ones are looked up by a join.
+FREQUENT_GRAMS = 2_000_000
 #: Words whose counts every task holds; rarer ones are looked up by a join.
 FREQUENT_WORDS = 1_000_000
 #: Different keys that a task counts before it passes them on.
@@ -56,91 +59,65 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
 
 
-@dataclass
-class ContextTree:
-    """For each context length, sorted binary nodes (context, bits of the next byte so far) and P(next bit is 1).
+def binary_nodes(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Nodes (context, bits of the next byte so far) of sorted grams: zeros and ones after each, and the eight nodes of each gram."""
+    parts, places, size = [], [], 0
+    for bit in range(8):  # grams that agree up to this bit stand together
+        upper = codes >> np.uint64(8 - bit)
+        new = np.ones(len(codes), bool)
+        new[1:] = upper[1:] != upper[:-1]
+        first, at = np.flatnonzero(new), np.cumsum(new) - 1
+        node = codes[first] >> np.uint64(8) << np.uint64(8) | np.uint64(1 << bit) | (codes[first] & np.uint64(255)) >> np.uint64(8 - bit)
+        ones = np.bincount(at, counts * (codes >> np.uint64(7 - bit) & np.uint64(1)), len(first))
+        parts.append((node, np.bincount(at, counts, len(first)) - ones, ones))
+        places.append(at + size)
+        size += len(first)
+    return *map(np.concatenate, zip(*parts)), np.stack(places)
 
-    ``known`` and ``values`` hold the log probability of bytes in frequent full contexts, ready made.
+
+def weigh(node: np.ndarray, zeros: np.ndarray, ones: np.ndarray, split: np.ndarray | None, longest: int, shortest: int) -> tuple[list, tuple]:
+    """From contexts of ``longest`` bytes up to ``shortest``: how far each node is trusted against longer contexts.
+
+    ``split`` is the evidence of the contexts one byte longer, if there are any. Returns the levels
+    (node, zeros, ones, trust), longest first, and the sums for the nodes one byte shorter.
+    """
+    levels = []
+    for depth in range(longest, shortest - 1, -1):
+        alone = log_evidence(zeros, ones)
+        if split is None:
+            trust, weighted = np.ones(len(node)), alone
+        else:
+            trust = 1 / (1 + np.exp(np.clip(split - alone, -700, 700)))
+            weighted = np.logaddexp(alone, split) - math.log(2)
+        levels.append((node, zeros, ones, trust))
+        node, at = np.unique(_shorter(node, depth - 1), return_inverse=True)
+        zeros, ones, split = (np.bincount(at, x, len(node)) for x in (zeros, ones, weighted))
+    return levels, (node, zeros, ones, split)
+
+
+def mix(levels: list, shortest: int, above: tuple | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """From the shortest contexts down: P(next bit is 1), each estimate mixed with that of the context one byte shorter.
+
+    ``above`` and the result are nodes with their probability and trust. A node never seen in training takes what the
+    shorter context says.
     """
+    for depth, (node, zeros, ones, trust) in enumerate(reversed(levels), shortest):
+        chance = (ones + 0.5) / (zeros + ones + 1)
+        if above is not None:
+            at = np.searchsorted(above[0], _shorter(node, depth - 1))
+            stay = np.where(zeros + ones > 0, above[2][at], 1)
+            chance = stay * above[1][at] + (1 - stay) * chance
+        above = node, chance, trust
+    return above
 
-    nodes: list[np.ndarray]
-    ones: list[np.ndarray]
-    known: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def build(cls, levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-        """From the grams (context and next byte) and counts of each context length."""
-        tree = cls([], [], np.zeros(0, np.uint64), np.zeros(0))
-        counted = []
-        for codes, counts in levels:
-            order = np.argsort(codes)
-            codes, counts = codes[order], counts[order].astype(float)
-            parts = []
-            for bit in range(8):  # grams that agree up to this bit stand together
-                upper = codes >> np.uint64(8 - bit)
-                first = np.flatnonzero(np.concatenate([[True], upper[1:] != upper[:-1]]))
-                node = codes[first] >> np.uint64(8) << np.uint64(8) | np.uint64(1 << bit) | (codes[first] & np.uint64(255)) >> np.uint64(8 - bit)
-                ones = np.add.reduceat(counts * (codes >> np.uint64(7 - bit) & np.uint64(1)), first)
-                parts.append((node, np.add.reduceat(counts, first) - ones, ones))
-            node, zeros, ones = map(np.concatenate, zip(*parts))
-            order = np.argsort(node)
-            counted.append((node[order], zeros[order], ones[order]))
-        # From the longest contexts up: the evidence of a node, alone and split by the byte before.
-        weighted = below = None
-        stays = [np.zeros(0)] * len(counted)
-        for depth in range(len(counted) - 1, -1, -1):
-            node, zeros, ones = counted[depth]
-            alone = log_evidence(zeros, ones)
-            if below is None:
-                stays[depth], weighted = np.full(len(node), 1.0), alone
-            else:
-                at = np.searchsorted(node, _shorter(below[0], depth))
-                split = np.bincount(at, weighted, len(node))
-                # Counts in contexts that are not kept form one more branch.
-                rest = [np.maximum(0, x - np.bincount(at, y, len(node))) for x, y in ((zeros, below[1]), (ones, below[2]))]
-                split += np.where(rest[0] + rest[1] > 0, log_evidence(*rest), 0)
-                odds = np.clip(split - alone, -700, 700)
-                stays[depth] = 1 / (1 + np.exp(odds))
-                weighted = np.logaddexp(alone, split) - math.log(2)
-            below = counted[depth]
-        # From the shortest down: mix each estimate with that of the context one byte shorter.
-        for depth, (node, zeros, ones) in enumerate(counted):
-            own = (ones + 0.5) / (zeros + ones + 1)
-            if depth:
-                at = np.searchsorted(tree.nodes[-1], _shorter(node, depth - 1))
-                own = stays[depth - 1][at] * tree.ones[-1][at] + (1 - stays[depth - 1][at]) * own
-            tree.nodes.append(node)
-            tree.ones.append(own)
-        if levels:
-            codes = np.unique(levels[-1][0])
-            tree.values, tree.known = tree.log_probability(codes), codes
-        return tree
-
-    def log_probability(self, codes: np.ndarray) -> np.ndarray:
-        """Log10 probability of the last byte of each gram after the others."""
-        total = np.zeros(len(codes))
-        open_ = np.arange(len(codes))
-        if len(self.known):
-            at = np.minimum(np.searchsorted(self.known, codes), len(self.known) - 1)
-            hit = self.known[at] == codes
-            total[hit] = self.values[at[hit]]
-            open_ = np.flatnonzero(~hit)
-        symbol, context = codes[open_] & np.uint64(255), codes[open_] >> np.uint64(8) << np.uint64(8)
-        for bit in range(8):
-            node = context | (np.uint64(1) << np.uint64(bit)) | (symbol >> np.uint64(8 - bit))
-            chance, left = np.full(len(open_), 0.5), np.arange(len(open_))
-            for depth in range(len(self.nodes) - 1, -1, -1):
-                if not len(left) or not len(self.nodes[depth]):
-                    continue
-                wanted = _shorter(node[left], depth)
-                at = np.minimum(np.searchsorted(self.nodes[depth], wanted), len(self.nodes[depth]) - 1)
-                hit = self.nodes[depth][at] == wanted
-                chance[left[hit]] = self.ones[depth][at[hit]]
-                left = left[~hit]
-            one = (symbol >> np.uint64(7 - bit)) & np.uint64(1)
-            total[open_] += np.log10(np.where(one == 1, chance, 1 - chance))
-        return total
+
+def log_probability(codes: np.ndarray, places: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """Log10 probability of the last byte of each gram after the others."""
+    total = np.zeros(len(codes))
+    for bit in range(8):
+        one = chance[places[bit]]
+        total += np.log10(np.where(codes >> np.uint64(7 - bit) & np.uint64(1) == 1, one, 1 - one))
+    return total
 
 
 def _shorter(nodes: np.ndarray, depth: int) -> np.ndarray:
@@ -149,7 +126,11 @@ def _shorter(nodes: np.ndarray, depth: int) -> np.ndarray:
 
 
 def count_keys(docs: DataFrame) -> DataFrame:
-    """Grams and lower-case words of all texts of ``docs``: ``word`` (boolean), ``key`` and ``n``."""
+    """Grams and lower-case words of the texts: ``word`` (boolean), ``key``, ``n`` and ``uses``.
+
+    ``n`` counts the texts where ``training`` is true, ``uses`` all. Words are counted in training texts only.
+    """
+    taught = np.uint64(1 << 8 * (DEPTH + 1))  # marks grams of training texts
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[bool, list[tuple[np.ndarray, np.ndarray]]] = {False: [], True: []}
@@ -157,16 +138,22 @@ def count_keys(docs: DataFrame) -> DataFrame:
         def flush() -> Iterator[pa.RecordBatch]:
             for word, parts in held.items():
                 if parts:
-                    keys, counts = _summed(parts)
+                    keys, uses = _summed(parts)
                     parts.clear()
+                    n = uses if word else np.where(keys & taught, uses, 0)
+                    keys = keys if word else keys & (taught - np.uint64(1))
                     for at in range(0, len(keys), 1 << 16):
                         piece = slice(at, at + (1 << 16))
-                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys[piece]), word)), pa.array(keys[piece].view(np.int64)), pa.array(counts[piece])], ["word", "key", "n"])
+                        columns = [np.full(len(keys[piece]), word), keys[piece].view(np.int64), n[piece], uses[piece]]
+                        yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["word", "key", "n", "uses"])
 
-        for _, data, offsets in chunks(batches, "text"):
-            starts, ends, _ = words(data, offsets)
-            held[False].append(np.unique(grams(data, offsets), return_counts=True))
-            held[True].append(np.unique(word_hashes(LOWER[data], starts, ends), return_counts=True))
+        for batch, data, offsets in chunks(batches, "text"):
+            training = batch["training"].to_numpy(zero_copy_only=False).astype(bool)
+            starts, ends, bounds = words(data, offsets)
+            marked = grams(data, offsets) | np.repeat(training, np.diff(offsets)) * taught
+            held[False].append(np.unique(marked, return_counts=True))
+            learned = np.repeat(training, np.diff(bounds))
+            held[True].append(np.unique(word_hashes(LOWER[data], starts[learned], ends[learned]), return_counts=True))
             for word, parts in held.items():
                 if len(parts) > 4:
                     held[word] = [_summed(parts)]
@@ -174,7 +161,8 @@ def count_keys(docs: DataFrame) -> DataFrame:
                 yield from flush()
         yield from flush()
 
-    return docs.mapInArrow(count, "word boolean, key long, n long").groupBy("word", "key").agg(F.sum("n").alias("n"))
+    counted = docs.mapInArrow(count, "word boolean, key long, n long, uses long")
+    return counted.groupBy("word", "key").agg(F.sum("n").alias("n"), F.sum("uses").alias("uses"))
 
 
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -197,21 +185,71 @@ def largest(rows: DataFrame, count: str, most: int, weight: str = "1") -> DataFr
     return rows.filter(level >= least if least is not None else F.lit(False))
 
 
-def learn_tree(counts: DataFrame) -> ContextTree:
-    """The context tree of ``counts`` (``key``: gram, ``n``)."""
-    shorter = F.explode(F.array(*(
-        F.struct(F.lit(d).alias("depth"), (F.col("key").bitwiseAND((1 << 8 * (d + 1)) - 1)).alias("gram")) for d in range(DEPTH + 1)
-    )))
-    pairs = counts.select(shorter.alias("g"), "n").groupBy("g.depth", "g.gram").agg(F.sum("n").alias("n"))
-    after = F.struct(F.col("gram").bitwiseAND(255).alias("byte"), "n")
-    contexts = stage(  # at most 256 next bytes each
-        pairs.groupBy("depth", F.shiftright("gram", 8).alias("context")).agg(F.sum("n").alias("total"), F.collect_list(after).alias("next")),
-        "contexts",
-    )
-    kept = largest(contexts, "total", TREE_PAIRS, "size(next)").select("depth", "context", F.explode("next").alias("x"))
-    table = kept.select("depth", (F.shiftleft("context", 8).bitwiseOR(F.col("x.byte"))).alias("gram"), "x.n").toArrow()
-    depth, gram, n = (table[c].to_numpy() for c in ("depth", "gram", "n"))
-    return ContextTree.build([(gram[depth == d].astype(np.int64).view(np.uint64), n[depth == d]) for d in range(DEPTH + 1) if (depth == d).any()])
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, least: int) -> Iterator[pa.Table]:
+    """Batches sorted by ``key`` as tables of about ``least`` rows or more that never part rows of one key."""
+    held, rows, wanted = [], 0, least
+    for batch in batches:
+        held.append(pa.Table.from_batches([batch]))
+        rows += len(batch)
+        if rows >= wanted:
+            table = pa.concat_tables(held).combine_chunks()
+            keys = table[key].to_numpy()
+            cut = int(np.searchsorted(keys, keys[-1]))
+            if cut:
+                yield table.slice(0, cut)
+            held, rows = [table.slice(cut)], len(table) - cut
+            wanted = max(least, 2 * rows)
+    if rows:
+        yield pa.concat_tables(held).combine_chunks()
+
+
+def gram_values(counts: DataFrame) -> DataFrame:
+    """``key``, ``uses`` and ``value`` (log10 probability of the last byte after the others) of all grams in ``counts``."""
+    context = F.shiftright("key", 8).bitwiseAND((1 << 8 * SHARED) - 1)
+    grouped = counts.select(context.alias("context"), "key", "n", "uses").repartition("context").sortWithinPartitions("context")
+
+    def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for table in whole_groups(batches, "context", GROUP_GRAMS):
+            codes, n, uses = (table[c].to_numpy() for c in ("key", "n", "uses"))
+            order = np.argsort(codes)
+            codes = codes[order].view(np.uint64)
+            *nodes, places = binary_nodes(codes, n[order].astype(float))
+            yield codes, uses[order], places, *weigh(*nodes, None, DEPTH, SHARED)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for *_, (node, *sums) in weighed(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64)), *map(pa.array, sums)], ["node", "zeros", "ones", "split"])
+
+    sums = grouped.mapInArrow(add_up, "node long, zeros double, ones double, split double")
+    short = sums.groupBy("node").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "split"))).toArrow().sort_by("node")
+    node, *rest = (short[c].to_numpy() for c in ("node", "zeros", "ones", "split"))
+    levels, _ = weigh(node.view(np.uint64), *rest, SHARED - 1, 0)
+    above = counts.sparkSession.sparkContext.broadcast(mix(levels, 0, None))
+
+    def value(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes, uses, places, levels, _ in weighed(batches):
+            _, chance, _ = mix(levels, SHARED, above.value)
+            found = log_probability(codes, places, chance)
+            yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(uses), pa.array(found)], ["key", "uses", "value"])
+
+    return grouped.mapInArrow(value, "key long, uses long, value double")
+
+
+def _held(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The value of each wanted key, or 0, and if it is among the sorted ``keys``."""
+    if not len(keys):
+        return np.zeros(len(wanted)), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    hit = keys[at] == wanted
+    return np.where(hit, values[at], 0.0), hit
+
+
+def _listed(text: np.ndarray, place: np.ndarray, keys: np.ndarray, texts: int) -> pa.ListArray:
+    """For each text, the keys at its places and how often each stands there."""
+    pairs, times = np.unique(text * max(1, len(keys)) + place, return_counts=True)
+    text, place = np.divmod(pairs, max(1, len(keys)))
+    items = pa.StructArray.from_arrays([pa.array(keys[place]), pa.array(times.astype(np.int32))], ["key", "n"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(texts + 1)), pa.int32()), items)
 
 
 def score_texts(docs: DataFrame, training: F.Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -223,58 +261,62 @@ def score_texts(docs: DataFrame, training: F.Column, id_col: str = "doc_id", tex
     ``train_tokens`` and ``base_score``. Null texts are read as empty. Repeated rows stay repeated.
     """
     spark = docs.sparkSession
-    row = F.struct(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text"))
-    named = docs.select(row.alias("doc"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    learned = named.filter("training").select("text")
-    counts = stage(count_keys(learned), "counts")
-    tree = learn_tree(counts.filter("not word"))
-    vocabulary = counts.filter("word").select("key", "n")
-    texts = learned.count()
+    doc = F.col(id_col).cast("long").alias("doc_id")
+    named = docs.select(doc, F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
+    counts = stage(count_keys(named.select("text", "training")), "counts")
+    likely = stage(gram_values(counts.filter("not word")), "gram_values")
+    vocabulary = counts.filter("word").select("key", "n", F.log10(F.col("n") + 1).alias("value"))
+    texts = named.filter("training").count()
     sums = vocabulary.agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).first()
     total, distinct = (sums["n"] or 0) + texts, sums["distinct"] + (texts > 0)
-    frequent = largest(vocabulary, "n", FREQUENT_WORDS).toArrow().sort_by("key")
-    keys, n = frequent["key"].to_numpy(), frequent["n"].to_numpy()
-    complete = len(keys) == sums["distinct"]
-    model = spark.sparkContext.broadcast((tree, keys, n))
+    frequent = [
+        tuple(table[c].to_numpy() for c in ("key", "value"))
+        for rows in (largest(likely, "uses", FREQUENT_GRAMS), largest(vocabulary, "n", FREQUENT_WORDS))
+        for table in [rows.select("key", "value").toArrow().sort_by("key")]
+    ]
+    vocabulary_size = sums["distinct"]
+    model = spark.sparkContext.broadcast(frequent)
     rare = "array<struct<key:long,n:int>>"
-    schema = f"doc struct<id:long,text:long>, n_bytes long, score double, n_tokens long, n_known long, logs double, rare {rare}"
+    schema = f"doc_id long, n_bytes long, score double, n_tokens long, n_known long, logs double, rare_grams {rare}, rare_words {rare}"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, keys, n = model.value
-        logs = np.log10(n + 1.0)
+        known_grams, known_words = model.value
         for batch, data, offsets in chunks(batches, "text"):
-            codes, place = np.unique(grams(data, offsets), return_inverse=True)
-            sums = np.concatenate([[0.0], np.cumsum(tree.log_probability(codes)[place])])
+            codes, place = np.unique(grams(data, offsets).view(np.int64), return_inverse=True)
+            value, hit = _held(*known_grams, codes)
+            sums = np.concatenate([[0.0], np.cumsum(value[place])])
+            left = np.flatnonzero(~hit[place])
+            rare_grams = _listed(np.searchsorted(offsets, left, "right") - 1, place[left], codes, len(batch))
             starts, ends, bounds = words(data, offsets)
-            hashes = word_hashes(LOWER[data], starts, ends).view(np.int64)
+            hashes, where = np.unique(word_hashes(LOWER[data], starts, ends).view(np.int64), return_inverse=True)
             text = np.repeat(np.arange(len(batch)), np.diff(bounds))
-            distinct_words, where = np.unique(hashes, return_inverse=True)
-            at = np.minimum(np.searchsorted(keys, distinct_words), max(0, len(keys) - 1))
-            hit = keys[at] == distinct_words if len(keys) else np.zeros(len(distinct_words), bool)
-            value = np.where(hit, logs[at], 0.0) if len(keys) else np.zeros(len(distinct_words))
+            value, hit = _held(*known_words, hashes)
             seen = hit[where]
-            left = np.flatnonzero(~seen) if not complete else np.zeros(0, np.int64)
-            ends_at = np.searchsorted(text[left], np.arange(len(batch) + 1))
-            unknown = pa.StructArray.from_arrays([pa.array(hashes[left]), pa.array(np.ones(len(left), np.int32))], ["key", "n"])
+            # With the whole vocabulary at hand, other words are in no training text.
+            left = np.flatnonzero(~seen) if len(known_words[0]) < vocabulary_size else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc"], pa.array(np.diff(offsets)), pa.array(sums[offsets[1:]] - sums[offsets[:-1]]), pa.array(np.diff(bounds) + 1),
+                [batch["doc_id"], pa.array(np.diff(offsets)), pa.array(sums[offsets[1:]] - sums[offsets[:-1]]), pa.array(np.diff(bounds) + 1),
                  pa.array(np.bincount(text, seen, len(batch)).astype(np.int64)), pa.array(np.bincount(text, value[where], len(batch))),
-                 pa.ListArray.from_arrays(pa.array(ends_at, pa.int32()), unknown)],
-                ["doc", "n_bytes", "score", "n_tokens", "n_known", "logs", "rare"],
+                 rare_grams, _listed(text[left], where[left], hashes, len(batch))],
+                ["doc_id", "n_bytes", "score", "n_tokens", "n_known", "logs", "rare_grams", "rare_words"],
             )
 
-    scored = stage(named.select("doc", "text").mapInArrow(score, schema), "scored")
-    # Words outside the table: each is looked up once for all texts, and its share goes back to them.
-    lookup = scored.select("doc", F.explode("rare").alias("r")).groupBy("doc", "r.key").agg(F.sum("r.n").alias("times"))
-    more = (
-        lookup.join(vocabulary, "key").groupBy("doc")
-        .agg(F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs"))
-    )
-    joined = scored.drop("rare").join(more, "doc", "left")
+    scored = named.select("doc_id", "text").mapInArrow(score, schema)
+    scored = stage(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
+
+    def looked_up(column: str, table: DataFrame) -> DataFrame:
+        """Keys that tasks do not hold: their values go back to the rows that have them."""
+        wanted = scored.select("row", F.explode(column).alias("r")).select("row", "r.key", F.col("r.n").alias("times"))
+        found = wanted.join(table.select("key", "value"), "key").groupBy("row")
+        return found.agg(F.sum("times").alias(f"{column}_n"), F.sum(F.col("times") * F.col("value")).alias(f"{column}_value"))
+
+    joined = scored.drop("rare_grams", "rare_words")
+    joined = joined.join(looked_up("rare_grams", likely), "row", "left").join(looked_up("rare_words", vocabulary), "row", "left")
+    joined = joined.withColumn("score", F.col("score") + F.coalesce("rare_grams_value", F.lit(0.0)))
     one_each = F.log10(F.lit(float(total + distinct + 1)))
     return joined.select(
-        F.col("doc.id").alias("doc_id"), "n_bytes", "score",
+        "doc_id", "n_bytes", "score",
         F.when(F.col("n_bytes") > 0, -F.col("score") / math.log10(2) / F.col("n_bytes")).alias("code_length"), "n_tokens",
-        (F.col("n_known") + F.coalesce("more_known", F.lit(0)) + int(texts > 0)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) + math.log10(texts + 1) - F.col("n_tokens") * one_each).alias("base_score"),
+        (F.col("n_known") + F.coalesce("rare_words_n", F.lit(0)) + int(texts > 0)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("logs") + F.coalesce("rare_words_value", F.lit(0.0)) + math.log10(texts + 1) - F.col("n_tokens") * one_each).alias("base_score"),
     )

@@ -28,19 +28,45 @@ def test_vector_links_match_all_pairs(spark):
     assert embedding_dedup.near_vectors(table.limit(0)).count() == 0
 
 
-def test_next_byte_probabilities_add_up_to_one():
-    text = np.frombuffer(b"the cat sat on the mat and the rat ran " * 20, np.uint8)
+def log_probabilities(text, wanted):
+    """Of the wanted grams after training on ``text``, with all contexts weighed at once."""
+    text = np.frombuffer(text, np.uint8)
     grams, n = np.unique(language_model.grams(text, np.array([0, len(text)])), return_counts=True)
-    levels = []
-    for depth in range(language_model.DEPTH + 1):
-        short, place = np.unique(grams & np.uint64((1 << 8 * (depth + 1)) - 1), return_inverse=True)
-        levels.append((short, np.bincount(place, n).astype(np.int64)))
-    tree = language_model.ContextTree.build(levels)
+    codes, place = np.unique(np.concatenate([grams, wanted]), return_inverse=True)
+    counts = np.bincount(place, np.concatenate([n, np.zeros(len(wanted))]))
+    *nodes, places = language_model.binary_nodes(codes, counts)
+    levels, _ = language_model.weigh(*nodes, None, language_model.DEPTH, 0)
+    return language_model.log_probability(codes, places, language_model.mix(levels, 0, None)[1])[place[len(grams) :]]
+
+
+def test_next_byte_probabilities_add_up_to_one():
+    text = b"the cat sat on the mat and the rat ran " * 20
     for context in (b"n the", b"zz th", b"\0\0\0\0\0"):
         codes = np.uint64(int.from_bytes(context, "big") << 8) | np.arange(256, dtype=np.uint64)
-        assert abs((10 ** tree.log_probability(codes)).sum() - 1) < 1e-9
+        assert abs((10 ** log_probabilities(text, codes)).sum() - 1) < 1e-9
     likely, unlikely = (np.uint64(int.from_bytes(x, "big")) for x in (b"n the ", b"n thex"))
-    assert np.diff(tree.log_probability(np.array([unlikely, likely])))[0] > 1
+    assert np.diff(log_probabilities(text, np.array([unlikely, likely])))[0] > 1
+
+
+def test_scores_match_contexts_weighed_at_once(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "FREQUENT_GRAMS", 50)
+    monkeypatch.setattr(language_model, "GROUP_GRAMS", 20)
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abc de\u00e9", k=400)) for _ in range(2)]
+    docs = spark.createDataFrame([(0, texts[0]), (1, texts[1]), (1, texts[1])], "doc_id long, text string")
+    found = language_model.score_texts(docs, docs["doc_id"] == 0).orderBy("doc_id").collect()
+    for row, text in zip(found, (texts[0], texts[1], texts[1]), strict=True):
+        data = np.frombuffer(text.encode(), np.uint8)
+        want = log_probabilities(texts[0].encode(), language_model.grams(data, np.array([0, len(data)]))).sum()
+        assert abs(row.score - want) < 1e-6
+
+
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=1000)) for _ in range(600)]
+    docs = spark.createDataFrame([(i, texts[i % 600]) for i in range(2400)], "doc_id long, text string")
+    found = language_model.score_texts(docs, docs["doc_id"] >= 0).agg({"code_length": "max"}).first()[0]
+    assert found < 3  # letters drawn at random take 4.7 bits each unless their contexts are known
 
 
 def test_scores_of_words_and_odd_texts(spark):
