@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from chainmart.llm.tables import stage
 from chainmart.llm.texts import chunks, mixed, powers, word_hashes, words
 
-MIN_WORDS = 30
+#: Short enough that one repeated line of a few words goes by itself.
+MIN_WORDS = 5
 #: Low bits of a line's hash that give way to its place, so that a minimum also tells where it stands.
 PLACE_BITS = 23
 LAST_ID = (1 << 63) - 1

@@ -100,7 +100,7 @@ def test_repeated_lines_go_and_first_ones_stay(docs, none):
     seen, want = set(), {}
     for doc_id, text in sorted(rows):
         gone = set()
-        for a, b, content in sorted(windows(text, 30)):
+        for a, b, content in sorted(windows(text, line_dedup.MIN_WORDS)):
             if content in seen:
                 gone.update(range(a, b + 1))
             seen.add(content)
@@ -112,6 +112,13 @@ def test_repeated_lines_go_and_first_ones_stay(docs, none):
     assert line_dedup.delete_repeated_lines(none).count() == 0
 
 
+def test_one_short_line_shared_by_different_texts_goes(spark):
+    rng = random.Random(5)
+    texts = [f"{prose(rng, 40)}\nSign up for our letter\n{prose(rng, 40)}" for _ in range(30)]
+    found = line_dedup.delete_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in found.collect()} == {i: t if i == 0 else t.replace("Sign up for our letter\n", "") for i, t in enumerate(texts)}
+
+
 def test_packing_gives_texts_back_and_keeps_conflicts_apart(docs, none):
     part = docs.dropDuplicates(["doc_id", "text"])
     found = packing.pack_documents(part, capacity=256).toPandas()
