@@ -22,9 +22,9 @@ UNKNOWN = "und"
 #: The sample of a language: so many characters at most, from so many texts at most.
 SAMPLE_CHARACTERS = 24_000
 SAMPLE_TEXTS = 200
-#: Texts are parsed in pieces of this many characters, thousands of pieces abreast.
+#: Texts are parsed as UTF-8, so that any script fits a small table, in pieces of this many bytes, thousands of pieces abreast.
 PIECE = 512
-#: The symbol of any letter that no sample has.
+#: The symbol of any byte that no sample has.
 UNSEEN = 0
 
 NO_LETTERS = re.compile(r"[\W\d_]+")
@@ -77,15 +77,15 @@ class Parser:
 
     @classmethod
     def learn(cls, samples: dict[str, list[str]]) -> Parser:
-        alphabet, known = np.zeros(0x110000, np.uint8), {}
-        for character in sorted({c for texts in samples.values() for t in texts for c in t})[:250]:
-            known[character] = alphabet[ord(character)] = len(known) + 1
+        sampled = {k: "".join(f"{t} " for t in texts).encode("utf-8", "surrogatepass") for k, texts in samples.items()}
+        alphabet = np.zeros(256, np.uint8)  # UTF-8 never uses all values of a byte, so one is left for UNSEEN
+        known = sorted(set(b"".join(sampled.values())))
+        alphabet[known] = np.arange(1, len(known) + 1)
         width, tables, starts, bits, at = len(known) + 1, [], [], [], 0
-        for texts in samples.values():
-            codes = [known.get(c, UNSEEN) for t in texts for c in f"{t} "]
-            # A letter outside the alphabet never matches: it parts the sample, as in the texts.
+        for data in sampled.values():
+            codes = alphabet[np.frombuffer(data, np.uint8)].tolist()
             steps = suffix_automaton(codes)
-            lost = len(steps)  # the state after a letter that the sample lacks: the next letter starts a phrase
+            lost = len(steps)  # the state after a byte that the sample lacks: the next byte starts a phrase
             table = np.full((lost + 1, width), -1, np.int64)
             for state, moves in enumerate(steps):
                 for symbol, target in moves.items():
@@ -101,8 +101,9 @@ class Parser:
 
     def code_lengths(self, texts: list[str]) -> np.ndarray:
         """Bits that each text takes in each language."""
-        codes = self.alphabet[np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)]
-        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        encoded = [t.encode("utf-8", "surrogatepass") for t in texts]
+        codes = self.alphabet[np.frombuffer(b"".join(encoded), np.uint8)]
+        sizes = np.fromiter(map(len, encoded), np.int64, len(texts))
         pieces = -(-sizes // PIECE)
         text_of = np.repeat(np.arange(len(texts)), pieces)
         number = np.arange(len(text_of)) - np.repeat(np.cumsum(pieces) - pieces, pieces)

@@ -192,6 +192,15 @@ def test_languages_are_told_apart(spark, none):
     assert {r.lang_pred for r in untaught.collect()} == {"und"}
 
 
+def test_languages_in_large_scripts_are_told_apart():
+    rng = random.Random(6)
+    words = {k: ["".join(chr(rng.randrange(0x4E00, 0x5600)) for _ in range(2)) for _ in range(600)] for k in ("aa", "bb")}
+    texts = {k: ["".join(rng.choices(words[k], k=60)) for _ in range(60)] for k in words}
+    parser = language_id.Parser.learn({"aa": texts["aa"][:40], "bb": texts["bb"][:20]})
+    for k in words:
+        assert set(parser.predict(texts[k][40:])[0]) == {k}
+
+
 def test_automaton_finds_the_longest_matches():
     rng = random.Random(3)
     sample = "".join(rng.choices("abc", k=200))
