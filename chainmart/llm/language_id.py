@@ -135,13 +135,14 @@ class Parser:
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", label_col: str = "lang") -> Parser:
-    """Learn from a bounded sample of each language in ``labelled``; rows with a null text or label teach nothing."""
+    """Learn from a bounded sample of different texts of each language in ``labelled``; rows with a null text or label teach nothing."""
     rows = labelled.filter(F.col(text_col).isNotNull() & F.col(label_col).isNotNull())
-    order = Window.partitionBy("label").orderBy(F.xxhash64("text"), "text")
-    sample = (
-        rows.select(F.col(label_col).cast("string").alias("label"), F.substring(text_col, 1, SAMPLE_CHARACTERS).alias("text"))
-        .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= SAMPLE_TEXTS)
-    )
+    rows = rows.select(F.col(label_col).cast("string").alias("label"), F.substring(text_col, 1, SAMPLE_CHARACTERS).alias("text"))
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    # Copies count once; hashes are ranked alone, so only chosen texts are moved.
+    order = Window.partitionBy("label").orderBy("hash")
+    chosen = rows.select("label", "hash").distinct().withColumn("place", F.row_number().over(order)).filter(F.col("place") <= SAMPLE_TEXTS)
+    sample = rows.join(F.broadcast(chosen), ["label", "hash"]).groupBy("label", "place").agg(F.min("text").alias("text"))
     samples: dict[str, list[str]] = {}
     for row in sample.orderBy("label", "place").toLocalIterator():
         texts = samples.setdefault(row["label"], [])

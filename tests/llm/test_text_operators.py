@@ -192,6 +192,16 @@ def test_languages_are_told_apart(spark, none):
     assert {r.lang_pred for r in untaught.collect()} == {"und"}
 
 
+def test_copies_do_not_crowd_a_language_sample(spark, monkeypatch):
+    learned = []
+    monkeypatch.setattr(language_id.Parser, "learn", learned.append)
+    rng = random.Random(7)
+    texts = [prose(rng, 300) for _ in range(6)]
+    rows = [(t, "aa") for t in texts for _ in range(250)]
+    language_id.learn_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert len(learned[0]["aa"]) == len(set(learned[0]["aa"])) == 6
+
+
 def test_languages_in_large_scripts_are_told_apart():
     rng = random.Random(6)
     words = {k: ["".join(chr(rng.randrange(0x4E00, 0x5600)) for _ in range(2)) for _ in range(600)] for k in ("aa", "bb")}
