@@ -15,8 +15,11 @@ from chainmart.sources.tables import table_path
 
 
 def with_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents whose text is in a language; texts without a letter go. ``lang`` is filled in where it is null."""
-    found = identify(docs, learn_languages(docs)).filter(F.col("lang_pred") != UNKNOWN)
+    """Documents whose text has a letter. ``lang`` is filled in where it is null, if other rows teach a language."""
+    parser = learn_languages(docs)
+    if not parser.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, parser).filter(F.col("lang_pred") != UNKNOWN)
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

@@ -6,6 +6,7 @@ import random
 import pytest
 import xxhash
 
+import corpus_pipeline
 from chainmart.llm import decontamination, language_id, line_dedup, packing, personal_data, sharding, simhash_dedup, toxicity
 from chainmart.llm.components import components
 
@@ -192,6 +193,12 @@ def test_languages_are_told_apart(spark, none):
     assert {r.lang_pred for r in untaught.collect()} == {"und"}
 
 
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "plain words", None), (2, "\u8a9e", None), (3, "12 -", None), (4, "", None), (5, None, None)]
+    found = corpus_pipeline.with_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(map(tuple, found.collect())) == rows[:2]
+
+
 def test_copies_do_not_crowd_a_language_sample(spark, monkeypatch):
     learned = []
     monkeypatch.setattr(language_id.Parser, "learn", learned.append)
