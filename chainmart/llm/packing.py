@@ -85,14 +85,15 @@ def cut_pieces(docs: DataFrame, capacity: int) -> DataFrame:
 
 
 def pack_documents(
-    docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", cluster_col: str | None = None
+    docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", cluster_col: str | None = None,
+    near: DataFrame | None = None,
 ) -> DataFrame:
     """Pack whole texts into bins of at most ``capacity`` words.
 
     Returns one row per piece: ``bin_id``, ``position`` in the bin, ``doc_id``, ``piece``, ``start``
     (characters), ``n_words`` and ``text``. A text of more than ``capacity`` words is cut between
-    words. A bin never holds two texts of a duplicate cluster (``cluster_col``, or equal texts), nor
-    two of a source; a source with more texts than half the bins gets as many bits as let it fit, each
+    words. A bin never holds two texts of a duplicate cluster (``cluster_col``, or equal texts; or the
+    groups in ``near``, as ``near_duplicates`` returns them), nor two of a source; a source with more texts than half the bins gets as many bits as let it fit, each
     for a part of its texts. Null sources and clusters conflict with nothing. Null and empty texts are
     packed as empty pieces. Rows equal in id and text stay as many as they are.
     """
@@ -103,7 +104,12 @@ def pack_documents(
     source = F.when(F.col(source_col).isNotNull(), F.xxhash64(source_col))
     named = docs.select(row.alias("_row"), source.alias("source"), cluster.alias("cluster"), text.alias("text"))
     filled = {c: F.when(F.col("n_words") > 0, F.col(c)) for c in ("source", "cluster")}
-    pieces = stage(cut_pieces(named, capacity).withColumns(filled), "pieces")
+    cut = cut_pieces(named, capacity)
+    if near is not None:  # joined to the pieces, which carry no text
+        groups = near.select(F.struct(F.col("doc_id").alias("id"), F.col("text_hash").alias("text")).alias("_row"), "component_id").distinct()
+        group = F.when(F.col("component_id").isNotNull(), F.xxhash64("component_id")).otherwise(F.col("cluster"))
+        cut = cut.join(groups, "_row", "left").withColumn("cluster", group).drop("component_id")
+    pieces = stage(cut.withColumns(filled), "pieces")
     total = pieces.agg(F.sum("n_words").alias("words"), F.count("*").alias("n")).first()
     bins = max(1, math.ceil((total["words"] or 0) / capacity))
     packs = max(1, math.ceil(total["n"] / PACK_ROWS))

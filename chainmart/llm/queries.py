@@ -41,8 +41,9 @@ def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All documents packed into sequences of fixed length."""
-    return packing.pack_documents(_table(spark, source_dir, "documents"))
+    """All documents packed into sequences of fixed length, near duplicates in different ones."""
+    docs = _table(spark, source_dir, "documents")
+    return packing.pack_documents(docs, near=simhash_dedup.near_duplicates(docs, shingle_words=3, distance=3))
 
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 import corpus_pipeline
-from chainmart.llm import decontamination, language_id, line_dedup, packing, personal_data, sharding, simhash_dedup, toxicity
+from chainmart.llm import decontamination, language_id, line_dedup, packing, personal_data, queries, sharding, simhash_dedup, toxicity
 from chainmart.llm.components import components
 
 SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe".split()
@@ -135,6 +135,18 @@ def test_packing_gives_texts_back_and_keeps_conflicts_apart(docs, none):
     assert packing.pack_documents(none).count() == 0
 
 
+def test_near_copies_are_packed_apart(spark, tmp_path):
+    rng = random.Random(8)
+    text = prose(rng, 400)
+    rows = [(i, f"{text} {SYLLABLES[i]}", None) for i in range(8)] + [(i, prose(rng, 100), None) for i in range(8, 40)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.packed_sequences(spark, str(tmp_path)).toPandas()
+    near = found[found.doc_id < 8]
+    assert len(found) == 40
+    groups = {r.doc_id: r.component_id for r in simhash_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert len({groups[i] for i in range(8)}) == 1 and near.bin_id.nunique() == 8
+
+
 def test_best_fit_takes_the_tightest_bin_without_a_conflict():
     assert packing.best_fit([6, 5, 4, 4], [-1] * 4, [-1] * 4, 10) == [0, 1, 0, 1]
     assert packing.best_fit([6, 5, 4], [1, 2, 1], [-1] * 3, 10) == [0, 1, 1]
