@@ -1,7 +1,9 @@
 import datetime as dt
+import json
 import os
 import tempfile
 
+import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -39,3 +41,30 @@ def test_fetch_lands_one_row_per_unit_with_errors_kept(spark, tiny):
     assert {r.error for r in rows if r.coin == "dogecoin"} == {"HTTP 429 Too Many Requests"}
     ok = [r for r in rows if r.coin == "bitcoin" and r.endpoint == "blocks" and r.request_date == dt.date(2024, 1, 2)]
     assert '"date": "2024-01-02"' in ok[0].body and ok[0].body.count("/bitcoin/blocks") == 1
+
+
+def test_a_day_of_several_pages_lands_whole_or_as_an_error():
+    class Pages:
+        """Answers with 100 records a page (made up for the test)."""
+
+        def __init__(self, records, broken_from=None):
+            self.records, self.broken_from = records, broken_from
+
+        def fetch(self, request):
+            start = request["params"].get("offset", 0)
+            if self.broken_from is not None and start >= self.broken_from:
+                return None, "HTTP 402 Payment Required"
+            page = ", ".join('{"id": %d, "fee_usd": 0.0000}' % i for i in range(start, min(start + 100, self.records)))
+            return '{"context": {"code": 200}, "data": [%s], "more": 1}' % page, None
+
+    def land(transport):
+        plan = pd.DataFrame([{"coin": "bitcoin", "endpoint": "blocks", "date_param": "2024-01-02"}])
+        return next(api._fetcher("chain", transport, 100, 0.0, False)(iter([plan]))).iloc[0]
+
+    for records in (0, 99, 100, 101, 250):
+        row = land(Pages(records))
+        body = json.loads(row.body)
+        assert row.error is None and [r["id"] for r in body["data"]] == list(range(records)) and body["more"] == 1
+        assert row.body.count("0.0000") == records
+    row = land(Pages(250, broken_from=200))
+    assert row.body is None and "402" in row.error
