@@ -20,6 +20,8 @@ from chainmart.llm.texts import LOWER, chunks, mixed, word_hashes, words
 #: Word places that a seed reads.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5))
 MIN_WORDS = 13
+#: Items of fewer than ``MIN_WORDS`` words are cut into parts, one of which no replaced word hits: each is a seed of 1 to 4 words.
+SHORT_MASKS = tuple(tuple(range(size)) for size in range(1, 5))
 MIN_SIMILARITY = 0.8
 #: Benchmark bytes held in memory at a time; a larger benchmark is compared block by block.
 BLOCK_BYTES = 4 << 20
@@ -77,12 +79,27 @@ class Benchmark:
             table[found[order] >> np.uint64(64 - TABLE_BITS)] = True
             seeds.append((found[order], order))
             tables.append(table)
+        sizes = np.diff(bounds)
+        parts = (sizes * (1 - MIN_SIMILARITY) + 1e-9).astype(np.int64) + 1
+        item = np.repeat(np.arange(len(sizes)), sizes)
+        inner = np.arange(len(item)) - bounds[item]
+        size = (sizes // parts)[item]
+        for mask in SHORT_MASKS:
+            at = np.flatnonzero((sizes[item] < MIN_WORDS) & (size == len(mask)) & (inner % len(mask) == 0) & (inner // len(mask) < parts[item]))
+            found = seed_hashes(hashes, mask)[at]
+            order = np.argsort(found, kind="stable")
+            table = np.zeros(1 << TABLE_BITS if len(at) else 0, bool)
+            table[found >> np.uint64(64 - TABLE_BITS)] = True
+            seeds.append((found[order], at[order]))
+            tables.append(table)
         return cls(hashes, bounds, seeds, tables)
 
     def overlaps(self, hashes: np.ndarray, bounds: np.ndarray, min_words: int, similarity: float) -> Iterator[tuple[int, int, int, int, int]]:
         """Text, item, first word in the text, words and equal words of each overlap that is long and similar enough."""
         aligned = []
-        for mask, (known, places), table in zip(MASKS, self.seeds, self.tables):
+        for mask, (known, places), table in zip(MASKS + SHORT_MASKS, self.seeds, self.tables):
+            if not len(known):
+                continue
             found = seed_hashes(hashes, mask)
             at = np.flatnonzero(table[found >> np.uint64(64 - TABLE_BITS)])
             low, high = np.searchsorted(known, found[at], "left"), np.searchsorted(known, found[at], "right")
@@ -93,12 +110,12 @@ class Benchmark:
             text, item = np.searchsorted(bounds, at, "right") - 1, np.searchsorted(self.bounds, place, "right") - 1
             inside = at + mask[-1] < bounds[text + 1]
             aligned.append(np.stack([text, item, at - place], 1)[inside])
-        for text, item, shift in np.unique(np.concatenate(aligned), axis=0).tolist():
+        for text, item, shift in np.unique(np.concatenate(aligned), axis=0).tolist() if aligned else ():
             start = max(int(self.bounds[item]), int(bounds[text]) - shift)
             end = min(int(self.bounds[item + 1]), int(bounds[text + 1]) - shift)
             same = self.hashes[start:end] == hashes[start + shift : end + shift]
             first, last = longest_overlap(same, similarity)
-            if last - first >= min_words:
+            if last - first >= min(min_words, int(self.bounds[item + 1] - self.bounds[item])):
                 yield text, item, start + first + shift - int(bounds[text]), last - first, int(same[first:last].sum())
 
 
@@ -116,8 +133,8 @@ def contaminated(
 
     Words are runs of non-space characters, compared without regard to the case of A-Z. Returns one
     row per document, item and alignment: ``doc_id``, ``item_id``, ``first_word`` (in the document,
-    from 0), ``n_words``, ``n_equal``. Clean documents, and null or empty texts, give no row; nor do
-    items of fewer words. Repeated rows give repeated results.
+    from 0), ``n_words``, ``n_equal``. An item of fewer words counts where all of it
+    overlaps. Clean documents, and null or empty texts, give no row. Repeated rows give repeated results.
     """
     items = benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -184,6 +184,20 @@ def test_benchmark_passages_are_found_with_words_replaced(spark, docs, none):
     assert decontamination.contaminated(none, bench).count() == decontamination.contaminated(docs, bench.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_whole(spark):
+    item = "q0 q1 q2 q3 q4 q5 q6 q7 q8 q9 q10 q11".split()
+    items, texts = [], []
+    for size in range(1, 13):
+        words = [f"{w}n{size}" for w in item[:size]]
+        items.append((size, " ".join(words)))
+        texts.append((size, f"ba ce {' '.join(words)} di"))
+        texts += [(100 * size + i, " ".join(["fo", *words[:i], "gu", *words[i + 1 :]])) for i in range(1, size - 1) if size >= 5]
+        if size > 1:
+            texts.append((-size, f"ba {' '.join(words[:-1])} di"))
+    found = decontamination.contaminated(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == sorted((d, d if d < 100 else d // 100) for d, _ in texts if d > 0)
+
+
 def test_seeds_hit_every_overlap_with_a_fifth_replaced():
     for replaced in itertools.combinations(range(13), 2):
         assert any(
