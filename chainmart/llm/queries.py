@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainmart.llm import decontamination, embedding_dedup, language_id, language_model, line_dedup, packing, personal_data
-from chainmart.llm import sharding, simhash_dedup, toxicity
+from chainmart.llm import centroid_clusters, decontamination, embedding_dedup, language_id, language_model, lexical_search, line_dedup
+from chainmart.llm import packing, personal_data, sharding, simhash_dedup, toxicity, url_filters
 from chainmart.runtime import new_run_folder
 from chainmart.sources.tables import table_path
 
 SHARDS = 24
+#: Sections of sites that are kept or left out whatever the host list says.
+ADDRESS_RULES = (
+    url_filters.Rule("net", "/", "block"),
+    url_filters.Rule("example.net", "/en/", "allow"),
+    url_filters.Rule("example.com", "/de/", "block"),
+    url_filters.Rule("org", "/fr/", "allow"),
+)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -97,7 +104,25 @@ def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     def listed(spans: F.Column) -> F.Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
-    counts = {f"n_{kind}": F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long") for i, kind in enumerate(personal_data.KINDS[:4])}
+    def counted(kind: int) -> F.Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{personal_data.KINDS[kind]}")
+
     return found.select(
-        "doc_id", *(c.alias(name) for name, c in counts.items()), F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
+        "doc_id", *map(counted, range(4)), F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     )
+
+
+def page_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which pages to keep, by their address alone."""
+    return url_filters.judge_addresses(_table(spark, source_dir, "pages"), ADDRESS_RULES)
+
+
+def benchmark_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that come closest to each benchmark item."""
+    return lexical_search.search(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cluster of each embedding, with sums of distances and a digest of the cluster's centroid."""
+    found = centroid_clusters.cluster_vectors(_table(spark, source_dir, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))

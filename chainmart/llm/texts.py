@@ -41,9 +41,9 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.Re
             start = end
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of each run of non-space bytes, and n + 1 bounds: the words of each text."""
-    inner = ~SPACE[data]
+def words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each run of bytes that are no ``gaps`` (space), and n + 1 bounds: the words of each text."""
+    inner = ~gaps[data]
     first, last = inner.copy(), inner.copy()
     first[1:] &= ~inner[:-1]
     last[:-1] &= ~inner[1:]
