@@ -15,15 +15,13 @@ on the key followed by a union, so no step ever holds a whole table or group in
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Arrival coordinates map to ids as batch_seq * 2^20 + pos: a response page holds far fewer
-# than 2^20 records, and batch sequence numbers stay below 2^42, so ids fit in 63 bits.
-POSITION_BITS = 20
-LINE_BITS = 32
+# Records of one response, or lines of one file, that are numbered together.
+PIECE_BITS = 16
 
 
 def _columns(order: Sequence[Column | str]) -> list[Column]:
@@ -60,40 +58,46 @@ def max_id(target: DataFrame, id_col: str = "id") -> DataFrame:
     return target.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("base_id"))
 
 
-def arrival_id_offset(batch_seq: Column, pos: Column) -> Column:
-    """A positive offset that increases with arrival order (batch_seq, pos)."""
-    return (
-        F.when(pos < F.lit(1 << POSITION_BITS), batch_seq * F.lit(1 << POSITION_BITS) + pos + 1)
-        .otherwise(F.raise_error(F.lit("record position too large for id assignment")).cast("bigint"))
-    )
+def last_arrivals(batch: DataFrame, keys: Sequence[str], arrival: Sequence[str]) -> DataFrame:
+    """One row per key: its last row by ``arrival``, and ``first_arrival``, the arrival of its first.
 
-
-def assign_serial_ids(target: DataFrame, arrivals: DataFrame, keys: Sequence[str], offset: Column) -> DataFrame:
-    """Ids for the keys of ``arrivals`` that ``target`` does not hold.
-
-    An id is the target's largest id plus an offset computed from the key's first arrival
-    (``offset`` must grow with arrival order and be unique per arrival). Ids are therefore
-    distinct, above every stored id, ordered by first arrival, and the same on every run,
-    without a global sort or a window spanning a whole group.
+    Rows of a key are combined before the shuffle, so a hot key costs no more than others.
     """
-    firsts = arrivals.groupBy(*keys).agg(F.min(offset).alias("_offset"))
-    new_keys = firsts.join(target.select(*keys), list(keys), "left_anti")
-    base_id = max_id(target).scalar()
-    return new_keys.select(*keys, (base_id + F.col("_offset")).alias("id"))
+    order = F.struct(*arrival)
+    rest = [c for c in batch.columns if c not in keys]
+    found = batch.groupBy(*keys).agg(F.max_by(F.struct(*rest), order).alias("_last"), F.min(order).alias("first_arrival"))
+    return found.select(*keys, "_last.*", "first_arrival")
 
 
+def numbered(rows: DataFrame, order: str, materialize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``rows`` with ``number``: 1, 2, 3 and so on by the struct column ``order``, without a gap.
 
+    ``order`` is an arrival: a response or file, then a place in it. Places are cut into pieces of
+    2^16. Pieces are counted, the counts are added up within ranges of pieces and then over the ranges,
+    and each row adds its own rank in its piece. So no task orders more than a piece or a range of counts.
+    """
+    *coarse, fine = rows.schema[order].dataType.names
+    piece = F.struct(*(F.col(f"{order}.{c}").alias(c) for c in coarse), F.shiftright(f"{order}.{fine}", PIECE_BITS).alias("part"))
+    rows = materialize(rows.withColumn("_piece", piece))
+    counts = rows.groupBy("_piece").agg(F.count(F.lit(1)).alias("n"))
+    counts = materialize(counts.repartitionByRange("_piece").withColumn("_range", F.spark_partition_id()))
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each partition of the counts.
+    ranges = counts.groupBy("_range").agg(F.sum("n").alias("n")).select(
+        "_range", F.coalesce(F.sum("n").over(before.orderBy("_range")), F.lit(0)).alias("_earlier"))
+    offsets = counts.join(F.broadcast(ranges), "_range").select(
+        "_piece", (F.col("_earlier") + F.coalesce(F.sum("n").over(before.partitionBy("_range").orderBy("_piece")), F.lit(0))).alias("_before"))
+    rank = F.row_number().over(Window.partitionBy("_piece").orderBy(order))
+    return rows.withColumn("_rank", rank).join(offsets, "_piece").withColumn("number", F.col("_before") + F.col("_rank")).drop("_piece", "_rank", "_before")
+
+
+def assign_serial_ids(target: DataFrame, arrivals: DataFrame, keys: Sequence[str], arrival: Sequence[str],
+                      materialize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Ids for the keys of ``arrivals`` that ``target`` does not hold.
 
-def file_order_offset(rows: DataFrame, file_col: str, day_col: str, line_col: str) -> DataFrame:
-    """Adds ``_offset`` = file rank by (day, file) * 2^32 + line number.
-
-    Ranking runs over the distinct files only (one row per file, however many lines they
-    hold), and that file list is broadcast back to the rows.
+    Ids follow the target's largest one without a gap, in the order of the keys' first arrivals, and are
+    the same on every run.
     """
-    files = rows.select(day_col, file_col).distinct()
-    ranked = files.withColumn(
-        "_file_rank", F.row_number().over(Window.orderBy(F.col(day_col).asc_nulls_first(), F.col(file_col)))
-    )
-    return rows.join(F.broadcast(ranked), [day_col, file_col], "left").withColumn(
-        "_offset", F.col("_file_rank").cast("bigint") * F.lit(1 << LINE_BITS) + F.col(line_col)
-    )
+    firsts = arrivals.groupBy(*keys).agg(F.min(F.struct(*arrival)).alias("first_arrival"))
+    new = numbered(firsts.join(target.select(*keys), list(keys), "left_anti"), "first_arrival", materialize)
+    return new.select(*keys, (max_id(target).scalar() + F.col("number")).alias("id"))

@@ -14,13 +14,15 @@ from chainmart.sources import seeds, tables
 class Sources:
     """Lazily read source tables of one folder, each read at most once per plan."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, as_of: dt.date | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str, as_of: dt.date | None = None, **held: DataFrame):
+        """``held`` names tables that stand in for those of the folder, such as loaded ones."""
         self.spark = spark
         self.source_dir = source_dir
         self._as_of = as_of
+        self._held = held
 
     def table(self, name: str) -> DataFrame:
-        return tables.read_table(self.spark, self.source_dir, name)
+        return self._held[name] if name in self._held else tables.read_table(self.spark, self.source_dir, name)
 
     @cached_property
     def coin_registry(self) -> DataFrame:

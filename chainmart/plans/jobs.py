@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from chainmart.models import marts, staging
 from chainmart.operators import incremental, merge, normalize, quality
 from chainmart.operators.gate import with_registry_flag
-from chainmart.operators.loads import MARKET, MARKET_KEY, TRANSACTIONS, BLOCKS, merge_into
+from chainmart.operators.loads import BLOCKS, MARKET, MARKET_KEY, TRANSACTIONS, chain_load, market_load, merge_into
 from chainmart.plans.context import Sources
-from chainmart.plans.loads import open_warehouse, stage_raw_tables
+from chainmart.plans.loads import open_warehouse, record_chain_audit, stage_raw_tables
+from chainmart.plans.models import day_overview
 from chainmart.runtime import path_join
 from chainmart.sinks.warehouse import TableLayout, Warehouse
+from chainmart.sources import seeds
 from chainmart.streaming import landing
 
 FACT_KEY = ("tx_hash", "coin_symbol")
@@ -30,37 +32,67 @@ def fact_layout(df: DataFrame) -> TableLayout:
     return mart_layout("fct_transactions", df, "part_date", "tx_timestamp_utc")
 
 
-def build_marts(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """Seed, stage, build every mart in full, then run the source test suite.
+def write_marts(wh: Warehouse, src: Sources) -> DataFrame:
+    """Write every mart in full, replacing earlier versions, then run the source test suite on the raw tables.
 
-    Staging models are published as temporary views; marts are written as tables,
-    replacing earlier versions. Marts are written even when checks fail; the suite's rows
-    are returned.
+    Marts are written even when checks fail; the suite's rows are returned.
     """
-    src = Sources(spark, source_dir, as_of)
-    wh = open_warehouse(spark, "build-marts")
     src.coin_seed.createOrReplaceTempView("seed_coins")
     src.stg_blocks.createOrReplaceTempView("stg_blocks")
     src.stg_transactions.createOrReplaceTempView("stg_transactions")
     src.stg_prices_volumes.createOrReplaceTempView("stg_prices_volumes")
-    dim_date = src.dim_date
+    fact = src.fct_transactions
+    wh.overwrite(fact_layout(fact), fact)
+    stored = wh.read(fact_layout(fact))
     built = {
-        "dim_date": (dim_date, None, None),
-        "dim_date_keyed": (marts.dim_date_keyed(dim_date), None, None),
-        "dim_cryptocurrency": (src.dim_cryptocurrency, None, None),
-        "dim_block": (src.dim_block, None, None),
-        "fct_transactions": (src.fct_transactions, "part_date", "tx_timestamp_utc"),
-        "fct_transactions_star": (src.fct_transactions_star, "part_date", "tx_timestamp_utc"),
-        "fct_daily_market_summary": (src.fct_daily_market_summary, None, None),
-        "fct_daily_block_summary": (src.fct_daily_block_summary, None, None),
+        "dim_date": src.dim_date,
+        "dim_date_keyed": marts.dim_date_keyed(src.dim_date),
+        "dim_cryptocurrency": src.dim_cryptocurrency,
+        "dim_block": src.dim_block,
+        "fct_transactions_star": marts.fct_transactions_star(stored, src.spine, src.coin_seed, src.stg_blocks),
+        "fct_daily_market_summary": src.fct_daily_market_summary,
+        "fct_daily_block_summary": src.fct_daily_block_summary,
     }
-    for name, (df, day_col, day_src) in built.items():
-        wh.overwrite(mart_layout(name, df, day_col, day_src), df)
+    for name, df in built.items():
+        days = ("part_date", "tx_timestamp_utc") if name == "fct_transactions_star" else ()
+        wh.overwrite(mart_layout(name, df, *days), df)
     suite = quality.source_test_suite(
         src.chain_blocks, staging.conform_transactions(src.chain_transactions), src.market_prices,
         staging.conform_market(src.market_prices),
     )
-    return wh.checkpoint(suite)
+    wh.overwrite(mart_layout("check_results", suite), suite)
+    return wh.read_named("check_results", None)
+
+
+def build_marts(spark: SparkSession, source_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Seed, stage, build every mart in full, then run the source test suite.
+
+    Staging models are published as temporary views; marts are written as tables.
+    """
+    return write_marts(open_warehouse(spark, "build-marts"), Sources(spark, source_dir, as_of))
+
+
+def first_load(spark: SparkSession, source_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """Set up a warehouse from landed responses alone: coins, raw tables and marts.
+
+    Raw tables begin empty. Each step reads only what earlier ones stored. Returns the day overview of the
+    loaded tables; given the same warehouse again, nothing changes.
+    """
+    src = Sources(spark, source_dir)
+    wh = wh or open_warehouse(spark, "first-load")
+    for layout in (BLOCKS, TRANSACTIONS, MARKET):
+        if not wh.is_stored(layout):
+            wh.overwrite(layout, spark.createDataFrame([], layout.schema))
+    coins = seeds.seed_coins(src.coin_registry, seeds.tracked_coins(spark))
+    wh.overwrite(mart_layout("coin_registry", coins), coins)
+    registry = wh.read_named("coin_registry", None)
+    record_chain_audit(wh, src.chain_responses, chain_load(wh, src.chain_responses, registry))
+    market_load(wh, src.market_responses, registry)
+    loaded = Sources(spark, source_dir, coin_registry=registry, chain_blocks=wh.read(BLOCKS), chain_transactions=wh.read(TRANSACTIONS),
+                     market_prices=wh.read(MARKET))
+    write_marts(wh, loaded)
+    wh.drop_staging()
+    return day_overview(loaded)
 
 
 def incremental_append_market(spark: SparkSession, source_dir: str) -> DataFrame:

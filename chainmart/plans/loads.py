@@ -17,10 +17,13 @@ from chainmart.operators.loads import (
     BLOCKS,
     MARKET,
     MARKET_KEY,
+    REFUSED_BLOCKS,
+    REFUSED_TRANSACTIONS,
     TRANSACTIONS,
     TX_KEY,
     chain_load,
     dump_load,
+    keep_refused,
     market_load,
     merge_into,
 )
@@ -28,6 +31,7 @@ from chainmart.operators.quality import block_fit_failures, transaction_fit_fail
 from chainmart.plans.context import Sources
 from chainmart.runtime import new_run_folder
 from chainmart.sinks.warehouse import TableLayout, Warehouse
+from chainmart.sources.dumps import read_dump_folder
 
 
 def open_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
@@ -60,7 +64,7 @@ def upsert_blocks(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = open_warehouse(spark, "upsert-blocks")
     stage_raw_tables(wh, src, BLOCKS)
     batch = fitting_blocks(wh.checkpoint(normalize.normalize_blocks(src.chain_responses)), src.coin_registry)
-    merge_into(wh, BLOCKS, merge.latest_per_key(batch, BLOCK_KEY, ARRIVAL).select(*BLOCKS.columns), BLOCK_KEY)
+    merge_into(wh, BLOCKS, merge.latest_per_key(batch, BLOCK_KEY, ARRIVAL), BLOCK_KEY)
     wh.drop_staging()
     return wh.read(BLOCKS)
 
@@ -72,11 +76,7 @@ def upsert_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     stage_raw_tables(wh, src, TRANSACTIONS)
     staged = wh.checkpoint(normalize.normalize_transactions(src.chain_responses))
     batch = wh.checkpoint(fitting_transactions(staged, src.coin_registry))
-    new_ids = merge.assign_serial_ids(
-        wh.read(TRANSACTIONS), batch, TX_KEY, merge.arrival_id_offset(F.col("batch_seq"), F.col("pos"))
-    )
-    winners = merge.latest_per_key(batch, TX_KEY, ARRIVAL).withColumn("id", F.lit(None).cast("bigint"))
-    merge_into(wh, TRANSACTIONS, winners.select(*TRANSACTIONS.columns), TX_KEY, new_ids=new_ids)
+    merge_into(wh, TRANSACTIONS, merge.last_arrivals(batch, TX_KEY, ARRIVAL), TX_KEY, id_col="id")
     wh.drop_staging()
     return wh.read(TRANSACTIONS)
 
@@ -106,10 +106,9 @@ def insert_new_blocks(spark: SparkSession, source_dir: str) -> DataFrame:
 def assign_serial_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ids for landed transaction keys that no stored transaction holds."""
     src = Sources(spark, source_dir)
+    wh = open_warehouse(spark, "serial-ids")
     arrivals = normalize.normalize_transactions(src.chain_responses)
-    return merge.assign_serial_ids(
-        src.chain_transactions, arrivals, TX_KEY, merge.arrival_id_offset(F.col("batch_seq"), F.col("pos"))
-    )
+    return merge.assign_serial_ids(src.chain_transactions, arrivals, TX_KEY, ARRIVAL, wh.checkpoint)
 
 
 def chain_daily_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -124,9 +123,10 @@ def chain_daily_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def record_chain_audit(wh: Warehouse, responses: DataFrame, result) -> None:
-    """Write per-unit landing counts and gate decisions next to the loaded tables."""
-    audit.load_audit(responses).write.mode("append").parquet(wh.path("load_audit"))
-    result.block_units.unionByName(result.transaction_units).write.mode("append").parquet(wh.path("load_units"))
+    """Write per-unit landing counts and gate decisions of the latest load next to the loaded tables."""
+    units = result.block_units.unionByName(result.transaction_units)
+    for name, rows in (("load_audit", audit.load_audit(responses)), ("load_units", units)):
+        wh.overwrite(TableLayout(name, rows.schema), rows)
 
 
 def rebuild_raw_from_landing(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -145,39 +145,37 @@ def market_daily_load(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = open_warehouse(spark, "market-load")
     stage_raw_tables(wh, src, MARKET)
     counts = market_load(wh, src.market_responses, src.coin_registry)
-    counts.write.mode("append").parquet(wh.path("market_load_counts"))
+    wh.overwrite(TableLayout("market_load_counts", counts.schema), counts)
     wh.drop_staging()
     return wh.read(MARKET)
 
 
-DUMP_FILES_GLOB = "dumps/*/*.tsv"
-
-
-def dump_rows(spark: SparkSession, src: Sources) -> DataFrame:
-    """Dump rows from the tab-separated files under ``<source_dir>/dumps`` when they are there
-    (file paths kept relative to the source folder), else from the pre-read rows table."""
-    from chainmart.sources.dumps import read_dump_files
-
-    root = src.source_dir.rstrip("/")
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/dumps")
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return src.tx_dump_rows
-    rows = read_dump_files(spark, f"{root}/{DUMP_FILES_GLOB}")
-    return rows.withColumn("source_file", F.regexp_extract("source_file", r"(dumps/.*)$", 1))
-
-
 def dump_file_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load transaction dump files, one unit per file; returns the transaction table."""
+    """Load transaction dump rows, one unit per file; returns the transaction table."""
     src = Sources(spark, source_dir)
     wh = open_warehouse(spark, "dump-load")
     stage_raw_tables(wh, src, BLOCKS, TRANSACTIONS)
-    files = dump_load(wh, dump_rows(spark, src), src.coin_registry)
-    files.write.mode("append").parquet(wh.path("dump_files"))
+    files = dump_load(wh, src.tx_dump_rows, src.coin_registry)
+    wh.overwrite(TableLayout("dump_files", files.schema), files)
     wh.drop_staging()
     return wh.read(TRANSACTIONS)
 
 
+def load_dump_folder(spark: SparkSession, source_dir: str, folder: str, wh: Warehouse | None = None) -> DataFrame:
+    """Load all dump files in ``folder``, at any depth, into the transaction table of ``source_dir``.
+
+    Returns the table with ``source_file`` and ``line_number``, the line whose values a row holds; they are null
+    for rows that no file wrote. Given a warehouse, the load goes on from its tables.
+    """
+    src = Sources(spark, source_dir)
+    wh = wh or open_warehouse(spark, "dump-folder")
+    stage_raw_tables(wh, src, BLOCKS, TRANSACTIONS)
+    files = dump_load(wh, read_dump_folder(spark, folder, wh.checkpoint), src.coin_registry)
+    wh.overwrite(TableLayout("dump_files", files.schema), files)
+    wh.drop_staging()
+    return wh.read_with_day(TRANSACTIONS).select(*TRANSACTIONS.columns, "source_file", "line_number")
+
+
 def constraint_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accept or refuse each landed chain unit; refused units' rows go to a quarantine."""
     src = Sources(spark, source_dir)
@@ -192,8 +190,6 @@ def constraint_gate(spark: SparkSession, source_dir: str) -> DataFrame:
                                materialize=wh.checkpoint)
     )
     tx_units = gate.unit_decisions(flagged_tx, "transactions")
-    from chainmart.operators.loads import quarantine
-
-    quarantine(wh, "chain_blocks", gate.refused_rows(flagged_blocks, block_units))
-    quarantine(wh, "chain_transactions", gate.refused_rows(flagged_tx, tx_units))
+    keep_refused(wh, REFUSED_BLOCKS, gate.refused_rows(flagged_blocks, block_units))
+    keep_refused(wh, REFUSED_TRANSACTIONS, gate.refused_rows(flagged_tx, tx_units))
     return block_units.unionByName(tx_units)

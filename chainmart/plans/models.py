@@ -124,7 +124,11 @@ def blocks_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def coin_day_overview(spark: SparkSession, source_dir: str) -> DataFrame:
-    src = Sources(spark, source_dir)
+    return day_overview(Sources(spark, source_dir))
+
+
+def day_overview(src: Sources) -> DataFrame:
+    """Blocks, fees, transactions and price of each coin and day in the tables of ``src``."""
     return metrics.coin_day_overview(
         src.fct_daily_block_summary,
         metrics.transaction_volume_daily(src.stg_transactions),

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from chainmart.runtime import path_join
 
 # Folder of a table's state files; the highest number is the present state.
 STATES = "_states"
+# Sub-folder of a warehouse that notes the tables' states at the beginning of each step of a stream.
+STEPS = "_steps"
 # Sub-folder of a warehouse holding this run's intermediate (staging) tables.
 STAGING = "_staging"
 
@@ -36,11 +39,17 @@ class TableLayout:
     # Derived partition column and the timestamp (or date) column it comes from; None = unpartitioned.
     day_column: str | None = None
     day_source: str | None = None
+    # Columns stored beside the declared ones that say where a row came from; null if not known.
+    origin: T.StructType = T.StructType()
 
     @property
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
+    @property
+    def stored_fields(self) -> list[T.StructField]:
+        return [*self.schema.fields, *self.origin.fields]
+
 
 class Warehouse:
     """A folder of tables, one subfolder per table name."""
@@ -61,22 +70,53 @@ class Warehouse:
         fs, hadoop_path = self._file_system(path)
         return sorted(s.getPath().getName() for s in fs.listStatus(hadoop_path)) if fs.exists(hadoop_path) else []
 
+    def finished(self, folder: str) -> list[str]:
+        """Sub-folders of ``folder`` whose rows were written to the end."""
+        return [n for n in self._children(self.path(folder)) if "_SUCCESS" in self._children(path_join(self.path(folder), n))]
+
     def state(self, name: str) -> dict[str, str] | None:
         """The version that holds each partition (one named "" if there are none); None if never written."""
         states = [n for n in self._children(path_join(self.path(name), STATES)) if n.endswith(".json")]
         if not states:
             return None
-        return json.loads(self.spark.read.text(path_join(self.path(name), STATES, states[-1]), wholetext=True).first()[0])
+        return self._json(path_join(self.path(name), STATES, states[-1]))
 
-    def _put_state(self, name: str, state: dict[str, str]) -> None:
+    def _json(self, path: str):
+        fs, hadoop_path = self._file_system(path)
+        stream = fs.open(hadoop_path)
+        try:
+            return json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def _put_state(self, name: str, state: dict[str, str] | None) -> None:
         folder = path_join(self.path(name), STATES)
         number = 1 + max([int(n[:-5]) for n in self._children(folder) if n.endswith(".json")], default=0)
+        if not self._put_json(folder, f"{number:012d}.json", state):
+            raise OSError(f"another writer has changed table {name}")
+
+    def _put_json(self, folder: str, name: str, value) -> bool:
+        """Write a small file that appears whole or not at all; false if it is there already."""
         fs, written = self._file_system(path_join(folder, f"{uuid.uuid4().hex}.tmp"))
         stream = fs.create(written)
-        stream.write(bytearray(json.dumps(state).encode()))
+        stream.write(bytearray(json.dumps(value).encode()))
         stream.close()
-        if not fs.rename(written, self._file_system(path_join(folder, f"{number:012d}.json"))[1]):
-            raise OSError(f"another writer has changed table {name}")
+        return fs.rename(written, self._file_system(path_join(folder, name))[1])
+
+    def begin_step(self, step: str, names: Sequence[str]) -> None:
+        """Begin a step that changes the tables ``names``, perhaps again after a stop.
+
+        The first time, their states are noted down. If the step was begun before and then stopped, at
+        whatever point, they go back to that state, so that the step takes effect once.
+        """
+        folder = path_join(self.root, STEPS)
+        if f"{step}.json" in self._children(folder):
+            before = self._json(path_join(folder, f"{step}.json"))
+            for name, state in before.items():
+                if self.state(name) != state:
+                    self._put_state(name, state)
+        else:
+            self._put_json(folder, f"{step}.json", {name: self.state(name) for name in names})
 
     def adopt(self, layout: TableLayout, rows: DataFrame) -> None:
         """Begin the table from ``rows``, read in place, unless it is already stored.
@@ -104,13 +144,13 @@ class Warehouse:
         return [path_join(self.path(name), f"stored_version={version}", part) for part, version in sorted(state.items())]
 
     def read_with_day(self, layout: TableLayout) -> DataFrame:
-        """The table's rows plus its partition column, so filters on it prune partitions."""
+        """The table's rows plus its origin and partition columns; filters on the latter prune partitions."""
         state = self.state(layout.name)
         if not state:
             rows = self._adopted.get(layout.name) if state is None else None
-            rows = self.spark.createDataFrame([], layout.schema) if rows is None else self.conform(layout, rows)
+            rows = self.conform(layout, self.spark.createDataFrame([], layout.schema) if rows is None else rows)
             return self._with_day(layout, rows) if layout.day_column else rows
-        schema = T.StructType(list(layout.schema.fields))
+        schema = T.StructType(list(layout.stored_fields))
         if layout.day_column:
             schema = schema.add(layout.day_column, T.DateType())
         return self._reader(layout.name).schema(schema).parquet(*self._folders(layout.name, state)).select(*schema.names)
@@ -120,12 +160,13 @@ class Warehouse:
 
     @staticmethod
     def conform(layout: TableLayout, df: DataFrame) -> DataFrame:
-        """``df`` with exactly the table's columns, cast to the declared types.
+        """``df`` with exactly the table's columns, cast to the declared types; origin columns may be missing.
 
         Loads validate bounds before writing, so the casts never truncate; they keep every
         file of a table on one physical schema.
         """
-        return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in layout.schema.fields])
+        known = set(df.columns) | set(layout.columns)
+        return df.select(*[(F.col(f.name) if f.name in known else F.lit(None)).cast(f.dataType).alias(f.name) for f in layout.stored_fields])
 
     def _write_version(self, layout: TableLayout, df: DataFrame) -> dict[str, str]:
         """Write ``df`` as a new version and return the partitions it holds.
@@ -163,7 +204,7 @@ class Warehouse:
         path = path_join(self.root, STAGING, uuid.uuid4().hex)
         df.write.mode("errorifexists").parquet(path)
         self._staged = True
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def drop_staging(self) -> None:
         """Remove the staging tables this warehouse wrote in this run.

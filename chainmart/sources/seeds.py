@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from chainmart import schemas
 from chainmart.config import COINS
 
+# Checked sets that are still cached.
+_cached: list[DataFrame] = []
+
 
 def bounded(df: DataFrame, max_rows: int) -> DataFrame:
     """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
@@ -24,10 +27,17 @@ def bounded(df: DataFrame, max_rows: int) -> DataFrame:
     are recomputed from lineage).
     """
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _cached.append(df)
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 
 
+def release_bounded() -> None:
+    """Drop the sets that ``bounded`` has cached. Whatever still uses one derives it again."""
+    while _cached:
+        _cached.pop().unpersist()
+
+
 def read_seed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Coin metadata seed from a header CSV (symbol, full_name, project_website), typed explicitly."""
     return spark.read.csv(path, header=True, schema=schemas.COIN_REGISTRY, mode="FAILFAST")

@@ -337,3 +337,55 @@ def market_daily_load(stored: list[dict], responses: list[dict], registry: set)
     accepted = [r for r in rows if r["price_date"] not in bad_days]
     cols = ("coin_symbol", "price_date", "price_usd", "volume_usd", "market_cap_usd")
     return upsert(stored, accepted, lambda r: (r["coin_symbol"], r["price_date"]), lambda r: r["batch_seq"], cols)
+
+
+def stream_loads(stored_blocks: list[dict], stored_tx: list[dict], batches: list[list[dict]], registry: set):
+    """Both tables after loading ``batches`` one by one: refused units wait and are judged again each time,
+    and a row gives way to a later arrival that is stored already."""
+    def unit(row):
+        return row["coin_symbol"], row["request_date"]
+
+    def arrival(row):
+        return row["batch_seq"], row["pos"]
+
+    def merge(table, rows, key):
+        """Rows by key after the last arrivals of ``rows``; also those that took effect."""
+        winners = {}
+        for row in sorted(rows, key=arrival):
+            held = [arrival(r) for r in table.get(key(row), []) if "batch_seq" in r]
+            if not held or arrival(row) >= max(held):
+                winners[key(row)] = row
+        return {**table, **{k: [w] for k, w in winners.items()}}, winners
+
+    def by_key(rows, key):
+        table = {}
+        for row in rows:
+            table.setdefault(key(row), []).append(row)
+        return table
+
+    def block_key(r):
+        return r["block_id"], r["coin_symbol"]
+
+    def tx_key(r):
+        return r["coin_symbol"], r["transaction_hash"]
+
+    blocks, transactions, waiting = by_key(stored_blocks, block_key), by_key(stored_tx, tx_key), ([], [])
+    for batch in batches:
+        rows = normalize_blocks(batch) + waiting[0]
+        refused = {unit(b) for b in rows if not block_fits(b, registry)}
+        while True:
+            merged, winners = merge(blocks, [b for b in rows if unit(b) not in refused], block_key)
+            holders = {}
+            for k, held in merged.items():
+                for r in held:
+                    holders.setdefault(r["hash"], set()).add(k)
+            more = {unit(w) for w in winners.values() if len(holders[w["hash"]]) > 1}
+            if not more:
+                break
+            refused |= more
+        blocks, left = merged, [b for b in rows if unit(b) in refused]
+        rows = normalize_transactions(batch) + waiting[1]
+        refused = {unit(t) for t in rows if not tx_fits(t, registry) or (t["block_height"], t["coin_symbol"]) not in blocks}
+        transactions, _ = merge(transactions, [t for t in rows if unit(t) not in refused], tx_key)
+        waiting = left, [t for t in rows if unit(t) in refused]
+    return [r for held in blocks.values() for r in held], [r for held in transactions.values() for r in held]

@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import brute
 from chainmart import schemas
 from chainmart.operators import dumps
-from chainmart.sources.dumps import read_dump_files
+from chainmart.plans.loads import open_warehouse
+from chainmart.sources.dumps import read_dump_folder
 
 
 def test_dump_files_round_trip(spark, tiny):
@@ -29,7 +30,7 @@ def test_dump_files_round_trip(spark, tiny):
     # Small splits force files across several tasks, so line numbers must survive the split.
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
     try:
-        got = read_dump_files(spark, folder).collect()
+        got = read_dump_folder(spark, folder, open_warehouse(spark, "splits").checkpoint).collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
@@ -85,19 +86,17 @@ def test_unreadable_dump_values_are_found(spark):
     assert scanned.output_total == Decimal("1" * 30) and scanned.coin == "bitcoin" and str(scanned.file_date) == "2024-01-01"
 
 
-def test_dump_load_from_files_equals_load_from_rows(spark, tiny):
-    """The dump load reads the TSV files of a source folder's dumps/ when present."""
+def test_dump_load_from_a_folder_equals_load_from_rows(spark, tiny):
+    """The same rows give the same table, whether they come as files or as a table."""
     from chainmart.plans import loads
 
-    source = tempfile.mkdtemp(prefix="source-")
-    for name in os.listdir(tiny):
-        os.symlink(os.path.join(tiny, name), os.path.join(source, name))
+    folder = tempfile.mkdtemp(prefix="source-")
     rows = pq.read_table(f"{tiny}/tx_dump_rows.parquet").to_pylist()
     by_file = {}
     for r in rows:
         by_file.setdefault(r["source_file"], {})[r["line_number"]] = r
     for rel, lines in by_file.items():
-        path = os.path.join(source, rel)
+        path = os.path.join(folder, rel)
         os.makedirs(os.path.dirname(path), exist_ok=True)
         with open(path, "w", newline="") as f:
             f.write("\t".join(schemas.DUMP_VALUE_COLUMNS) + "\n")
@@ -106,6 +105,27 @@ def test_dump_load_from_files_equals_load_from_rows(spark, tiny):
                 while values and values[-1] == "" and lines[n][schemas.DUMP_VALUE_COLUMNS[len(values) - 1]] is None:
                     values.pop()
                 f.write("\t".join(values) + "\n")
-    from_files = Counter(tuple(r) for r in loads.dump_file_load(spark, source).collect())
+    from_files = Counter(tuple(r)[:-2] for r in loads.load_dump_folder(spark, tiny, folder).collect())
     from_rows = Counter(tuple(r) for r in loads.dump_file_load(spark, tiny).collect())
     assert from_files == from_rows
+
+
+def test_line_numbers_count_empty_lines_whatever_the_split_size(spark, tmp_path):
+    # Made-up files: CRLF ends, empty and short lines, no last end, a header only, and an unfinished upload.
+    name = "x_bitcoin_transactions_20240101.tsv"
+    texts = {
+        f"a/b/{name}": "h\r\n" + "".join(f"{i}\thash {i}\r\n" if i % 3 else "\r\n" for i in range(400)),
+        f"c+d/{name}": "h\n\n\n7\tlast", f"e/{name}": "h", f"e/{name}.part": "h\n1\tx\n", f"{name}": "h\n" + "1\t" * 30 + "\n",
+    }
+    for path, text in texts.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(text.encode())
+    want = {(p, n, *line.rstrip("\r").split("\t")[:2]) for p, t in texts.items() if p.endswith(".tsv")
+            for n, line in enumerate(t.split("\n"), 1) if n > 1 and line.rstrip("\r")}
+    for size in ("64", "1000", "100000"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            got = [tuple(r)[:4] for r in read_dump_folder(spark, str(tmp_path), open_warehouse(spark, "splits").checkpoint).collect()]
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert len(got) == len(want) and set(got) == want
