@@ -2,7 +2,8 @@
 
 Each byte is eight binary decisions. Every context, the bytes just before, counts the decisions made
 after it, and the Krichevsky-Trofimov rule turns counts into a probability. Weighting mixes the
-contexts of all lengths by how well each would have predicted the training text. All contexts of the
+contexts of all lengths by how well each would have predicted the training text. A text ends with a byte
+that no UTF-8 text holds, so the probabilities of all texts add up to one. All contexts of the
 training text count, however rare. They are a table: contexts with the same last bytes are weighed
 together in one task, and only the few shortest ones are weighed in one place.
 """
@@ -34,6 +35,15 @@ FREQUENT_WORDS = 1_000_000
 HELD_KEYS = 3_000_000
 
 
+#: Stands after the last byte of each text.
+END = 0xFF
+
+
+def ended(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The texts with ``END`` after each, and their offsets."""
+    return np.insert(data, offsets[1:], END), offsets + np.arange(len(offsets))
+
+
 def grams(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """At each byte, the ``DEPTH`` bytes before it and itself as one number; before a text stand zeros."""
     codes = np.zeros(len(data), np.uint64)
@@ -56,7 +66,7 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     for i in range(8):
         shift = np.where(small, shift + np.log(x + i), shift)
     y = np.where(small, x + 8, x)
-    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) - shift
+    return (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3) + 1 / (1260 * y**5) - 1 / (1680 * y**7) - shift
 
 
 def binary_nodes(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -96,18 +106,17 @@ def weigh(node: np.ndarray, zeros: np.ndarray, ones: np.ndarray, split: np.ndarr
 
 
 def mix(levels: list, shortest: int, above: tuple | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """From the shortest contexts down: P(next bit is 1), each estimate mixed with that of the context one byte shorter.
+    """From the shortest contexts down: P(next bit is 1), as far as the contexts so far decide it.
 
-    ``above`` and the result are nodes with their probability and trust. A node never seen in training takes what the
-    shorter context says.
+    Each context takes its trust of the weight that the shorter ones have left, and passes the rest on. ``above``
+    and the result are nodes with the sum so far and the weight left; the longest contexts leave none.
     """
     for depth, (node, zeros, ones, trust) in enumerate(reversed(levels), shortest):
-        chance = (ones + 0.5) / (zeros + ones + 1)
+        chance, left = np.zeros(len(node)), np.ones(len(node))
         if above is not None:
             at = np.searchsorted(above[0], _shorter(node, depth - 1))
-            stay = np.where(zeros + ones > 0, above[2][at], 1)
-            chance = stay * above[1][at] + (1 - stay) * chance
-        above = node, chance, trust
+            chance, left = above[1][at], above[2][at]
+        above = node, chance + left * trust * (ones + 0.5) / (zeros + ones + 1), left * (1 - trust)
     return above
 
 
@@ -150,7 +159,8 @@ def count_keys(docs: DataFrame) -> DataFrame:
         for batch, data, offsets in chunks(batches, "text"):
             training = batch["training"].to_numpy(zero_copy_only=False).astype(bool)
             starts, ends, bounds = words(data, offsets)
-            marked = grams(data, offsets) | np.repeat(training, np.diff(offsets)) * taught
+            whole = ended(data, offsets)
+            marked = grams(*whole) | np.repeat(training, np.diff(whole[1])) * taught
             held[False].append(np.unique(marked, return_counts=True))
             learned = np.repeat(training, np.diff(bounds))
             held[True].append(np.unique(word_hashes(LOWER[data], starts[learned], ends[learned]), return_counts=True))
@@ -255,7 +265,7 @@ def _listed(text: np.ndarray, place: np.ndarray, keys: np.ndarray, texts: int) -
 def score_texts(docs: DataFrame, training: F.Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score all whole texts of ``docs`` with a model of those rows where ``training`` is true.
 
-    Returns ``doc_id``, ``n_bytes``, ``score`` (log10 probability of the text's bytes), ``code_length``
+    Returns ``doc_id``, ``n_bytes``, ``score`` (log10 probability of the text), ``code_length``
     (bits per byte; null without bytes), and for comparison a model of single words with one added to
     each count: ``n_tokens`` (words and one end), ``n_known`` (of those seen in training),
     ``train_tokens`` and ``base_score``. Null texts are read as empty. Repeated rows stay repeated.
@@ -282,11 +292,12 @@ def score_texts(docs: DataFrame, training: F.Column, id_col: str = "doc_id", tex
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known_grams, known_words = model.value
         for batch, data, offsets in chunks(batches, "text"):
-            codes, place = np.unique(grams(data, offsets).view(np.int64), return_inverse=True)
+            whole = ended(data, offsets)
+            codes, place = np.unique(grams(*whole).view(np.int64), return_inverse=True)
             value, hit = _held(*known_grams, codes)
             sums = np.concatenate([[0.0], np.cumsum(value[place])])
             left = np.flatnonzero(~hit[place])
-            rare_grams = _listed(np.searchsorted(offsets, left, "right") - 1, place[left], codes, len(batch))
+            rare_grams = _listed(np.searchsorted(whole[1], left, "right") - 1, place[left], codes, len(batch))
             starts, ends, bounds = words(data, offsets)
             hashes, where = np.unique(word_hashes(LOWER[data], starts, ends).view(np.int64), return_inverse=True)
             text = np.repeat(np.arange(len(batch)), np.diff(bounds))
@@ -295,7 +306,7 @@ def score_texts(docs: DataFrame, training: F.Column, id_col: str = "doc_id", tex
             # With the whole vocabulary at hand, other words are in no training text.
             left = np.flatnonzero(~seen) if len(known_words[0]) < vocabulary_size else np.zeros(0, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(np.diff(offsets)), pa.array(sums[offsets[1:]] - sums[offsets[:-1]]), pa.array(np.diff(bounds) + 1),
+                [batch["doc_id"], pa.array(np.diff(offsets)), pa.array(np.diff(sums[whole[1]])), pa.array(np.diff(bounds) + 1),
                  pa.array(np.bincount(text, seen, len(batch)).astype(np.int64)), pa.array(np.bincount(text, value[where], len(batch))),
                  rare_grams, _listed(text[left], where[left], hashes, len(batch))],
                 ["doc_id", "n_bytes", "score", "n_tokens", "n_known", "logs", "rare_grams", "rare_words"],

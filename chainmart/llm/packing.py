@@ -21,6 +21,8 @@ from chainmart.llm.tables import any_repeated, stage
 from chainmart.llm.texts import chunks, words
 
 CAPACITY = 2048
+#: Texts of a source that a bin may hold: each source has so many bits in a bin's bitmap, each for a part of its texts.
+SOURCE_TEXTS = 4
 #: Pieces packed together in one task; more fill bins slightly better.
 PACK_ROWS = 4096
 
@@ -86,15 +88,14 @@ def cut_pieces(docs: DataFrame, capacity: int) -> DataFrame:
 
 def pack_documents(
     docs: DataFrame, capacity: int = CAPACITY, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", cluster_col: str | None = None,
-    near: DataFrame | None = None,
+    near: DataFrame | None = None, source_texts: int = SOURCE_TEXTS,
 ) -> DataFrame:
     """Pack whole texts into bins of at most ``capacity`` words.
 
     Returns one row per piece: ``bin_id``, ``position`` in the bin, ``doc_id``, ``piece``, ``start``
     (characters), ``n_words`` and ``text``. A text of more than ``capacity`` words is cut between
     words. A bin never holds two texts of a duplicate cluster (``cluster_col``, or equal texts; or the
-    groups in ``near``, as ``near_duplicates`` returns them), nor two of a source; a source with more texts than half the bins gets as many bits as let it fit, each
-    for a part of its texts. Null sources and clusters conflict with nothing. Null and empty texts are
+    groups in ``near``, as ``near_duplicates`` returns them), nor more than ``source_texts`` of a source. Null sources and clusters conflict with nothing. Null and empty texts are
     packed as empty pieces. Rows equal in id and text stay as many as they are.
     """
     row = F.struct(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("text"))
@@ -110,18 +111,9 @@ def pack_documents(
         group = F.when(F.col("component_id").isNotNull(), F.xxhash64("component_id")).otherwise(F.col("cluster"))
         cut = cut.join(groups, "_row", "left").withColumn("cluster", group).drop("component_id")
     pieces = stage(cut.withColumns(filled), "pieces")
-    total = pieces.agg(F.sum("n_words").alias("words"), F.count("*").alias("n")).first()
-    bins = max(1, math.ceil((total["words"] or 0) / capacity))
-    packs = max(1, math.ceil(total["n"] / PACK_ROWS))
-    crowded = stage(
-        pieces.groupBy("source").count().filter(F.col("source").isNotNull() & (F.col("count") * 2 > bins))
-        .select("source", F.ceil(F.col("count") * 2 / bins).alias("parts")),
-        "crowded_sources",
-    )
-    # At most 2 * capacity sources can hold over half as many pieces as there are bins.
+    packs = max(1, math.ceil(pieces.count() / PACK_ROWS))
     dealt = (
-        pieces.join(F.broadcast(crowded), "source", "left")
-        .withColumn("part", F.pmod(F.xxhash64("_row", "piece"), F.coalesce("parts", F.lit(1))))
+        pieces.withColumn("part", F.pmod(F.xxhash64("_row", "piece"), F.lit(source_texts)))
         .withColumn("pack", F.pmod(F.xxhash64("_row", "piece", F.lit("pack")), F.lit(packs)))
     )
 

@@ -1,10 +1,12 @@
 """Toxicity by a support vector machine with a gap-weighted subsequence kernel and Nyström landmarks.
 
-The kernel counts the letter triples that two strings share, also with other characters in between;
-each character that a triple spans lowers its weight. So ``idxiot`` or ``i-d-i-o-t`` still resembles
-``idiot``. A word's start counts as a letter, since a stem tells more there than inside a word.
-Landmark words span the feature space. The trained machine is a sum over triples, so every word of a
-text is scored with a few table reads. A text's score follows from its most toxic words.
+The kernel compares two sentences by all pairs of their words: it counts the runs of four letters that two
+words share, also with another character in between, which lowers a run's weight. So ``idxiot`` or
+``i-d-i-o-t`` still resembles ``idiot``. A word's start counts as a letter, since a stem tells more there
+than inside a word. Landmark words span the feature space. The machine is trained on sentences that take the
+label of their text; since most sentences of a toxic text are harmless, it then keeps those that it finds
+toxic, and at least one of each text, and is trained again. It is a sum over runs of letters, so every word
+of a text is scored with a few table reads. All words decide on the text.
 """
 
 from __future__ import annotations
@@ -20,23 +22,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainmart.llm.texts import chunks, mixed
+from chainmart.llm.texts import chunks
 
 #: Labelled texts that are learned from at most, drawn at random from all of them.
 SAMPLE_TEXTS = 5000
+#: Sentences of clean texts among them that are learned from, drawn at random.
+CLEAN_SENTENCES = 12_000
 LANDMARKS = 400
 #: How many times as often as in clean texts a cue stands in toxic ones, at least.
 CUE_SHARE = 20
-DECAY = 0.7
-#: Characters that a triple may span.
-SPAN = 5
-#: Different words of a text that count, from the most toxic down.
-TOP_WORDS = 6
+DECAY = 0.85
+#: Characters that a run of four letters may span.
+SPAN = 6
+#: What a word's score must exceed to count.
+LEAST_SCORE = 0.3
+#: Letters of the longest words that are learned from.
+LONGEST = 29
 #: Letter codes: 0 is no letter, 1 to 27 are letters and ``START`` stands before each word.
 LETTERS = 29
 START = 28
 BLOCK = 1 << 15
 WORD = re.compile(r"[^\W\d_]+")
+SENTENCE_END = re.compile(r"[.!?]\s|\n")
+#: The places of the letters of a run, one shape for each way to leave letters out.
+SHAPES = [(0, *places) for places in combinations(range(1, SPAN), 3)]
 
 
 def _alphabet() -> np.ndarray:
@@ -75,55 +84,64 @@ def letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return codes, bounds
 
 
-def triples(codes: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
-    """For each shape of a triple, the triple's number at every place, and its weight.
+def runs(codes: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
+    """For each shape of a run, the run's number at every place, and its weight.
 
-    The number is 0 where the triple would leave its word.
+    The number is 0 where the run would leave its word.
     """
     size = len(codes)
-    last = np.append(codes, np.zeros(SPAN, np.uint8)).astype(np.int32)
-    middle, first = last * LETTERS, last[:size] * LETTERS**2
-    letter = (last > 0) & (last < START)
-    within = (last[:size] > 0) & letter[1 : 1 + size]
-    for third in range(2, SPAN):
-        within = within & letter[third : third + size]
-        for second in range(1, third):
-            yield (first + middle[second : second + size] + last[third : third + size]) * within, DECAY ** (third + 1)
+    ahead = np.append(codes, np.zeros(SPAN, np.uint8)).astype(np.int32)
+    letter = (ahead > 0) & (ahead < START)
+    within = [ahead[:size] > 0]
+    for place in range(1, SPAN):
+        within.append(within[-1] & letter[place : place + size])
+    for shape in SHAPES:
+        number = np.zeros(size, np.int32)
+        for place in shape:
+            number = number * LETTERS + ahead[place : place + size]
+        yield number * within[shape[-1]], DECAY ** (shape[-1] + 1)
 
 
 def stems(text: str) -> set[str]:
     """The words of a text and their beginnings, from four letters on."""
-    words = {w for w in WORD.findall(text.lower()) if 3 <= len(w) < len(NORMS)}
+    words = {w for w in WORD.findall(text.lower()) if 3 <= len(w) <= 15}
     return words | {w[:size] for w in words for size in range(4, len(w))}
 
 
-#: Length of the feature vector of a word without repeated triples, by its number of letters and the start.
-NORMS = np.sqrt([sum(max(0, max(3, n) - third) * DECAY ** (2 * third + 2) for _, third in combinations(range(1, SPAN), 2)) for n in range(1, 16)])
+#: Length of the feature vector of a word without repeated runs, by its number of letters.
+NORMS = np.sqrt([sum(max(0, n + 1 - shape[-1]) * DECAY ** (2 * shape[-1] + 2) for shape in SHAPES) or 1 for n in range(LONGEST + 1)])
 
 
-def features(words: list[str]) -> np.ndarray:
-    """Weights of all triples in each word, over the length that such a word's vector has."""
-    found = np.zeros((len(words), LETTERS**3), np.float32)
+def word_runs(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word, number and weight of all runs in the words."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int32), np.zeros(0))]
     for row, word in enumerate(words):
-        for number, weight in triples(np.append(np.uint8(START), CODES[[ord(c) for c in word]])):
-            np.add.at(found[row], number[number > 0], weight)
-        found[row] /= NORMS[min(len(word), len(NORMS) - 1)]
+        for number, weight in runs(np.append(np.uint8(START), CODES[[ord(c) for c in word]])):
+            number = number[number > 0]
+            found.append((np.full(len(number), row), number, np.full(len(number), weight / NORMS[min(len(word), LONGEST)])))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def features(words: list[str], known: np.ndarray) -> np.ndarray:
+    """Weights of the ``known`` runs in each word, over the length that such a word's vector has."""
+    row, number, weight = word_runs(words)
+    at = np.searchsorted(known, number).clip(max=len(known) - 1)
+    hit = known[at] == number
+    found = np.zeros((len(words), len(known)), np.float32)
+    np.add.at(found, (row[hit], at[hit]), weight[hit])
     return found
 
 
-def support_vector_machine(rows: np.ndarray, positive: np.ndarray, margin: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
-    """Weights and, last, offset that minimise the squared hinge loss below each row's ``margin``.
-
-    Both classes weigh alike.
-    """
+def support_vector_machine(rows: np.ndarray, positive: np.ndarray, penalty: float = 1e-3) -> np.ndarray:
+    """Weights and, last, offset that minimise the squared hinge loss. Both classes weigh alike."""
     x = np.hstack([rows, np.ones((len(rows), 1))])
     y = np.where(positive, 1.0, -1.0)
     share = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum()))
     weights = np.zeros(x.shape[1])
     for _ in range(20):
-        inside = y * (x @ weights) < margin
+        inside = y * (x @ weights) < 1
         scaled = x[inside] * share[inside, None]
-        new = np.linalg.solve(scaled.T @ x[inside] + penalty * np.eye(x.shape[1]), scaled.T @ (y * margin)[inside])
+        new = np.linalg.solve(scaled.T @ x[inside] + penalty * np.eye(x.shape[1]), scaled.T @ y[inside])
         if np.allclose(new, weights, atol=1e-6):
             break
         weights = new
@@ -140,83 +158,92 @@ def logistic_regression(rows: np.ndarray, positive: np.ndarray) -> np.ndarray:
     return line
 
 
+def cue_words(texts: list[str], toxic: np.ndarray) -> list[str]:
+    """Stems many times as frequent in toxic texts as in clean ones, the most frequent first."""
+    cues, clean = Counter(), Counter()
+    for text in (t for t, label in zip(texts, toxic) if label):
+        cues.update(stems(text))
+    least = max(3, toxic.sum() // 60)
+    cues = {s: c for s, c in cues.items() if c >= least} or dict(cues.most_common(LANDMARKS))
+    for text in (t for t, label in zip(texts, toxic) if not label):
+        clean.update(stems(text) & cues.keys())
+    share = {s: (c / toxic.sum()) / ((clean[s] + 1) / (~toxic).sum()) for s, c in cues.items()}
+    found = sorted((s for s in share if share[s] >= CUE_SHARE), key=lambda s: (-cues[s], s))
+    return found[: LANDMARKS // 2] or sorted(share, key=lambda s: (-share[s], s))[:10]
+
+
+def labelled_sentences(texts: list[str], toxic: np.ndarray) -> tuple[list[list[str]], np.ndarray]:
+    """The different words of each sentence and the text it is from: all of toxic texts, a bounded sample of the others."""
+    found: tuple[list, list] = ([], [])
+    for number, (text, label) in enumerate(zip(texts, toxic)):
+        for sentence in SENTENCE_END.split(text.lower()):
+            words = sorted({w for w in WORD.findall(sentence) if 3 <= len(w) <= LONGEST})
+            if words:
+                found[int(label)].append((words, number))
+    chosen = np.random.default_rng(1).permutation(len(found[0]))[:CLEAN_SENTENCES]
+    kept = found[1] + [found[0][i] for i in chosen]
+    return [words for words, _ in kept], np.array([number for _, number in kept], np.int64)
+
+
 @dataclass
 class Machine:
-    """Weight of each triple, a word's offset, and the log-odds of a text by its most toxic words."""
+    """Weight of each run of letters, and the log-odds of a text by the scores of its words."""
 
     weights: np.ndarray
-    offset: float
     line: np.ndarray
 
-    def heights(self, texts: list[str]) -> np.ndarray:
-        """The scores of the ``TOP_WORDS`` most toxic different words of each text, at least 0."""
+    def evidence(self, texts: list[str]) -> np.ndarray:
+        """Of each text's words above ``LEAST_SCORE``: the greatest score, its square, and sums of all scores and of their cubes."""
         codes, bounds = letters(texts)
         values = np.zeros(len(codes), np.float32)
         for start in range(0, len(codes), BLOCK):  # blocks that stay in the processor's cache
             block = codes[start : start + BLOCK + SPAN]
             part = values[start : start + BLOCK]
-            for number, weight in triples(block):
+            for number, weight in runs(block):
                 part += self.weights.take(number[: len(part)]) * np.float32(weight)
         sums = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
         edges = np.flatnonzero(np.diff(np.concatenate([[False], (codes > 0) & (codes < START), [False]])))
         starts, ends = edges[::2], edges[1::2]
-        scores = (sums[ends] - sums[starts - 1]) / NORMS[np.minimum(ends - starts, len(NORMS) - 1)] + self.offset
+        scores = (sums[ends] - sums[starts - 1]) / NORMS[np.minimum(ends - starts, LONGEST)] - LEAST_SCORE
         high = np.flatnonzero(scores > 0)
-        text = np.searchsorted(bounds, starts[high], "right") - 1
-        marks = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(codes.astype(np.uint64) + np.uint64(1)))])
-        word = marks[ends[high]] - marks[starts[high]]
-        order = np.lexsort((-scores[high], word, text))
-        text, word, score = text[order], word[order], scores[high][order]
-        new = np.ones(len(text), bool)
-        new[1:] = (text[1:] != text[:-1]) | (word[1:] != word[:-1])
-        text, score = text[new], score[new]
-        order = np.lexsort((-score, text))
-        text, score = text[order], score[order]
-        rank = np.arange(len(text)) - np.searchsorted(text, text)
-        found = np.zeros((len(texts), TOP_WORDS))
-        found[text[rank < TOP_WORDS], rank[rank < TOP_WORDS]] = score[rank < TOP_WORDS]
-        return found
-
-    def evidence(self, texts: list[str]) -> np.ndarray:
-        """The heights, also squared: one sure insult can do for several."""
-        above = self.heights(texts)
-        return np.hstack([above, above**2])
+        text, score = np.searchsorted(bounds, starts[high], "right") - 1, scores[high]
+        top = np.zeros(len(texts))
+        np.maximum.at(top, text, score)
+        return np.stack([top, top**2, *(np.log1p(np.bincount(text, score**power, len(texts))) for power in (1, 3))], axis=1)
 
     def scores(self, texts: list[str]) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.evidence(texts) @ self.line[:-1] + self.line[-1], -30, 30)))
 
     @classmethod
     def learn(cls, texts: list[str], toxic: np.ndarray) -> Machine:
-        """Learn cue words from the labelled texts, then the machine, then how a text's words decide."""
-        blank = np.zeros(LETTERS**3, np.float32)
+        """Learn the machine from labelled sentences, then how the scores of a text's words decide."""
+        blank = np.zeros(LETTERS**4, np.float32)
         if not toxic.any() or toxic.all():
-            return cls(blank, -1.0, np.append(np.zeros(2 * TOP_WORDS), 10.0 if len(texts) and toxic.all() else -10.0))
-        cue_texts, clean_texts, clean_words = Counter(), Counter(), Counter()
-        for text in (t for t, label in zip(texts, toxic) if label):
-            cue_texts.update(stems(text))
-        least = max(3, toxic.sum() // 60)
-        cue_texts = {s: c for s, c in cue_texts.items() if c >= least} or dict(cue_texts.most_common(LANDMARKS))
-        for text in (t for t, label in zip(texts, toxic) if not label):
-            clean_words.update(w for w in WORD.findall(text.lower()) if 3 <= len(w) < len(NORMS))
-            clean_texts.update(stems(text) & cue_texts.keys())
-        # A stem is a cue if its share of the toxic texts is many times that of the clean ones.
-        n = [int((~toxic).sum()), int(toxic.sum())]
-        share = {s: (c / n[1]) / ((clean_texts[s] + 1) / n[0]) for s, c in cue_texts.items()}
-        cues = sorted((s for s in share if share[s] >= CUE_SHARE), key=lambda s: (-cue_texts[s], s))[: LANDMARKS // 2]
-        cues = cues or sorted(share, key=lambda s: (-share[s], s))[:10]
-        vocabulary = [w for w, _ in sorted(clean_words.items(), key=lambda x: (-x[1], x[0])) if w not in set(cues)][:60_000]
-        # Common words of clean texts, and those that most resemble a cue, are the counter-examples.
-        alike = cls(features(cues).sum(axis=0), 0.0, np.zeros(2 * TOP_WORDS + 1)).heights(vocabulary)[:, 0]
-        clean = list(dict.fromkeys(vocabulary[:1000] + [vocabulary[i] for i in np.argsort(-alike)[:1000]]))
-        landmarks = features(cues + clean[:: max(1, len(clean) // (LANDMARKS - len(cues)))])
+            return cls(blank, np.append(np.zeros(4), 10.0 if len(texts) and toxic.all() else -10.0))
+        sentences, source = labelled_sentences(texts, toxic)
+        positive = toxic[source]
+        if not positive.any() or positive.all():
+            return cls(blank, np.append(np.zeros(4), -10.0))
+        cues = cue_words(texts, toxic)
+        common = Counter(w for words, label in zip(sentences, positive) if not label for w in words).most_common(LANDMARKS)
+        marks = cues + [w for w, _ in common if w not in set(cues)][: LANDMARKS - len(cues)]
+        known = np.unique(word_runs(marks)[1])
+        landmarks = features(marks, known)
         values, vectors = np.linalg.eigh(landmarks @ landmarks.T)
-        scale = vectors / np.sqrt(np.maximum(values, 1e-2))
-        rows = np.concatenate([features(part) @ landmarks.T for part in (cues, clean[:1000], clean[1000:])]) @ scale
-        # The surer a word's evidence, the more a cue has to stand out.
-        margin = np.ones(len(rows))
-        margin[: len(cues)] = [np.log(max(3, share.get(w, 3))) / 3 for w in cues]
-        trained = support_vector_machine(rows, np.arange(len(rows)) < len(cues), margin)
-        machine = cls((landmarks.T @ (scale @ trained[:-1])).astype(np.float32), float(trained[-1]), np.zeros(2 * TOP_WORDS + 1))
+        scale = (vectors / np.sqrt(np.maximum(values, 1e-2))).astype(np.float32)
+        vocabulary = {w: i for i, w in enumerate(sorted({w for words in sentences for w in words}))}
+        listed = list(vocabulary)
+        mapped = np.concatenate([features(listed[i : i + 500], known) @ landmarks.T @ scale for i in range(0, len(listed), 500)])
+        rows = np.stack([mapped[[vocabulary[w] for w in words]].sum(axis=0) for words in sentences])
+        used = np.ones(len(rows), bool)
+        for _ in range(3):
+            trained = support_vector_machine(rows[used], positive[used])
+            score = rows @ trained[:-1] + trained[-1]
+            best = np.full(len(texts), -np.inf)
+            np.maximum.at(best, source, score)
+            used = ~positive | (score > 0) | (score >= best[source])
+        blank[known] = landmarks.T @ (scale @ trained[:-1])
+        machine = cls(blank, np.zeros(5))
         machine.line = logistic_regression(machine.evidence(texts), toxic)
         return machine
 

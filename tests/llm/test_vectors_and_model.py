@@ -48,6 +48,21 @@ def test_next_byte_probabilities_add_up_to_one():
     assert np.diff(log_probabilities(text, np.array([unlikely, likely])))[0] > 1
 
 
+def test_predictions_are_ratios_of_the_trees_evidence():
+    """The chance of a further byte is what it does to the evidence of the whole tree."""
+    text = b"the cat sat on the mat and the rat ran " * 3
+
+    def evidence(*more):
+        data = np.frombuffer(text, np.uint8)
+        codes, n = np.unique(np.append(language_model.grams(data, np.array([0, len(text)])), np.array(more, np.uint64)), return_counts=True)
+        *nodes, _ = language_model.binary_nodes(codes, n.astype(float))
+        return language_model.weigh(*nodes, None, language_model.DEPTH, 0)[1][3][0]
+
+    for gram in (b"n the ", b"n thex", b"zzzzza", b"\0\0\0\0\0t", b"he cat"):
+        code = np.uint64(int.from_bytes(gram, "big"))
+        assert abs(log_probabilities(text, np.array([code]))[0] - (evidence(code) - evidence()) / math.log(10)) < 1e-6
+
+
 def test_scores_match_contexts_weighed_at_once(spark, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT_GRAMS", 50)
     monkeypatch.setattr(language_model, "GROUP_GRAMS", 20)
@@ -56,8 +71,8 @@ def test_scores_match_contexts_weighed_at_once(spark, monkeypatch):
     docs = spark.createDataFrame([(0, texts[0]), (1, texts[1]), (1, texts[1])], "doc_id long, text string")
     found = language_model.score_texts(docs, docs["doc_id"] == 0).orderBy("doc_id").collect()
     for row, text in zip(found, (texts[0], texts[1], texts[1]), strict=True):
-        data = np.frombuffer(text.encode(), np.uint8)
-        want = log_probabilities(texts[0].encode(), language_model.grams(data, np.array([0, len(data)]))).sum()
+        data = np.frombuffer(text.encode() + b"\xff", np.uint8)
+        want = log_probabilities(texts[0].encode() + b"\xff", language_model.grams(data, np.array([0, len(data)]))).sum()
         assert abs(row.score - want) < 1e-6
 
 
@@ -80,7 +95,7 @@ def test_scores_of_words_and_odd_texts(spark):
         base = sum(math.log10((known.count(w) + 1) / (len(known) + len(set(known)) + 1)) for w in words)
         assert abs(found[i].base_score - base) < 1e-9
         assert (found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (len(words), sum(w in known for w in words), len(known))
-    assert found[40].score == found[41].score == 0 and found[42].code_length > found[35].code_length
+    assert found[40].score == found[41].score < 0 and found[42].code_length > found[35].code_length
     assert language_model.score_texts(docs.limit(0), docs["doc_id"] < 30).count() == 0
     untaught = language_model.score_texts(docs, docs["doc_id"] < 0).collect()
     assert len(untaught) == len(texts) and all(r.n_known == 0 for r in untaught)
