@@ -8,6 +8,9 @@ strings or junk. The loaders accept all of them with fixed rules instead of fail
 * **number rule** - a JSON number, or a string holding a finite decimal number (white space
   allowed), as its exact value; true/false as 1/0; anything else: 0.
 
+A value that can be read but is too large for its type is never taken for 0: an integer becomes NULL, a
+number one beyond all column limits, so that the load's checks refuse the row.
+
 Everything here is a native column expression over ``VariantType`` or strings, so it runs
 inside whole-stage code generation with no Python on the executors. Amounts stay exact:
 they are carried as decimal text and cast once, rounding half away from zero.
@@ -52,6 +55,11 @@ def _is_number_kind(kind: Column) -> Column:
     return kind.isin(*_NUMERIC_KINDS) | kind.startswith("DECIMAL")
 
 
+def _is_integer_like(kind: Column, text: Column) -> Column:
+    """A number, a boolean, or a string of plain digits: "3.7" or "1e3" as text are not integers."""
+    return _is_number_kind(kind) | (kind == "BOOLEAN") | ((kind == "STRING") & text.rlike(INTEGER_TEXT_PATTERN))
+
+
 def variant_text(value: Column) -> Column:
     """Scalar text of a variant: a string's characters, a number's digits, true/false."""
     return F.try_variant_get(value, "$", "string")
@@ -61,10 +69,7 @@ def lenient_int(value: Column, type_name: str = "bigint") -> Column:
     """Int rule over a variant field: integers, truncated fractions, booleans, digit strings."""
     kind = json_kind(value)
     text = trim_space(variant_text(value))
-    # A string must be plain digits: "3.7" or "1e3" as text are not integers.
-    digits_ok = (kind != "STRING") | text.rlike(INTEGER_TEXT_PATTERN)
-    parsed = F.when(digits_ok, F.try_variant_get(value, "$", type_name))
-    return F.coalesce(parsed, F.lit(0).cast(type_name))
+    return F.when(_is_integer_like(kind, text), F.try_variant_get(value, "$", type_name)).otherwise(F.lit(0).cast(type_name))
 
 
 def field_parts(record: Column, key: str, with_int: bool = False, int_type: str = "bigint") -> list[Column]:
@@ -109,13 +114,25 @@ def part_number_text(key: str) -> Column:
 def part_int(key: str, type_name: str = "bigint") -> Column:
     """Int rule over an extracted field (needs ``with_int`` parts)."""
     kind, text = F.col(f"{key}__kind"), F.col(f"{key}__text")
-    digits_ok = (kind != "STRING") | trim_space(text).rlike(INTEGER_TEXT_PATTERN)
-    return F.coalesce(F.when(digits_ok, F.col(f"{key}__int")), F.lit(0).cast(type_name))
+    return F.when(_is_integer_like(kind, trim_space(text)), F.col(f"{key}__int")).otherwise(F.lit(0).cast(type_name))
 
 
 def part_decimal(key: str, scale: int) -> Column:
     """Number rule over an extracted field, rounded to ``scale`` places; 0 where unreadable."""
-    return F.coalesce(decimal_from_text(part_number_text(key), scale), F.lit(0).cast(f"decimal(38,{scale})"))
+    return number_or_zero(part_number_text(key), scale)
+
+
+def number_or_zero(text: Column, scale: int) -> Column:
+    """Number text as ``decimal(38, scale)``; 0 for none."""
+    return _settled(text, decimal_from_text(text, scale), scale)
+
+
+def _settled(text: Column, value: Column, scale: int) -> Column:
+    """``value``, read from number ``text``: 0 without text, a number beyond all column limits where it is too large."""
+    target = f"decimal(38,{scale})"
+    largest = "9" * (33 - scale)
+    too_large = F.when(text.rlike("[eE]-"), F.lit("0")).when(text.startswith("-"), F.lit(f"-{largest}")).otherwise(F.lit(largest)).cast(target)
+    return F.when(text.isNull(), F.lit(0).cast(target)).otherwise(F.coalesce(value, too_large))
 
 
 def decimal_from_text(text: Column, scale: int, precision: int = 38) -> Column:
@@ -135,24 +152,20 @@ def shift_decimal_text(text: Column, exponent: int, scale: int) -> Column:
 
 def base_units_to_coins(text: Column, exponent: int = BASE_UNIT_EXPONENT) -> Column:
     """Number text in base units to coins, ``exponent`` places, 0 where unreadable."""
-    return F.coalesce(
-        shift_decimal_text(text, exponent, exponent), F.lit(0).cast(f"decimal(38,{exponent})")
-    )
+    return _settled(text, shift_decimal_text(text, exponent, exponent), exponent)
 
 
 def bytes_to_kib(text: Column) -> Column:
     """Number text of a byte count to KiB, 3 places, 0 where unreadable."""
-    exact = F.coalesce(decimal_from_text(text, 10), F.lit(0).cast("decimal(38,10)"))
-    return (exact / F.lit(1024)).try_cast("decimal(38,3)")
+    exact = decimal_from_text(text, 10) / F.lit(1024)
+    large = decimal_from_text(text, 3) / F.lit(1024)  # beyond 10^28 bytes
+    return _settled(text, F.coalesce(exact.try_cast("decimal(38,3)"), large.try_cast("decimal(38,3)")), 3)
 
 
 def text_int_rule(text: Column, type_name: str = "bigint") -> Column:
     """Int rule over dump text: an optionally signed run of digits, else 0."""
     stripped = trim_space(text)
-    return F.coalesce(
-        F.when(stripped.rlike(INTEGER_TEXT_PATTERN), stripped.try_cast(type_name)),
-        F.lit(0).cast(type_name),
-    )
+    return F.when(stripped.rlike(INTEGER_TEXT_PATTERN), stripped.try_cast(type_name)).otherwise(F.lit(0).cast(type_name))
 
 
 def text_number(text: Column) -> Column:

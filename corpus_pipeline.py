@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainmart.llm.decontamination import contaminated
+from chainmart.llm.decontamination import MIN_WORDS, contaminated
 from chainmart.llm.language_id import UNKNOWN, identify, learn_languages
 from chainmart.llm.line_dedup import delete_repeated_lines
 from chainmart.llm.packing import pack_documents
@@ -36,8 +36,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: st
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark."""
-    leaks = contaminated(docs, spark.read.parquet(table_path(source_dir, "benchmark")))
+    """Documents that hold no passage of the benchmark of at least ``MIN_WORDS`` words; shorter items prove nothing."""
+    leaks = contaminated(docs, spark.read.parquet(table_path(source_dir, "benchmark"))).filter(F.col("n_words") >= MIN_WORDS)
     return docs.join(stage(leaks.select("doc_id").distinct(), "leaks"), "doc_id", "left_anti").select(docs.columns)
 
 

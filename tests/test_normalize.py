@@ -104,3 +104,26 @@ def test_explode_payload_positions_and_copies(spark):
     assert sorted((r.batch_seq, r.pos) for r in rows) == [
         (1, 0), (1, 5), (1, 6), (7, 0), (7, 1), (7, 2), (7, 3), (7, 4)
     ]
+
+
+def test_numbers_too_large_are_never_stored_as_zero(spark, tiny):
+    """Made-up records with readable numbers that no column can hold; only the last one is fit to store."""
+    import datetime as dt
+    import json
+    from decimal import Decimal
+
+    from chainmart import schemas
+    from chainmart.operators import gate
+    from chainmart.operators.normalize import normalize_blocks
+
+    good = {"id": 1, "hash": "h", "time": "2024-01-01 00:00:00", "transaction_count": 1, "output_total": 5, "fee_total": "7", "size": 1024}
+    odd = [{"output_total_usd": 10**40}, {"fee_total_usd": "-1e60"}, {"output_total": 10**50}, {"id": 10**25}, {"transaction_count": "99999999999"},
+           {"size": 10**30}, {"size": 10**37}, {"output_total_usd": "1e-99"}]
+    body = json.dumps({"data": [good | o for o in odd]})
+    day = dt.date(2024, 1, 1)
+    landed = spark.createDataFrame([("blocks", "bitcoin", day, 1, dt.datetime(2024, 1, 2), body, None)], schemas.CHAIN_RESPONSES)
+    registry = spark.read.schema(schemas.COIN_REGISTRY).parquet(f"{tiny}/coin_registry.parquet")
+    rows = gate.flag_fitting_blocks(normalize_blocks(landed), registry).orderBy("pos").collect()
+    assert [r.fits for r in rows] == [False] * 7 + [True]
+    assert rows[0].output_usd > 10**25 and rows[1].fee_usd < -(10**25) and rows[3].block_id is None and rows[7].output_usd == 0
+    assert rows[5].size_kb == (Decimal(10**30) / 1024).quantize(Decimal("0.001"))

@@ -4,6 +4,7 @@ from collections import Counter
 from decimal import Decimal
 
 import pyarrow.parquet as pq
+import pytest
 
 import brute
 from chainmart.plans import jobs, models
@@ -62,14 +63,31 @@ def test_incremental_market_summary_equals_full_build_past_the_mark(spark, sf001
     assert later and len({r.daily_market_summary_pk for r in later}) == len(later)
 
 
-def test_jdbc_export_round_trip(spark, tiny):
-    counts = {r.table_name: r.rows_in_database for r in jdbc.sink_jdbc(spark, tiny).collect()}
+DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+
+
+def test_jdbc_export_round_trip(spark, tiny, tmp_path):
+    counts = {r.table_name: r.rows_in_database for r in jdbc.export_facts(spark, tiny, f"jdbc:derby:{tmp_path}/bi;create=true", DERBY).collect()}
     assert counts == {
         "FCT_TRANSACTIONS": models.fct_transactions(spark, tiny).count(),
         "FCT_DAILY_MARKET_SUMMARY": models.fct_daily_market_summary(spark, tiny).count(),
     }
 
 
+def test_a_failed_export_leaves_the_old_rows(spark, tmp_path):
+    url = f"jdbc:derby:{tmp_path}/bi;create=true"
+
+    def stored():
+        return sorted(r[0] for r in spark.read.jdbc(url, "FACT", properties=DERBY).collect())
+
+    jdbc.write_table(spark.range(5), url, "FACT", DERBY)
+    with pytest.raises(Exception, match="stopped"):
+        jdbc.write_table(spark.range(9).selectExpr("CASE WHEN id = 8 THEN raise_error('stopped') ELSE id END AS id"), url, "FACT", DERBY)
+    assert stored() == list(range(5))
+    jdbc.write_table(spark.range(7), url, "FACT", DERBY)
+    assert stored() == list(range(7))
+
+
 def test_a_stalled_feed_is_graded_by_the_given_time(spark, tiny):
     import datetime as dt
 
