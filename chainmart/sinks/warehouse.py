@@ -24,7 +24,7 @@ from chainmart.runtime import path_join
 
 # Folder of a table's state files; the highest number is the present state.
 STATES = "_states"
-# Sub-folder of a warehouse that notes the tables' states at the beginning of each step of a stream.
+# Sub-folder of a warehouse with notes on its tables' states, as at the beginning of each step of a stream.
 STEPS = "_steps"
 # Sub-folder of a warehouse holding this run's intermediate (staging) tables.
 STAGING = "_staging"
@@ -118,6 +118,16 @@ class Warehouse:
         else:
             self._put_json(folder, f"{step}.json", {name: self.state(name) for name in names})
 
+    def remember(self, mark: str, names: Sequence[str]) -> None:
+        """Note down under ``mark`` which versions the tables ``names`` hold now."""
+        folder = path_join(self.root, STEPS, mark)
+        self._put_json(folder, f"{len(self._children(folder)):012d}.json", {name: self.state(name) for name in names})
+
+    def remembered(self, mark: str) -> dict[str, dict[str, str] | None]:
+        """The latest note under ``mark``: each table's state then, for ``read_with_day``."""
+        folder = path_join(self.root, STEPS, mark)
+        return self._json(path_join(folder, self._children(folder)[-1]))
+
     def adopt(self, layout: TableLayout, rows: DataFrame) -> None:
         """Begin the table from ``rows``, read in place, unless it is already stored.
 
@@ -143,9 +153,12 @@ class Warehouse:
     def _folders(self, name: str, state: dict[str, str]) -> list[str]:
         return [path_join(self.path(name), f"stored_version={version}", part) for part, version in sorted(state.items())]
 
-    def read_with_day(self, layout: TableLayout) -> DataFrame:
-        """The table's rows plus its origin and partition columns; filters on the latter prune partitions."""
-        state = self.state(layout.name)
+    def read_with_day(self, layout: TableLayout, *earlier: dict[str, str] | None) -> DataFrame:
+        """The table's rows plus its origin and partition columns; filters on the latter prune partitions.
+
+        Given an ``earlier`` state, the rows are those that the table held then.
+        """
+        state = earlier[0] if earlier else self.state(layout.name)
         if not state:
             rows = self._adopted.get(layout.name) if state is None else None
             rows = self.conform(layout, self.spark.createDataFrame([], layout.schema) if rows is None else rows)
