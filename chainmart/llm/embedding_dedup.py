@@ -70,9 +70,9 @@ def leaves(tree: Split | int, vectors: np.ndarray, rows: np.ndarray) -> Iterator
 
 
 def stacked(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """A matrix of an Arrow column of lists of one length."""
+    """A matrix, in double precision, of an Arrow column of lists of one length."""
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy().reshape(len(column), -1)
+    return column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
 
 
 def near_vectors(
@@ -86,7 +86,9 @@ def near_vectors(
     with nothing. Vectors of unequal length never link. Equal vectors are one class: they are
     counted, not compared. If a vec_id stands in several rows, each row keeps its own count.
     """
-    values = F.col(vector_col).cast("array<double>")
+    # Vectors are sent in the precision that they are stored in, and compared in double precision.
+    single = vectors.schema[vector_col].dataType.simpleString() == "array<float>"
+    values = F.col(vector_col).cast("array<float>" if single else "array<double>")
     rows = vectors.select(F.col(id_col).cast("long").alias("vec_id"), F.col(label_col).alias("label"), values.alias("vector"))
     usable = F.col("label").isNotNull() & (F.size("vector") > 0) & F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < math.inf)) & F.exists("vector", lambda x: x != 0)
     # Two 64-bit hashes stand for a label and vector, so that rows find their class without moving the vector.
@@ -152,9 +154,9 @@ def _compared(classes: DataFrame, length: int, n: int, threshold: float) -> Data
                 ["first", "copies", "label", "vector", "leaves"],
             )
 
-    label_type = classes.schema["label"].dataType.simpleString()
+    label_type, vector_type = (classes.schema[c].dataType.simpleString() for c in ("label", "vector"))
     routed = stage(
-        classes.select("first", "copies", "label", "vector").mapInArrow(route, f"first long, copies long, label {label_type}, vector array<double>, leaves array<long>"),
+        classes.select("first", "copies", "label", "vector").mapInArrow(route, f"first long, copies long, label {label_type}, vector {vector_type}, leaves array<long>"),
         "routed_vectors",
     )
     return in_blocks(routed.select("*", F.explode("leaves").alias("leaf")), ["label", "leaf"], "first").select(

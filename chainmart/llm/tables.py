@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from chainmart.runtime import new_run_folder
 
 #: Rows of a block; two blocks are compared at a time, which bounds a task's memory.
-BLOCK_ROWS = 512
+BLOCK_ROWS = 128
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
