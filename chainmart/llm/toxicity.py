@@ -233,8 +233,11 @@ class Machine:
         scale = (vectors / np.sqrt(np.maximum(values, 1e-2))).astype(np.float32)
         vocabulary = {w: i for i, w in enumerate(sorted({w for words in sentences for w in words}))}
         listed = list(vocabulary)
-        mapped = np.concatenate([features(listed[i : i + 500], known) @ landmarks.T @ scale for i in range(0, len(listed), 500)])
+        mapped = np.empty((len(listed), len(marks)), np.float32)
+        for i in range(0, len(listed), 500):
+            mapped[i : i + 500] = features(listed[i : i + 500], known) @ landmarks.T @ scale
         rows = np.stack([mapped[[vocabulary[w] for w in words]].sum(axis=0) for words in sentences])
+        del mapped
         used = np.ones(len(rows), bool)
         for _ in range(3):
             trained = support_vector_machine(rows[used], positive[used])
@@ -244,7 +247,7 @@ class Machine:
             used = ~positive | (score > 0) | (score >= best[source])
         blank[known] = landmarks.T @ (scale @ trained[:-1])
         machine = cls(blank, np.zeros(5))
-        machine.line = logistic_regression(machine.evidence(texts), toxic)
+        machine.line = logistic_regression(np.concatenate([machine.evidence(texts[i : i + 100]) for i in range(0, len(texts), 100)]), toxic)
         return machine
 
 
