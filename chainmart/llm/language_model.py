@@ -26,13 +26,13 @@ DEPTH = 5
 #: Contexts that agree in so many last bytes are weighed together; shorter ones are few in any corpus.
 SHARED = 3
 #: Contexts are weighed in groups of at least so many grams at a time.
-GROUP_GRAMS = 1 << 18
+GROUP_GRAMS = 1 << 16
 #: Grams whose probability every task holds; rarer ones are looked up by a join.
 FREQUENT_GRAMS = 2_000_000
 #: Words whose counts every task holds; rarer ones are looked up by a join.
 FREQUENT_WORDS = 1_000_000
 #: Different keys that a task counts before it passes them on.
-HELD_KEYS = 3_000_000
+HELD_KEYS = 1_500_000
 
 
 #: Stands after the last byte of each text.
