@@ -31,6 +31,8 @@ GROUP_GRAMS = 1 << 16
 FREQUENT_GRAMS = 2_000_000
 #: Words whose counts every task holds; rarer ones are looked up by a join.
 FREQUENT_WORDS = 1_000_000
+#: Bytes of text that are scored at a time, at some hundred bytes of memory each.
+SCORED_BYTES = 1 << 20
 #: Different keys that a task counts before it passes them on.
 HELD_KEYS = 1_500_000
 
@@ -291,7 +293,7 @@ def score_texts(docs: DataFrame, training: F.Column, id_col: str = "doc_id", tex
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known_grams, known_words = model.value
-        for batch, data, offsets in chunks(batches, "text"):
+        for batch, data, offsets in chunks(batches, "text", SCORED_BYTES):
             whole = ended(data, offsets)
             codes, place = np.unique(grams(*whole).view(np.int64), return_inverse=True)
             value, hit = _held(*known_grams, codes)

@@ -22,8 +22,8 @@ BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
-def chunks(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Slices of the batches with about ``CHUNK_BYTES`` of ``text``.
+def chunks(batches: Iterator[pa.RecordBatch], text: str, size: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Slices of the batches with about ``size`` bytes of ``text``.
 
     Yields the slice, the UTF-8 bytes of its texts end to end, and their n + 1 offsets. A null
     text has no bytes.
@@ -36,7 +36,7 @@ def chunks(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[tuple[pa.Re
         data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
         start = 0
         while start < len(column):
-            end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + CHUNK_BYTES, "right")) - 1)
+            end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
             yield batch.slice(start, end - start), data[offsets[start] : offsets[end]], offsets[start : end + 1] - offsets[start]
             start = end
 
