@@ -8,6 +8,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from chainmart import schemas
+from chainmart.operators import landing
+from chainmart.plans.loads import open_warehouse
 from chainmart.sources import api, requests, seeds
 
 
@@ -34,16 +36,17 @@ def test_fetch_lands_one_row_per_unit_with_errors_kept(spark, tiny):
 
     registry = spark.read.schema(schemas.COIN_REGISTRY).parquet(f"{tiny}/coin_registry.parquet")
     plan = requests.request_plan(registry, dt.date(2024, 1, 1), F.lit(dt.date(2024, 1, 3)))
-    landed = api.fetch_landing(plan.where("source = 'chain'"), RecordingTransport(), "chain", first_batch_seq=100)
+    answers = landing.land_units(open_warehouse(spark, "test-fetch"), plan, api.Api("chain", RecordingTransport()), first_batch_seq=100, rounds=1)
+    landed = landing.as_chain_responses(answers)
     rows = landed.collect()
     assert len(rows) == 3 * 2 * 3 and landed.columns == schemas.column_names(schemas.CHAIN_RESPONSES)
-    assert len({r.batch_seq for r in rows}) == len(rows) and min(r.batch_seq for r in rows) >= 100
+    assert sorted(r.batch_seq for r in rows) == list(range(100, 100 + len(rows)))
     assert {r.error for r in rows if r.coin == "dogecoin"} == {"HTTP 429 Too Many Requests"}
     ok = [r for r in rows if r.coin == "bitcoin" and r.endpoint == "blocks" and r.request_date == dt.date(2024, 1, 2)]
     assert '"date": "2024-01-02"' in ok[0].body and ok[0].body.count("/bitcoin/blocks") == 1
 
 
-def test_a_day_of_several_pages_lands_whole_or_as_an_error():
+def test_a_day_of_several_pages_lands_page_by_page():
     class Pages:
         """Answers with 100 records a page (made up for the test)."""
 
@@ -59,12 +62,36 @@ def test_a_day_of_several_pages_lands_whole_or_as_an_error():
 
     def land(transport):
         plan = pd.DataFrame([{"coin": "bitcoin", "endpoint": "blocks", "date_param": "2024-01-02"}])
-        return next(api._fetcher("chain", transport, 100, 0.0, False)(iter([plan]))).iloc[0]
+        return pd.concat(api._fetcher("chain", transport, 100, 0.0, False)(iter([plan])))
 
     for records in (0, 99, 100, 101, 250):
-        row = land(Pages(records))
-        body = json.loads(row.body)
-        assert row.error is None and [r["id"] for r in body["data"]] == list(range(records)) and body["more"] == 1
-        assert row.body.count("0.0000") == records
-    row = land(Pages(250, broken_from=200))
-    assert row.body is None and "402" in row.error
+        rows = land(Pages(records))
+        bodies = [json.loads(b) for b in rows.body]
+        assert rows.error.isna().all() and [r["id"] for b in bodies for r in b["data"]] == list(range(records))
+        assert len(rows) == records // 100 + 1 and "".join(rows.body).count("0.0000") == records
+    rows = land(Pages(250, broken_from=200))
+    assert rows.page_offset.tolist() == [0, 100, 200] and rows.error.isna().tolist() == [True, True, False]
+    assert rows.body.iloc[-1] is None and "402" in rows.error.iloc[-1]
+
+
+def test_only_failed_requests_are_made_again(spark, tiny, tmp_path):
+    class Failing:
+        """250 records a day; the first request for the second page fails. Notes down each request in a file."""
+
+        def fetch(self, request):
+            offset, unit = request["params"].get("offset", 0), f"{request['coin']}-{request['endpoint']}-{request['params']['date']}"
+            with open(f"{tmp_path}/{unit}-{offset}", "a+") as f:
+                f.write("x")
+                f.seek(0)
+                if offset == 100 and f.read() == "x":
+                    return None, "HTTP 503 Service Unavailable"
+            return json.dumps({"data": [{"id": i} for i in range(offset, min(offset + 100, 250))]}), None
+
+    registry = spark.read.schema(schemas.COIN_REGISTRY).parquet(f"{tiny}/coin_registry.parquet")
+    plan = requests.request_plan(registry, dt.date(2024, 1, 1), F.lit(dt.date(2024, 1, 2)))
+    wh, failing = open_warehouse(spark, "test-again"), api.Api("chain", Failing())
+    landing.land_units(wh, plan, failing, first_batch_seq=7, rounds=1)  # stopped after one round
+    answers = landing.land_units(wh, plan, failing, first_batch_seq=7)
+    assert {tuple(r)[3:] for r in landing.landing_counts(answers).collect()} == {(3, 1, 250)}
+    assert sorted(r.batch_seq for r in answers.collect()) == list(range(7, 7 + 12 * 4))
+    assert {f.name.rsplit("-", 1)[1]: len(f.read_text()) for f in tmp_path.iterdir()} == {"0": 1, "100": 2, "200": 1}
