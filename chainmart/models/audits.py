@@ -1,10 +1,20 @@
-"""Audits of the stored tables: blocks loaded in part, missing heights, implied prices, past states."""
+"""Audits of the stored tables: blocks loaded in part, missing heights, implied prices, past states, dump files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainmart.functions.coins import coin_symbol
+from chainmart.operators.dumps import file_coin, file_day, normalize_dump_transactions
+from chainmart.operators.merge import last_arrivals
+from chainmart.sources.seeds import bounded
+
+# Pairs of coin and day that have a dump file are broadcast up to this number.
+FILE_DAYS_BROADCAST_ROWS = 1_000_000
+# Compared values of a dumped and a stored transaction, in the order of the report.
+COMPARED = ("block_height", "input_count", "output_count", "time_utc", "output_btc", "output_usd",
+            "transaction_fee_usd", "is_coinbase", "size_bytes")
 TRACKED = ("block_height", "time_utc", "input_count", "output_count", "output_btc", "output_usd",
            "transaction_fee_usd", "is_coinbase", "size_bytes")
 
@@ -83,3 +93,26 @@ def transaction_history(arrivals: DataFrame) -> DataFrame:
     )
     until = F.lead("valid_from").over(Window.partitionBy(*key).orderBy("version"))
     return versions.select(*key, "version", "valid_from", until.alias("valid_to"), "arrivals", "state.*")
+
+
+def reconcile_dumps(dump_rows: DataFrame, chain_transactions: DataFrame) -> DataFrame:
+    """Transactions that the provider's dump files and the stored table do not hold alike.
+
+    ``missing`` ones stand only in the dumps, and ``differs`` names the unequal values. Stored ones that no dump
+    holds are ``extra`` only on days for which their coin has a file. Of repeats, the last dumped line and the
+    highest stored id count; they are combined before the shuffle, which both sides share with the join.
+    """
+    key = ["coin_symbol", "transaction_hash"]
+    dumped = normalize_dump_transactions(dump_rows).where("transaction_hash != ''").withColumn("file_day", file_day(F.col("source_file")))
+    dumped = last_arrivals(dumped, key, ("file_day", "source_file", "line_number"))
+    stored = last_arrivals(chain_transactions, key, ("id",))
+    both = dumped.select(*key, F.struct(*COMPARED).alias("dumped")).join(
+        stored.select(*key, F.struct(*COMPARED).alias("stored")), key, "full_outer")
+    unequal = F.filter(F.array(*(F.when(~F.col(f"dumped.{c}").eqNullSafe(F.col(f"stored.{c}")), F.lit(c)) for c in COMPARED)), F.isnotnull)
+    status = F.when(F.col("stored").isNull(), "missing").when(F.col("dumped").isNull(), "extra").when(F.size(unequal) > 0, "differs")
+    found = both.withColumn("status", status).where(F.col("status").isNotNull()).select(
+        *key, "status", F.when(F.col("status") == "differs", unequal).alias("differing"), F.to_date("stored.time_utc").alias("day"))
+    file_days = dump_rows.select("source_file").distinct().select(
+        coin_symbol(file_coin(F.col("source_file"))).alias("coin_symbol"), file_day(F.col("source_file")).alias("day")).distinct()
+    covered = bounded(file_days.withColumn("covered", F.lit(True)), FILE_DAYS_BROADCAST_ROWS)
+    return found.join(covered, ["coin_symbol", "day"], "left").where("status != 'extra' OR covered").select(*key, "status", "differing")

@@ -90,3 +90,47 @@ def miner_share_daily(chain_blocks: DataFrame) -> DataFrame:
     return per_miner.withColumn(
         "share_of_day", F.col("blocks_mined") / F.sum("blocks_mined").over(day)
     )
+
+
+def daily_changes(values: DataFrame, name: str) -> DataFrame:
+    """Relative change ``name`` of each coin's ``value`` against the day before, where both days have one.
+
+    The window holds one row for each calendar day of a coin.
+    """
+    days = Window.partitionBy("coin_symbol").orderBy("day")
+    previous = F.when(F.lag("day").over(days) == F.date_sub("day", 1), F.lag("value").over(days))
+    return values.withColumn(name, F.try_divide("value", previous) - 1).where(F.col(name).isNotNull()).select("coin_symbol", "day", name)
+
+
+def price_activity_correlation(chain_transactions: DataFrame, market_prices: DataFrame, max_lag: int = 7) -> DataFrame:
+    """Correlation of daily changes in price and in the number of transactions, per coin and lag in days.
+
+    With a positive lag, activity is taken that many days before the price. ``correlation`` is null with fewer than two
+    pairs of changes, or if one side does not vary. Coins found in only one table have no row.
+    """
+    activity = chain_transactions.groupBy("coin_symbol", F.to_date("time_utc").alias("day")).agg(
+        F.count(F.lit(1)).cast("double").alias("value"))
+    price = market_prices.groupBy("coin_symbol", F.col("price_date").alias("day")).agg(
+        F.avg(F.col("price_usd").cast("double")).alias("value"))
+    lags = F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag))).alias("lag_days")
+    coins = activity.select("coin_symbol").distinct().join(price.select("coin_symbol").distinct(), "coin_symbol")
+    moves = daily_changes(price, "price").select("coin_symbol", "day", "price", lags).withColumn("day", F.date_sub("day", F.col("lag_days")))
+    pairs = moves.join(daily_changes(activity, "activity"), ["coin_symbol", "day"])
+    varies = (F.min("price") < F.max("price")) & (F.min("activity") < F.max("activity"))
+    spread = F.stddev_pop("price") * F.stddev_pop("activity")
+    found = pairs.groupBy("coin_symbol", "lag_days").agg(
+        F.count(F.lit(1)).alias("pairs"), F.when(varies, F.try_divide(F.covar_pop("price", "activity"), spread)).alias("correlation"))
+    return coins.select("coin_symbol", lags).join(found, ["coin_symbol", "lag_days"], "left").select(
+        "coin_symbol", "lag_days", F.coalesce("pairs", F.lit(0).cast("bigint")).alias("pairs"), "correlation")
+
+
+def restated(published: DataFrame, current: DataFrame) -> DataFrame:
+    """Figures of ``published``, an earlier day overview, that the ``current`` one gives differently or no longer."""
+    key = ["coin_symbol", "day"]
+    figures = [c for c in published.columns if c not in key]
+    was, now = (df.select(*key, F.struct(*figures).alias(side)) for df, side in ((published, "was"), (current, "now")))
+    values = F.array(*(
+        F.struct(F.lit(c).alias("figure"), F.col(f"was.{c}").cast("double").alias("published"), F.col(f"now.{c}").cast("double").alias("current"),
+                 F.col(f"was.{c}").eqNullSafe(F.col(f"now.{c}")).alias("same"))
+        for c in figures))
+    return was.join(now, key, "left").select(*key, F.inline(values)).where("published IS NOT NULL AND NOT same").drop("same")

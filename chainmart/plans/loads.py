@@ -7,10 +7,13 @@ as read back from storage.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from chainmart.operators import audit, gate, merge, normalize
+from chainmart.operators import audit, gate, merge, normalize, repair
 from chainmart.operators.loads import (
     ARRIVAL,
     BLOCK_KEY,
@@ -32,6 +35,10 @@ from chainmart.plans.context import Sources
 from chainmart.runtime import new_run_folder
 from chainmart.sinks.warehouse import TableLayout, Warehouse
 from chainmart.sources.dumps import read_dump_folder
+from chainmart.sources.seeds import release_bounded
+
+# The transaction table with the ids that its rows had before a repair.
+REPAIRED_TRANSACTIONS = replace(TRANSACTIONS, origin=T.StructType(TRANSACTIONS.origin.fields).add("old_id", "long"))
 
 
 def open_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
@@ -193,3 +200,30 @@ def constraint_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     keep_refused(wh, REFUSED_BLOCKS, gate.refused_rows(flagged_blocks, block_units))
     keep_refused(wh, REFUSED_TRANSACTIONS, gate.refused_rows(flagged_tx, tx_units))
     return block_units.unionByName(tx_units)
+
+
+def repair_raw_tables(spark: SparkSession, source_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """Bring the three raw tables into the state that their constraints demand; returns the kept transactions.
+
+    Rows that break a constraint go to ``set_aside_<table>`` with the reason. Transactions get dense ids in the
+    order of their old ones. Given the warehouse of an earlier repair, its tables are repaired again,
+    which changes nothing.
+    """
+    src = Sources(spark, source_dir)
+    wh = wh or open_warehouse(spark, "repair")
+    stage_raw_tables(wh, src, BLOCKS, TRANSACTIONS, MARKET)
+
+    def store(layout: TableLayout, judged: DataFrame) -> DataFrame:
+        judged = wh.checkpoint(judged)
+        aside = judged.where(F.col("reason").isNotNull())
+        wh.overwrite(TableLayout(f"set_aside_{layout.name}", aside.schema), aside)
+        kept = judged.where(F.col("reason").isNull()).drop("reason")
+        wh.overwrite(layout, repair.renumbered(kept, wh.checkpoint) if layout is REPAIRED_TRANSACTIONS else kept)
+        return wh.read(layout)
+
+    blocks = store(BLOCKS, repair.judged_blocks(wh.read(BLOCKS), src.coin_registry, BLOCK_KEY, wh.checkpoint))
+    store(REPAIRED_TRANSACTIONS, repair.judged_transactions(wh.read(TRANSACTIONS), blocks, src.coin_registry, TX_KEY, wh.checkpoint))
+    store(MARKET, repair.judged_market(wh.read(MARKET), src.coin_registry, MARKET_KEY, wh.checkpoint))
+    release_bounded()
+    wh.drop_staging()
+    return wh.read_with_day(REPAIRED_TRANSACTIONS).select("id", "old_id", *TRANSACTIONS.columns[1:])

@@ -31,6 +31,9 @@ CHAIN_RESPONSES = _struct(
     ("error", _S),
 )
 
+# Chain responses with the file that each landed in.
+LANDING_FILES = _struct(("landing_file", _S), *((f.name, f.dataType) for f in CHAIN_RESPONSES.fields))
+
 MARKET_RESPONSES = _struct(
     ("coin_id", _S),
     ("request_date", _D),
@@ -97,6 +100,7 @@ MARKET_PRICES = _struct(
 RAW_TABLES = {
     "coin_registry": COIN_REGISTRY,
     "chain_responses": CHAIN_RESPONSES,
+    "landing_files": LANDING_FILES,
     "market_responses": MARKET_RESPONSES,
     "tx_dump_rows": TX_DUMP_ROWS,
     "chain_blocks": CHAIN_BLOCKS,

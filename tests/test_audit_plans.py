@@ -15,6 +15,7 @@ CASES = {
     "block_completeness": (plans.block_completeness, plans.BLOCK_COMPLETENESS_SQL),
     "implied_price_daily": (plans.implied_price_daily, plans.IMPLIED_PRICE_DAILY_SQL),
     "missing_height_ranges": (plans.missing_height_ranges, plans.MISSING_HEIGHT_RANGES_SQL),
+    "price_activity_correlation": (plans.price_activity_correlation, plans.PRICE_ACTIVITY_CORRELATION_SQL),
 }
 
 
