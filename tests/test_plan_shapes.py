@@ -1,9 +1,14 @@
 """Physical plan properties the jobs rely on at scale: pruned scans, broadcast dimensions,
 pushed filters, and no Python evaluation in the models and checks."""
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
-from chainmart.plans import checks, landing, models
+from chainmart.plans import checks, landing, loads, models
+from chainmart.sinks.warehouse import TableLayout
+from chainmart.sources import seeds
 
 
 def physical(df) -> str:
@@ -48,3 +53,30 @@ def test_landing_scan_prunes_columns_and_pushes_the_endpoint_filter(spark, tiny)
     scans = [line for line in plan.splitlines() if "chain_responses.parquet" in line]
     assert scans and all("(endpoint#" in line and "= transactions)" in line for line in scans)
     assert all("error" not in line.split("ReadSchema:")[1] for line in scans if "ReadSchema:" in line)
+
+
+def test_a_checked_set_is_read_with_one_task_a_core(spark):
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        few = seeds.bounded(spark.range(20).groupBy((F.col("id") % 5).alias("k")).count(), 10)
+        assert few.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+        assert sorted(tuple(r) for r in few.collect()) == [(k, 4) for k in range(5)]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        seeds.release_bounded()
+
+
+def test_files_of_a_stored_table_are_listed_once_for_each_state(spark, monkeypatch):
+    wh = loads.open_warehouse(spark, "test-listing")
+    rows = spark.sql("SELECT id, date_add(DATE'2025-01-01', CAST(id AS int)) AS day FROM range(3)")
+    layout = TableLayout("days", rows.schema, "part_date", "day")
+    listed = []
+    reader = wh._reader
+    monkeypatch.setattr(wh, "_reader", lambda name: listed.append(name) or reader(name))
+    wh.overwrite(layout, rows)
+    earlier = wh.read(layout)
+    assert earlier.join(wh.read(layout), "id").count() == 3 and len(listed) == 1
+    wh.replace_partitions(layout, rows.where("id = 1").withColumn("id", F.col("id") + 10), [dt.date(2025, 1, 2)])
+    assert sorted(r.id for r in wh.read(layout).collect()) == [0, 2, 11] and len(listed) == 2
+    assert sorted(r.id for r in earlier.collect()) == [0, 1, 2]
