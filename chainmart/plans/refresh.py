@@ -41,20 +41,26 @@ def build_daily_marts(wh: Warehouse, src: Sources) -> None:
 def changed_coin_days(wh: Warehouse, layout: TableLayout, before: dict[str, str] | None) -> DataFrame:
     """``coin_symbol`` and ``day`` of all rows that the table holds more or less often than in the state ``before``.
 
-    Rows are compared in all declared columns but ``id``.
+    Rows are compared in all declared columns but ``id``. If a coin day holds the same rows before and now, every
+    row's hash occurs an even number of times in both together, and their exclusive or is zero. Any other value
+    proves a change, so rows are only matched with each other, which shuffles them, on the coin days with zero.
     """
-    day = layout.day_source or "price_date"
-    now = wh.state(layout.name)
-    counted = None
-    for state, sign in ((before, -1), (now, 1)):
+    values = [c for c in layout.columns if c != "id"]
+    same = wh.unchanged_days(layout, before) if layout.day_column else []
+    both = None
+    for state, sign in ((before, -1), (wh.state(layout.name), 1)):
         rows = wh.read_with_day(layout, state)
-        if before and now and layout.day_column:
-            parts = sorted(p.split("=", 1)[1] for p in before.keys() | now.keys() if before.get(p) != now.get(p))
-            rows = rows.where(F.col(layout.day_column).cast("string").isin(parts))
-        rows = rows.select(*(c for c in layout.columns if c != "id"), F.lit(sign).alias("_sign"))
-        counted = rows if counted is None else counted.unionByName(rows)
-    different = counted.groupBy(*(c for c in counted.columns if c != "_sign")).agg(F.sum("_sign").alias("_more")).where("_more != 0")
-    return different.select("coin_symbol", F.to_date(day).alias("day")).distinct()
+        if same:
+            rows = rows.where(F.coalesce(~F.col(layout.day_column).cast("string").isin(same), F.lit(True)))
+        rows = rows.select(*values, F.to_date(layout.day_source or "price_date").alias("_day"), F.lit(sign).alias("_sign"))
+        both = rows if both is None else both.unionByName(rows)
+    days = wh.checkpoint(both.groupBy("coin_symbol", F.col("_day").alias("day")).agg(
+        ((F.sum("_sign") != 0) | (F.bit_xor(F.xxhash64(*values)) != 0)).alias("differs")))
+    # At most one row for each coin and calendar day.
+    alike = F.broadcast(days.where("NOT differs").select(F.col("coin_symbol").alias("_coin"), "day"))
+    matched = both.join(alike, F.col("coin_symbol").eqNullSafe(F.col("_coin")) & F.col("_day").eqNullSafe(F.col("day")), "left_semi")
+    different = matched.groupBy(*values, "_day").agg(F.sum("_sign").alias("_more")).where("_more != 0")
+    return days.where("differs").select("coin_symbol", "day").unionByName(different.select("coin_symbol", F.col("_day").alias("day")).distinct())
 
 
 def refresh_changed_days(wh: Warehouse, src: Sources) -> DataFrame:
